@@ -1,0 +1,116 @@
+"""Positions, running totals and exact percentiles without global windows.
+
+A window without ``partitionBy`` - or partitioned by a key that holds a
+third of the data - runs in one task.  These helpers instead range-partition
+on (group, order): Spark samples the keys, so even one huge group is cut
+into many ordered partitions.  Each partition computes its local running sum
+in Arrow batches, and small per-partition totals supply the offsets.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PID = "_pid"
+LOCAL = "_local"
+WEIGHT = "_w"
+GROUP = "_g"
+
+
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def running_totals(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (),
+                   weight: str | None = None, out: str = "running_total",
+                   partitions: int | None = None) -> DataFrame:
+    """Inclusive cumulative sum of ``weight`` (1 per row by default) per group in ``order``.
+
+    Ties in ``order`` are summed in an arbitrary but consistent order.
+    """
+    group = list(group)
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    keys = [F.col(g) for g in group] + order
+    w = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
+    gkey = F.to_json(F.struct(*[F.col(g) for g in group])) if group else F.lit("")
+    base = df.withColumn(WEIGHT, w.cast("long")).withColumn(GROUP, gkey)
+    parted = base.repartitionByRange(partitions or _partitions(df), *keys).sortWithinPartitions(*keys)
+    schema = T.StructType(base.schema.fields + [T.StructField(PID, T.IntegerType()),
+                                               T.StructField(LOCAL, T.LongType())])
+    def scan(batches):
+        """Inclusive running sum of the weight per group within one sorted partition."""
+        pid = TaskContext.get().partitionId()
+        last_group, carry = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            groups = pdf[GROUP]
+            starts = groups.ne(groups.shift())
+            joins_previous = last_group is not None and groups.iloc[0] == last_group
+            if joins_previous:
+                starts.iloc[0] = False
+            run = starts.cumsum()
+            local = pdf[WEIGHT].groupby(run).cumsum()
+            if joins_previous:
+                local = local.where(run != run.iloc[0], local + carry)
+            last_group, carry = groups.iloc[-1], int(local.iloc[-1])
+            pdf[PID] = pid
+            pdf[LOCAL] = local.astype("int64")
+            yield pdf
+
+    scanned = parted.mapInPandas(scan, schema)
+    seg = scanned.groupBy(PID, GROUP).agg(F.sum(WEIGHT).alias("_cnt"))
+    before = Window.partitionBy(GROUP).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = seg.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    joined = scanned.join(offsets, [PID, GROUP])
+    return joined.withColumn(out, F.col("_off") + F.col(LOCAL)).drop(PID, GROUP, LOCAL, WEIGHT, "_off")
+
+
+def positions(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (),
+              out: str = "position") -> DataFrame:
+    """0-based position of every row in ``order`` within its group; no gaps, no repeats."""
+    ranked = running_totals(df, order, group, out=out)
+    return ranked.withColumn(out, F.col(out) - 1)
+
+
+def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
+                      quantiles: dict[str, float]) -> DataFrame:
+    """Exact percentiles per group, interpolating linearly between closest ranks.
+
+    For sorted values v[0..n-1], percentile q is v[i] + (v[i+1]-v[i]) * f with
+    i + f = q (n - 1).  Values are first counted per distinct value (a
+    partial aggregation), ranked with running totals, and only the rows
+    holding the needed ranks are joined back: no group is ever collected.
+    """
+    group = list(group)
+    if not group:
+        pct = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, quantiles)
+        return pct.drop("_all")
+    vals = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_c"))
+    ranked = running_totals(vals, [value], group, weight="_c", out="_cum")
+    sizes = vals.groupBy(*group).agg(F.sum("_c").alias("_n"))
+    targets = []
+    for name, q in quantiles.items():
+        pos = F.lit(float(q)) * (F.col("_n") - 1)
+        lo = F.floor(pos).cast("long")
+        targets.append(sizes.select(*group, F.lit(name).alias("_q"), pos.alias("_pos"),
+                                    lo.alias("_r"), F.lit("lo").alias("_side")))
+        targets.append(sizes.select(*group, F.lit(name).alias("_q"), pos.alias("_pos"),
+                                    F.least(lo + 1, F.col("_n") - 1).alias("_r"), F.lit("hi").alias("_side")))
+    wanted = targets[0]
+    for t in targets[1:]:
+        wanted = wanted.unionByName(t)
+    # A value covers ranks [_cum - _c, _cum - 1]; join on the group, keep the covering value.
+    hit = ranked.join(wanted, group).where((F.col("_r") >= F.col("_cum") - F.col("_c")) & (F.col("_r") < F.col("_cum")))
+    picked = hit.groupBy(*group, "_q").agg(
+        F.max(F.when(F.col("_side") == "lo", F.col(value))).alias("_lo"),
+        F.max(F.when(F.col("_side") == "hi", F.col(value))).alias("_hi"),
+        F.max("_pos").alias("_pos"))
+    interp = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("_pos") - F.floor("_pos"))
+    wide = picked.groupBy(*group).agg(*[F.max(F.when(F.col("_q") == name, interp)).alias(name) for name in quantiles])
+    return wide
