@@ -11,24 +11,31 @@ structural characters as the value written back out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+_ESCAPE_PAIR = r"\\."
+_STRING_LITERAL = r'"[^"]*+"'
 _NON_STRUCTURAL = r"[^{}\[\]:,]"
 _DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 _JSON_EDGE_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
 
 
+def _blank_strings(text: Column) -> Column:
+    """Replace every string literal by "" (escape pairs removed first, so no
+    quote is left inside a string and the match needs no backtracking)."""
+    return F.regexp_replace(F.regexp_replace(text, _ESCAPE_PAIR, ""), _STRING_LITERAL, '""')
+
+
 def _structure_count(text: Column) -> Column:
-    blanked = F.regexp_replace(text, _STRING_LITERAL, '""')
+    blanked = _blank_strings(text)
     return F.length(F.regexp_replace(blanked, _NON_STRUCTURAL, ""))
 
 
 def _ends_like_value(text: Column, variant: Column) -> Column:
     """Nothing follows the first value (checked on text with strings blanked)."""
-    blanked = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, '""'), _JSON_EDGE_SPACE, "")
-    canonical = F.regexp_replace(F.to_json(variant), _STRING_LITERAL, '""')
+    blanked = F.regexp_replace(_blank_strings(text), _JSON_EDGE_SPACE, "")
+    canonical = _blank_strings(F.to_json(variant))
     last = F.substring(canonical, -1, 1)
     return (F.when(last.isin("}", "]"), F.substring(blanked, -1, 1) == last)
             .when(last == '"', blanked == F.lit('""'))
@@ -162,3 +169,120 @@ def object_of_text(text: Column) -> Column:
 def as_map(obj: Column) -> Column:
     """A variant object as ``map<string, variant>``."""
     return F.try_variant_get(obj, "$", "map<string,variant>")
+
+
+# -- staged parsing ------------------------------------------------------------
+#
+# Checks read the parsed value many times.  Parsing inside each check would
+# parse a payload once per check, so parsing is done in stages that add
+# columns: Spark keeps a column that later stages read more than once
+# instead of inlining (and recomputing) its expression.
+
+def materialize(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add computed columns that later steps read as plain values.
+
+    The columns come out of a one-row generator, which the optimizer
+    neither merges into later projections nor pushes filters through, so
+    each expression is evaluated once per row however often it is read.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
+def with_json(df: DataFrame, text: str, prefix: str) -> DataFrame:
+    """Add ``{prefix}json`` (the parsed object) and ``{prefix}error`` for a text column.
+
+    ``{prefix}error`` is null for one strict JSON object, else
+    ``invalid_utf8``, ``invalid_json`` or ``not_object``.
+    """
+    t = F.col(text)
+    v, utf8, canon = f"{prefix}v", f"{prefix}utf8", f"{prefix}canon"
+    df = materialize(df, **{utf8: F.coalesce(F.is_valid_utf8(t), F.lit(True))})
+    df = materialize(df, **{v: F.when(F.col(utf8), F.try_parse_json(t))})
+    df = materialize(df, **{canon: F.to_json(F.col(v))})
+    exact = (_structure_count(t) == _structure_count(F.col(canon))) & _ends_like_from(t, F.col(canon))
+    strict = F.col(v).isNotNull() & F.coalesce(exact, F.lit(False))
+    error = (F.when(t.isNull(), F.lit("invalid_json"))
+             .when(~F.col(utf8), F.lit("invalid_utf8"))
+             .when(~strict, F.lit("invalid_json"))
+             .when(~F.schema_of_variant(F.col(v)).startswith("OBJECT"), F.lit("not_object")))
+    df = materialize(df, **{f"{prefix}error": error})
+    df = materialize(df, **{f"{prefix}json": F.when(F.col(f"{prefix}error").isNull(), F.col(v))})
+    return df.drop(v, utf8, canon)
+
+
+def _ends_like_from(text: Column, canonical_json: Column) -> Column:
+    blanked = F.regexp_replace(_blank_strings(text), _JSON_EDGE_SPACE, "")
+    canonical = _blank_strings(canonical_json)
+    last = F.substring(canonical, -1, 1)
+    return (F.when(last.isin("}", "]"), F.substring(blanked, -1, 1) == last)
+            .when(last == '"', blanked == F.lit('""'))
+            .otherwise(blanked.rlike(r"^\S+$")))
+
+
+def with_fields(df: DataFrame, obj: str, keys, prefix: str) -> DataFrame:
+    """Add one column per top-level key (``{prefix}{key}``) and its kind (``{prefix}{key}__kind``)."""
+    keys = list(dict.fromkeys(keys))
+    df = materialize(df, **{f"{prefix}{k}": F.variant_get(F.col(obj), _path(k), "variant") for k in keys})
+    return materialize(df, **{f"{prefix}{k}__kind": F.schema_of_variant(F.col(f"{prefix}{k}")) for k in keys})
+
+
+class Fields:
+    """Typed access to the columns added by ``with_fields``."""
+
+    def __init__(self, prefix: str):
+        self.prefix = prefix
+
+    def value(self, key: str) -> Column:
+        return F.col(f"{self.prefix}{key}")
+
+    def kind(self, key: str) -> Column:
+        return F.col(f"{self.prefix}{key}__kind")
+
+    def present(self, key: str) -> Column:
+        return self.value(key).isNotNull()
+
+    def is_null(self, key: str) -> Column:
+        v = self.value(key)
+        return v.isNull() | F.coalesce(self.kind(key) == "VOID", F.lit(False))
+
+    def is_string(self, key: str) -> Column:
+        return F.coalesce(self.kind(key) == "STRING", F.lit(False))
+
+    def string(self, key: str) -> Column:
+        return F.when(self.is_string(key), self.value(key).cast("string"))
+
+    def is_number(self, key: str) -> Column:
+        k = self.kind(key)
+        return F.coalesce(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+                          | k.startswith("DECIMAL"), F.lit(False))
+
+    def is_integer(self, key: str) -> Column:
+        k = self.kind(key)
+        return F.coalesce(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | k.rlike(r"^DECIMAL\(\d+,0\)$"),
+                          F.lit(False))
+
+    def is_fraction(self, key: str) -> Column:
+        k = self.kind(key)
+        return F.coalesce(k.rlike(r"^DECIMAL\(\d+,[1-9]\d*\)$") | k.isin("DOUBLE", "FLOAT"), F.lit(False))
+
+    def number(self, key: str) -> Column:
+        return F.when(self.is_number(key), self.value(key).try_cast("double"))
+
+    def numeric(self, key: str) -> Column:
+        """A JSON number, or a string holding a decimal number, as a double."""
+        text = self.string(key)
+        return F.coalesce(self.number(key), F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double")))
+
+    def text(self, key: str) -> Column:
+        """The value as text (numbers as written back), null for absent or JSON null."""
+        return F.when(~self.is_null(key), self.value(key).try_cast("string"))
+
+    def render(self, key: str) -> Column:
+        """Cell text: strings as is, whole numbers as integers, booleans lower-case, else JSON."""
+        v, k = self.value(key), self.kind(key)
+        d = v.try_cast("double")
+        return (F.when(self.is_null(key), F.lit(None).cast("string"))
+                .when(k == "STRING", v.cast("string"))
+                .when(k == "BOOLEAN", F.lower(v.cast("string")))
+                .when(self.is_number(key) & (d == F.floor(d)), v.try_cast("decimal(38,0)").cast("string"))
+                .otherwise(F.to_json(v)))
