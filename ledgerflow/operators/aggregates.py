@@ -68,32 +68,44 @@ def _sorted_list(col: Column) -> Column:
     return F.array_join(F.array_sort(F.collect_set(col)), ",")
 
 
-def monitor_measures() -> list[Column]:
-    """The fifteen monitoring aggregates over a set of payment rows."""
-    meta = js.object_of_text(F.col("metadata"))
-    ptime = js.number_value(js.field(meta, "processing_time"))
-    retry_v = js.field(meta, "retry_count")
-    retry = F.when(js.kind(retry_v).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-                   | js.kind(retry_v).rlike(r"^DECIMAL\(\d+,0\)$"), retry_v.try_cast("double"))
-    channel = js.string_value(js.field(meta, "channel"))
-    region = js.string_value(js.field(meta, "region"))
+MONITOR_COLUMNS = ["total_records", "avg_amount", "min_amount", "max_amount", "unique_payment_types",
+                   "unique_customers", "completed_count", "pending_count", "failed_count", "avg_processing_time",
+                   "avg_retry_count", "payment_types", "currencies", "channels", "regions"]
+
+
+def monitor_inputs(df: DataFrame) -> DataFrame:
+    """Parse each row's metadata once and add the values the monitor reads from it."""
+    df = js.with_json(df, "metadata", "_md_")
+    df = js.with_fields(df, "_md_json", ["processing_time", "retry_count", "channel", "region"], "_mf_")
+    f = js.Fields("_mf_")
+    return js.materialize(df, _ptime=f.number("processing_time"),
+                          _retry=F.when(f.is_integer("retry_count"), f.value("retry_count").try_cast("double")),
+                          _channel=f.string("channel"), _region=f.string("region"))
+
+
+def monitor_measures(distinct=F.count_distinct) -> list[Column]:
+    """The fifteen monitoring aggregates over rows prepared by ``monitor_inputs``.
+
+    ``distinct`` counts distinct values; streaming aggregation passes
+    ``size(collect_set(...))`` instead of ``count_distinct``.
+    """
     s = F.col("status")
     return [
         F.count("*").alias("total_records"),
         F.coalesce(F.avg("amount"), F.lit(0.0)).alias("avg_amount"),
         F.coalesce(F.min("amount"), F.lit(0.0)).alias("min_amount"),
         F.coalesce(F.max("amount"), F.lit(0.0)).alias("max_amount"),
-        F.count_distinct("payment_type").alias("unique_payment_types"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        distinct(F.col("payment_type")).cast("long").alias("unique_payment_types"),
+        distinct(F.col("customer_id")).cast("long").alias("unique_customers"),
         F.count_if(s == "COMPLETED").alias("completed_count"),
         F.count_if(s == "PENDING").alias("pending_count"),
         F.count_if(s == "FAILED").alias("failed_count"),
-        F.coalesce(F.avg(ptime), F.lit(0.0)).alias("avg_processing_time"),
-        F.coalesce(F.avg(retry), F.lit(0.0)).alias("avg_retry_count"),
+        F.coalesce(F.avg("_ptime"), F.lit(0.0)).alias("avg_processing_time"),
+        F.coalesce(F.avg("_retry"), F.lit(0.0)).alias("avg_retry_count"),
         F.coalesce(_sorted_list(F.col("payment_type")), F.lit("")).alias("payment_types"),
         F.coalesce(_sorted_list(F.col("currency")), F.lit("")).alias("currencies"),
-        F.coalesce(_sorted_list(channel), F.lit("")).alias("channels"),
-        F.coalesce(_sorted_list(region), F.lit("")).alias("regions"),
+        F.coalesce(_sorted_list(F.col("_channel")), F.lit("")).alias("channels"),
+        F.coalesce(_sorted_list(F.col("_region")), F.lit("")).alias("regions"),
     ]
 
 
@@ -101,7 +113,7 @@ def monitor_stats(df: DataFrame, as_of, lookback: dt.timedelta) -> DataFrame:
     """The fifteen measures over rows from ``as_of - lookback`` through ``as_of``."""
     end = times.utc(as_of)
     rows = df.where((F.col("timestamp") >= F.lit(end - lookback)) & (F.col("timestamp") <= F.lit(end)))
-    return rows.agg(*monitor_measures())
+    return monitor_inputs(rows).agg(*monitor_measures())
 
 
 def traffic_rate(df: DataFrame, as_of, lookback: dt.timedelta, step: dt.timedelta, polls: int) -> DataFrame:

@@ -218,9 +218,9 @@ def consolidated_checked(df: DataFrame, as_of, environment: str) -> DataFrame:
         "_sections", F.struct(*[F.struct(*[c.alias(k) for k, c in cols.items()]).alias(name)
                                 for name, cols in sections.items()]))
     additions = {name: F.col(f"_sections.{name}") for name in sections}
-    new_meta = merge_metadata(F.col("_md_json"), additions)
+    p = js.materialize(p, _new_meta=F.when(F.col("_reason").isNull(), merge_metadata(F.col("_md_json"), additions)))
     payment = F.to_json(F.map_concat(F.map_filter(js.as_map(F.col(JSON)), lambda k, v: k != "metadata"),
-                                     F.create_map(F.lit("metadata"), new_meta.cast("variant"))))
+                                     F.create_map(F.lit("metadata"), F.col("_new_meta").cast("variant"))))
     return p.withColumn("payment", F.when(F.col("_reason").isNull(), payment))
 
 
@@ -241,11 +241,14 @@ SECTION_KEYS = {
 }
 
 
-def cells_of_enriched(checked: DataFrame) -> DataFrame:
-    """Stream-state cells (row_key, family, qualifier, value) of accepted consolidated rows."""
-    ok = checked.where(F.col("_reason").isNull())
+def state_key() -> Column:
+    """customer_id#timestamp (space as 'T')#payment_type, null unless all three are strings."""
     cust, ts, ptype = F_.string("customer_id"), F_.string("timestamp"), F_.string("payment_type")
-    key = F.concat(cust, F.lit("#"), F.regexp_replace(ts, " ", "T"), F.lit("#"), ptype)
+    return F.concat(cust, F.lit("#"), F.regexp_replace(ts, " ", "T"), F.lit("#"), ptype)
+
+
+def state_cells() -> Column:
+    """Array of (family, qualifier, value) cells of an enriched payment; null values included."""
 
     def cell(family: str, qualifier: str, value: Column) -> Column:
         return F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
@@ -257,11 +260,77 @@ def cells_of_enriched(checked: DataFrame) -> DataFrame:
     cells += [cell("account_info", q, F_.render(q)) for q in ("sender_account", "receiver_account", "customer_id")]
     for section, keys in SECTION_KEYS.items():
         cells += [cell("metadata", f"{section}:{k}", F.col(f"_sections.{section}.{k}")) for k in keys]
-    keyed = ok.where(cust.isNotNull() & ts.isNotNull() & ptype.isNotNull())
-    return (keyed.select("message_id", key.alias("row_key"), F.inline(F.array(*cells)))
+    return F.array(*cells)
+
+
+def cells_of_enriched(checked: DataFrame) -> DataFrame:
+    """Stream-state cells (row_key, family, qualifier, value) of accepted consolidated rows."""
+    keyed = checked.where(F.col("_reason").isNull()).withColumn("_key", state_key()).where(F.col("_key").isNotNull())
+    return (keyed.select("message_id", F.col("_key").alias("row_key"), F.inline(state_cells()))
             .where(F.col("value").isNotNull()))
 
 
+def fanout_rows(checked: DataFrame) -> DataFrame:
+    """Plain columns for the three fan-out sinks: warehouse fields with their reject
+    reason (``_reason``), whether enrichment succeeded, and the state key and cells."""
+    enriched = F.col("_reason").isNull()
+    out = checked.select(*_consolidated_columns(), enriched.alias("_enriched"),
+                         F.when(enriched, state_key()).alias("_key"),
+                         F.when(enriched, state_cells()).alias("_cells"))
+    return out.withColumnRenamed("_wh_reason", "_reason")
+
+
 def enriched_cells(df: DataFrame, as_of, environment: str = "development") -> DataFrame:
     """Wide-column cells of enriched payments under customer#time#type keys."""
     return cells_of_enriched(consolidated_checked(df, as_of, environment))
+
+
+def validated_checked(df: DataFrame) -> DataFrame:
+    """Every message as a warehouse row as sent, with a reject reason (null when accepted).
+
+    Accepted: one strict JSON object whose seven text fields are non-null
+    strings, whose amount is a non-null JSON number, whose timestamp is
+    wire-format or ISO 8601 text, and whose error_message and metadata are
+    strings, null or absent.  Other keys are ignored.
+    """
+    p = parsed(df, PAYMENT_FIELDS)
+    p = p.withColumn("_ts", times.parse_event_time(F_.string("timestamp")))
+    optional_ok = all_of([F_.is_null(k) | F_.is_string(k) for k in ("error_message", "metadata")])
+    reason = (F.when(F.col(ERROR).isNotNull(), F.col(ERROR))
+              .when(any_of([~F_.present(k) for k in REQUIRED_KEYS]), F.lit("missing_field"))
+              .when(any_of([~F_.is_string(k) for k in STRING_FIELDS]), F.lit("bad_field"))
+              .when(~F_.is_number("amount"), F.lit("bad_amount"))
+              .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
+              .when(~optional_ok, F.lit("bad_field")))
+    return p.select("message_id", "data", "publish_time",
+                    *[F_.string(k).alias(k) for k in ("transaction_id", "payment_type", "customer_id")],
+                    F_.number("amount").alias("amount"), F_.string("currency").alias("currency"),
+                    F_.string("sender_account").alias("sender_account"),
+                    F_.string("receiver_account").alias("receiver_account"),
+                    F.col("_ts").alias("timestamp"), F_.string("status").alias("status"),
+                    F_.string("error_message").alias("error_message"), F_.string("metadata").alias("metadata"),
+                    reason.alias("_reason"))
+
+
+def _consolidated_columns() -> list[Column]:
+    ts = times.parse_wire_time(F_.string("timestamp"))
+    reason = (F.when(F.col("_reason").isNotNull(), F.col("_reason"))
+              .when(any_of([~F_.is_string(k) for k in STRING_FIELDS]), F.lit("bad_field"))
+              .when(ts.isNull(), F.lit("bad_timestamp")))
+    return [F.col("message_id"), F.col("data"), F.col("publish_time"),
+            *[F_.string(k).alias(k) for k in ("transaction_id", "payment_type", "customer_id")],
+            F.col("_amount").alias("amount"), F_.string("currency").alias("currency"),
+            F_.string("sender_account").alias("sender_account"),
+            F_.string("receiver_account").alias("receiver_account"),
+            ts.alias("timestamp"), F_.string("status").alias("status"),
+            F_.text("error_message").alias("error_message"),
+            F.col("_new_meta").alias("metadata"), reason.alias("_wh_reason")]
+
+
+def consolidated_warehouse(checked: DataFrame) -> DataFrame:
+    """Warehouse rows of consolidated-enriched messages, with a reason for those that do not fit.
+
+    The seven text fields must be non-null strings, the amount numeric and
+    the timestamp wire-format text; metadata is the enriched metadata.
+    """
+    return checked.select(*_consolidated_columns()).withColumnRenamed("_wh_reason", "_reason")
