@@ -63,12 +63,22 @@ def parsed_rails(df: DataFrame) -> DataFrame:
     return p.withColumn("_rail", F.upper(F_.string("payment_type")))
 
 
+def _float_literal() -> Column:
+    """The top-level amount is a JSON number written with a fraction or exponent.
+
+    The variant keeps a number's value, not how it was written (7224.0 is
+    stored as an integer), so the literal is read as text from the payload.
+    """
+    literal = F.from_json(F.col("_text"), "amount string", {"mode": "PERMISSIVE"})["amount"]
+    return F_.is_number("amount") & F.coalesce(literal.rlike(r"[.eE]"), F.lit(False))
+
+
 def violations(rail: Column) -> Column:
     """Sorted distinct 'missing:F' / 'type:F' problems, or ['unknown_rail']."""
     per_rail = F.array().cast("array<string>")
     for name, spec in REGISTRY.items():
         checks = [F.when(~F_.present("amount"), F.lit("missing:amount"))
-                  .when(~F_.is_fraction("amount"), F.lit("type:amount"))]
+                  .when(~F.col("_float_amount"), F.lit("type:amount"))]
         for f in spec["required"]:
             checks.append(F.when(~F_.present(f), F.lit(f"missing:{f}"))
                           .when(~F_.is_string(f), F.lit(f"type:{f}")))
@@ -83,6 +93,7 @@ def violations(rail: Column) -> Column:
 def validate(df: DataFrame) -> DataFrame:
     """Registry check of every parseable rail message."""
     p = parsed_rails(df).where(F.col(ERROR).isNull())
+    p = js.materialize(p, _float_amount=_float_literal())
     p = p.withColumn("_v", violations(F.col("_rail")))
     return p.select("message_id", F.col("_rail").alias("rail"), (F.size("_v") == 0).alias("valid"),
                     F.col("_v").alias("violations"))

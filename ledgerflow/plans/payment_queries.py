@@ -311,3 +311,25 @@ def build_row_keys(spark, root, pattern=("customer_id", "timestamp", "payment_ty
 
 BUILD_ROW_KEYS_SQL = """SELECT transaction_id, customer_id || '#' ||
  strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S') || '#' || payment_type AS row_key FROM payments"""
+
+
+def answer_lookup_requests(spark, root):
+    """Validate each lookup request and return its matching payments with a match count."""
+    from ledgerflow.operators.requests import answer
+    return answer(read_table(spark, root, "lookup_requests"), _payments(spark, root))
+
+
+ANSWER_LOOKUP_REQUESTS_SQL = """WITH r AS (SELECT request_id, customer_id, transaction_types AS types,
+   CASE WHEN regexp_full_match(start_date, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}')
+        THEN try_strptime(start_date, '%Y-%m-%dT%H:%M:%S') END AS s,
+   CASE WHEN regexp_full_match(end_date, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}')
+        THEN try_strptime(end_date, '%Y-%m-%dT%H:%M:%S') END AS e, query_type FROM lookup_requests),
+ v AS (SELECT *, coalesce(s IS NOT NULL AND e IS NOT NULL AND query_type IN ('by_customer', 'by_date'), false) AS valid FROM r),
+ m AS (SELECT v.request_id, p.transaction_id, p.payment_type, p.amount, p."timestamp" FROM v JOIN payments p
+   ON p.customer_id = v.customer_id AND timezone('UTC', p."timestamp") >= v.s AND timezone('UTC', p."timestamp") < v.e
+   AND (v.types IS NULL OR len(v.types) = 0 OR list_contains(v.types, p.payment_type)) WHERE v.valid),
+ c AS (SELECT request_id, count(*) AS n FROM m GROUP BY 1)
+ SELECT m.request_id, true AS valid, c.n AS match_count, m.transaction_id, m.payment_type, m.amount, m."timestamp"
+ FROM m JOIN c USING (request_id)
+ UNION ALL SELECT request_id, true, 0, NULL, NULL, NULL, NULL FROM v WHERE valid AND request_id NOT IN (SELECT request_id FROM c)
+ UNION ALL SELECT request_id, false, NULL, NULL, NULL, NULL, NULL FROM v WHERE NOT valid"""
