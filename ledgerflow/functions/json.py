@@ -14,32 +14,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ESCAPE_PAIR = r"\\."
-_STRING_LITERAL = r'"[^"]*+"'
-_NON_STRUCTURAL = r"[^{}\[\]:,]"
+# A JSON string literal; possessive quantifiers make the match iterative, so
+# long strings with many escapes cannot exhaust the regex engine's stack.
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 _DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-_JSON_EDGE_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
 
 
 def _blank_strings(text: Column) -> Column:
-    """Replace every string literal by "" (escape pairs removed first, so no
-    quote is left inside a string and the match needs no backtracking)."""
-    return F.regexp_replace(F.regexp_replace(text, _ESCAPE_PAIR, ""), _STRING_LITERAL, '""')
+    """Replace every string literal by ""."""
+    return F.regexp_replace(text, _STRING_LITERAL, '""')
+
+
+_STRUCTURAL = "{}[]:,"
+
+
+def _count_of(text: Column, chars: str) -> Column:
+    """How many characters of ``text`` are among ``chars``."""
+    cls = "".join("\\" + c for c in chars)
+    return F.length(F.regexp_replace(text, f"[^{cls}]+", ""))
 
 
 def _structure_count(text: Column) -> Column:
-    blanked = _blank_strings(text)
-    return F.length(F.regexp_replace(blanked, _NON_STRUCTURAL, ""))
+    return _count_of(_blank_strings(text), _STRUCTURAL)
 
 
 def _ends_like_value(text: Column, variant: Column) -> Column:
     """Nothing follows the first value (checked on text with strings blanked)."""
-    blanked = F.regexp_replace(_blank_strings(text), _JSON_EDGE_SPACE, "")
-    canonical = _blank_strings(F.to_json(variant))
-    last = F.substring(canonical, -1, 1)
-    return (F.when(last.isin("}", "]"), F.substring(blanked, -1, 1) == last)
-            .when(last == '"', blanked == F.lit('""'))
-            .otherwise(blanked.rlike(r"^\S+$")))
+    return _ends_like_from(text, F.to_json(variant))
 
 
 def decode(data: Column) -> Column:
@@ -193,25 +194,37 @@ def with_json(df: DataFrame, text: str, prefix: str) -> DataFrame:
 
     ``{prefix}error`` is null for one strict JSON object, else
     ``invalid_utf8``, ``invalid_json`` or ``not_object``.
+
+    Spark's parser stops after the first value, so trailing content is
+    checked separately on the text with string literals blanked.  An object
+    holding no nested object or array, whose text ends with its only closing
+    brace, has nothing after it; any other value is compared with its parsed
+    form written back out (same count of structural characters, same end).
     """
     t = F.col(text)
-    v, utf8, canon = f"{prefix}v", f"{prefix}utf8", f"{prefix}canon"
+    v, utf8, blank = f"{prefix}v", f"{prefix}utf8", f"{prefix}blank"
     df = materialize(df, **{utf8: F.coalesce(F.is_valid_utf8(t), F.lit(True))})
     df = materialize(df, **{v: F.when(F.col(utf8), F.try_parse_json(t))})
-    df = materialize(df, **{canon: F.to_json(F.col(v))})
-    exact = (_structure_count(t) == _structure_count(F.col(canon))) & _ends_like_from(t, F.col(canon))
+    df = materialize(df, **{blank: F.when(F.col(v).isNotNull(),
+                                          F.trim(_blank_strings(t), F.lit(" \t\n\r")))})
+    b = F.col(blank)
+    flat_object = ((_count_of(b, "{") == 1) & (_count_of(b, "}") == 1) & (_count_of(b, "[") == 0)
+                   & b.startswith("{") & b.endswith("}"))
+    canonical = F.to_json(F.col(v))
+    exact = F.when(flat_object, F.lit(True)).otherwise(
+        (_count_of(b, _STRUCTURAL) == _structure_count(canonical)) & _ends_like_from(t, canonical))
     strict = F.col(v).isNotNull() & F.coalesce(exact, F.lit(False))
     error = (F.when(t.isNull(), F.lit("invalid_json"))
              .when(~F.col(utf8), F.lit("invalid_utf8"))
              .when(~strict, F.lit("invalid_json"))
-             .when(~F.schema_of_variant(F.col(v)).startswith("OBJECT"), F.lit("not_object")))
+             .when(~b.startswith("{"), F.lit("not_object")))
     df = materialize(df, **{f"{prefix}error": error})
     df = materialize(df, **{f"{prefix}json": F.when(F.col(f"{prefix}error").isNull(), F.col(v))})
-    return df.drop(v, utf8, canon)
+    return df.drop(v, utf8, blank)
 
 
 def _ends_like_from(text: Column, canonical_json: Column) -> Column:
-    blanked = F.regexp_replace(_blank_strings(text), _JSON_EDGE_SPACE, "")
+    blanked = F.trim(_blank_strings(text), F.lit(" \t\n\r"))
     canonical = _blank_strings(canonical_json)
     last = F.substring(canonical, -1, 1)
     return (F.when(last.isin("}", "]"), F.substring(blanked, -1, 1) == last)
