@@ -37,21 +37,14 @@ def payments_to_cells(spark, root):
 
 
 def write_layouts(spark: SparkSession, bulk: DataFrame, output: str) -> DataFrame:
-    """Write one key-ordered cell table per layout under ``output``; return what was written."""
-    cells = RS.bulk_layout_cells(bulk).persist()
-    try:
-        for layout in RS.BULK_LAYOUTS:
-            path = f"{output}/{layout}"
-            catalog.ensure_families(spark, path, LAYOUT_FAMILIES)
-            sinks.write_layout(cells.where(F.col("layout") == layout).drop("layout"), path)
-    finally:
-        cells.unpersist()
-    written = [spark.read.parquet(f"{output}/{layout}").select(F.lit(layout).alias("layout"), "row_key", "payment_id")
-               for layout in RS.BULK_LAYOUTS]
-    out = written[0]
-    for w in written[1:]:
-        out = out.unionByName(w)
-    return out.distinct()
+    """Write one key-ordered cell table per layout under ``output``; return what was written.
+
+    The layouts land in ``output/layout=<name>`` folders, each clustered and
+    sorted by row key, with its column families listed beside the cells.
+    """
+    catalog.ensure_families(spark, output, {layout: LAYOUT_FAMILIES for layout in RS.BULK_LAYOUTS})
+    sinks.write_layouts(RS.bulk_layout_cells(bulk), output)
+    return spark.read.parquet(output).select("layout", "row_key", "payment_id").distinct()
 
 
 def write_payment_layouts(spark, root, output=None):

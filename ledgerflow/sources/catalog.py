@@ -69,17 +69,21 @@ def describe(table: str, schema: T.StructType, partition_by: Sequence[str] = ())
     return [(table, f.name, f.dataType.simpleString(), f.nullable, f.name in partition_by) for f in schema.fields]
 
 
-def ensure_families(spark: SparkSession, path: str, families: dict[str, int | None]) -> DataFrame:
-    """Add missing column families (with retention days, or none) to a cell table's listing.
+def ensure_families(spark: SparkSession, path: str, families: dict[str, dict[str, int | None]]) -> DataFrame:
+    """Add missing column families to the listing of a set of cell tables.
 
-    Families already listed are kept as they are; extra families are allowed.
+    ``families`` maps each table to its families and retention days (None:
+    kept).  Families already listed are kept as they are; extra families
+    are allowed.  The listing is one small table ``<path>/_families``.
     Returns the complete listing.
     """
     listing = f"{path.rstrip('/')}/_families"
-    schema = T.StructType([T.StructField("family", T.StringType()), T.StructField("retention_days", T.IntegerType())])
-    current = spark.read.schema(schema).parquet(listing) if _exists(spark, listing) else spark.createDataFrame([], schema)
-    have = {r.family for r in current.select("family").collect()}
-    missing = [(f, d) for f, d in families.items() if f not in have]
+    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("family", T.StringType()),
+                           T.StructField("retention_days", T.IntegerType())])
+    have = set()
+    if _exists(spark, listing):
+        have = {(r.table_name, r.family) for r in spark.read.schema(schema).parquet(listing).collect()}
+    missing = [(t, f, d) for t, fams in families.items() for f, d in fams.items() if (t, f) not in have]
     if missing:
         spark.createDataFrame(missing, schema).write.mode("append").parquet(listing)
     return spark.read.schema(schema).parquet(listing)

@@ -86,6 +86,19 @@ def write_layout(cells: DataFrame, path: str, partitions: int | None = None) ->
      .write.mode("overwrite").parquet(path))
 
 
+def write_layouts(cells: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write every layout of a cell table in one pass, one folder per layout.
+
+    A single range shuffle on (layout, row_key) clusters each layout's keys
+    into ordered files; ``partitionBy("layout")`` puts them in
+    ``layout=<name>`` folders.  Five layouts cost one shuffle, not five.
+    """
+    n = partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (cells.repartitionByRange(n, "layout", "row_key")
+     .sortWithinPartitions("layout", "row_key", "family", "qualifier")
+     .write.mode("overwrite").partitionBy("layout").parquet(path))
+
+
 def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None) -> None:
     """Write a report as one CSV folder with a header line (UTF-8, quoted only when needed)."""
     out = df
