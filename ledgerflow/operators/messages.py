@@ -334,3 +334,23 @@ def consolidated_warehouse(checked: DataFrame) -> DataFrame:
     the timestamp wire-format text; metadata is the enriched metadata.
     """
     return checked.select(*_consolidated_columns()).withColumnRenamed("_wh_reason", "_reason")
+
+
+def process(df: DataFrame, transform, standardize, as_of) -> tuple[DataFrame, DataFrame]:
+    """The message template: parse, split off errors, transform, drop empty results, standardise.
+
+    ``transform`` maps the parsed rows (``_json`` holds the object) to zero
+    or more rows; ``standardize`` shapes them into output rows.  Returns
+    (rows, errors), the errors in the error-table shape.
+    """
+    p = parsed(df)
+    errors = _error_rows(p.where(F.col(ERROR).isNotNull()), F.col(ERROR), as_of)
+    rows = transform(p.where(F.col(ERROR).isNull()))
+    rows = rows.dropna(how="all", subset=[c for c in rows.columns if not c.startswith("_") and c != "data"])
+    return standardize(rows), errors
+
+
+def with_event_time(df: DataFrame, column: str = "data", name: str = "event_time") -> DataFrame:
+    """Event time taken from the payload's ``timestamp`` field (wire format or ISO 8601)."""
+    p = parsed(df.withColumnRenamed(column, "data") if column != "data" else df, ["timestamp"])
+    return p.withColumn(name, times.parse_event_time(F_.string("timestamp"))).select(*df.columns, name)

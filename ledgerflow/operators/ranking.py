@@ -28,10 +28,11 @@ def _partitions(df: DataFrame) -> int:
 
 def running_totals(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (),
                    weight: str | None = None, out: str = "running_total",
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, keep_partition: bool = False) -> DataFrame:
     """Inclusive cumulative sum of ``weight`` (1 per row by default) per group in ``order``.
 
-    Ties in ``order`` are summed in an arbitrary but consistent order.
+    Ties in ``order`` are summed in an arbitrary but consistent order.  With
+    ``keep_partition`` the range partition of each row is kept as ``_pid``.
     """
     group = list(group)
     order = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -68,7 +69,8 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], group: Sequence
     before = Window.partitionBy(GROUP).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = seg.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
     joined = scanned.join(offsets, [PID, GROUP])
-    return joined.withColumn(out, F.col("_off") + F.col(LOCAL)).drop(PID, GROUP, LOCAL, WEIGHT, "_off")
+    result = joined.withColumn(out, F.col("_off") + F.col(LOCAL)).drop(GROUP, LOCAL, WEIGHT, "_off")
+    return result if keep_partition else result.drop(PID)
 
 
 def positions(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (),
@@ -92,8 +94,11 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
         pct = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, quantiles)
         return pct.drop("_all")
     vals = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_c"))
-    ranked = running_totals(vals, [value], group, weight="_c", out="_cum")
+    ranked = running_totals(vals, [value], group, weight="_c", out="_cum", keep_partition=True)
     sizes = vals.groupBy(*group).agg(F.sum("_c").alias("_n"))
+    # Rank range held by each (partition, group) segment: small, one row per segment.
+    segments = ranked.groupBy(PID, *group).agg(F.min(F.col("_cum") - F.col("_c")).alias("_lo"),
+                                                F.max("_cum").alias("_hi"))
     targets = []
     for name, q in quantiles.items():
         pos = F.lit(float(q)) * (F.col("_n") - 1)
@@ -105,8 +110,13 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
     wanted = targets[0]
     for t in targets[1:]:
         wanted = wanted.unionByName(t)
-    # A value covers ranks [_cum - _c, _cum - 1]; join on the group, keep the covering value.
-    hit = ranked.join(wanted, group).where((F.col("_r") >= F.col("_cum") - F.col("_c")) & (F.col("_r") < F.col("_cum")))
+    # Locate each wanted rank's segment, then join on (partition, group): a
+    # large group is spread over its partitions instead of meeting in one task.
+    located = wanted.join(segments, group).where((F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi")))
+    located = located.drop("_lo", "_hi")
+    # A value covers ranks [_cum - _c, _cum - 1]; keep the covering value.
+    hit = ranked.join(located, [PID, *group]).where(
+        (F.col("_r") >= F.col("_cum") - F.col("_c")) & (F.col("_r") < F.col("_cum")))
     picked = hit.groupBy(*group, "_q").agg(
         F.max(F.when(F.col("_side") == "lo", F.col(value))).alias("_lo"),
         F.max(F.when(F.col("_side") == "hi", F.col(value))).alias("_hi"),
@@ -114,3 +124,23 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
     interp = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("_pos") - F.floor("_pos"))
     wide = picked.groupBy(*group).agg(*[F.max(F.when(F.col("_q") == name, interp)).alias(name) for name in quantiles])
     return wide
+
+
+def sessions(df: DataFrame, key: str, time_col: str, gap_us: int) -> DataFrame:
+    """Activity sessions per key: a row at least ``gap_us`` after the previous one starts a new session.
+
+    Built from distributed positions, so a key with a huge history is
+    spread over many tasks: each row meets its predecessor through an
+    equi-join on (key, position - 1), which hashes evenly, and session
+    numbers are running totals of the session starts.
+    """
+    ranked = positions(df.select(key, time_col), [time_col], [key], out="_pos")
+    prev = ranked.select(key, (F.col("_pos") + 1).alias("_pos"), F.col(time_col).alias("_prev"))
+    gap_from_prev = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("_prev"))
+    flagged = ranked.join(prev, [key, "_pos"], "left").withColumn(
+        "_start", (F.col("_prev").isNull() | (gap_from_prev >= F.lit(gap_us))).cast("long"))
+    numbered = running_totals(flagged, ["_pos"], [key], weight="_start", out="_session")
+    return numbered.groupBy(key, "_session").agg(
+        F.min(time_col).alias("session_start"),
+        F.timestamp_micros(F.unix_micros(F.max(time_col)) + F.lit(gap_us)).alias("session_end"),
+        F.count("*").alias("row_count")).drop("_session")

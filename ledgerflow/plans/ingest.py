@@ -114,14 +114,9 @@ def ingest_fanout_payments(spark, root, as_of=AS_OF, environment="development",
             sinks.append_payments(rows.where(F.col("_reason").isNull()), f"{out}/payments", batch_id)
             sinks.append_errors(_error_rows(rows.where(F.col("_reason").isNotNull()), as_of),
                                 f"{out}/payment_errors", batch_id)
-            cells = rows.where(F.col("_key").isNotNull()).select("_key", F.inline("_cells")).where(
-                F.col("value").isNotNull())
-            # Cells are appended as new versions; the write id orders versions within the batch.
-            versioned = cells.select(
-                (F.lit(int(batch_id)) * F.lit(1 << 42) + F.monotonically_increasing_id()).alias("write_id"),
-                F.lit("payment_state").alias("table_name"), F.col("_key").alias("row_key"), "family", "qualifier",
-                "value", F.lit(as_of_ts).alias("ts"))
-            sinks.append_rows(versioned, f"{out}/payment_state", batch_id)
+            cells = rows.where(F.col("_key").isNotNull()).select(F.col("_key").alias("row_key"), F.inline("_cells"))
+            sinks.upsert_cells(cells.where(F.col("value").isNotNull()), f"{out}/payment_state", "payment_state",
+                               as_of_ts, batch_id)
             counts = rows.where(F.col("_enriched")).groupBy(
                 F.window("publish_time", S.seconds(count_window)).alias("w")).agg(F.count("*").alias("n"))
             sinks.append_rows(counts.select(F.col("w.start").alias("window_start"), "n"),

@@ -78,8 +78,15 @@ def sliding_mean(spark, root, size=dt.timedelta(seconds=60), slide=dt.timedelta(
 
 
 def session_count(spark, root, gap=dt.timedelta(seconds=30)):
-    """Payments per activity session of each customer."""
-    return S.session_counts(read_table(spark, root, "payments"), gap)
+    """Payments per activity session of each customer.
+
+    Batch sessions are built from distributed positions (see
+    ``ranking.sessions``) so one very active customer never lands in a
+    single task; streams use ``session_window`` (``streams.session_counts``).
+    """
+    from ledgerflow.operators.ranking import sessions
+    return sessions(read_table(spark, root, "payments"), "customer_id", "timestamp",
+                    int(gap.total_seconds() * 1_000_000))
 
 
 def close_on_watermark(spark, root, size=dt.timedelta(minutes=10), delay=dt.timedelta(minutes=5)):

@@ -105,3 +105,28 @@ def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None)
     if headers:
         out = df.select(*[F.col(c).alias(headers.get(c, c)) for c in df.columns])
     out.coalesce(1).write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+
+
+def as_messages(df: DataFrame, id_column: str | None = None) -> DataFrame:
+    """Each record as one message: ``message_id`` and its UTF-8 JSON ``data`` (nulls kept)."""
+    payload = F.encode(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), "UTF-8")
+    ident = F.col(id_column).cast("string") if id_column else F.xxhash64(*[F.col(c) for c in df.columns]).cast("string")
+    return df.select(ident.alias("message_id"), payload.alias("data"))
+
+
+def write_messages(df: DataFrame, path: str, id_column: str | None = None, batch_id: int | None = None) -> None:
+    """Write each record as one JSON message to a message folder (readable as a stream)."""
+    _write_batch(as_messages(df, id_column), path, batch_id, [])
+
+
+def upsert_cells(cells: DataFrame, path: str, table_name: str, ts, batch_id: int) -> None:
+    """Write cells as new versions: reading newest-wins then shows the latest write per column.
+
+    ``write_id`` orders versions: the batch id in the high bits, a per-row id
+    below, so later batches always win ties on ``ts``.
+    """
+    versioned = cells.select(
+        (F.lit(int(batch_id)) * F.lit(1 << 42) + F.monotonically_increasing_id()).alias("write_id"),
+        F.lit(table_name).alias("table_name"), "row_key", "family", "qualifier", "value",
+        F.lit(ts).cast("timestamp").alias("ts"))
+    _write_batch(versioned, path, batch_id, [])

@@ -43,3 +43,10 @@ def read_stream(spark: SparkSession, root: str, name: str,
     if os.path.isfile(path.removeprefix("file:")):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
+
+
+def from_records(spark: SparkSession, rows, schema) -> DataFrame:
+    """A DataFrame from literal rows with a declared schema, or ``spark.range`` for an integer count."""
+    if isinstance(rows, int):
+        return spark.range(rows)
+    return spark.createDataFrame(rows, schema)

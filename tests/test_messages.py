@@ -224,3 +224,23 @@ def test_word_count_small_case(spark):
     got = {r.word: r["count"] for r in A.word_count(df, "memo").collect()}
     assert got == {"hello": 2, "beam": 2, "world": 1, "apache": 1}
     assert A.word_count(df.limit(0), "memo").count() == 0
+
+
+def test_process_template_and_event_time(spark):
+    df = _messages(spark, [b'{"timestamp": "2024-01-02T03:04:05Z", "v": 1}', b'{"timestamp": "bad"}', b'oops'])
+    rows, errors = M.process(df, lambda p: p.select(F.col("_text").alias("t")), lambda r: r, AS_OF)
+    assert rows.count() == 2 and errors.count() == 1
+    times_ = {r.message_id: r.event_time for r in M.with_event_time(df).collect()}
+    import datetime as dt
+    assert times_["m000"] == dt.datetime(2024, 1, 2, 3, 4, 5)
+    assert times_["m001"] is None and times_["m002"] is None
+
+
+def test_messages_round_trip(spark, tmp_path):
+    from ledgerflow.sources import sinks
+    df = spark.createDataFrame([("t1", 1.5, None), ("t2", 2.0, "x")], "transaction_id string, amount double, note string")
+    path = str(tmp_path / "msgs")
+    sinks.write_messages(df, path, id_column="transaction_id")
+    back = {r.message_id: json.loads(bytes(r.data)) for r in spark.read.parquet(path).collect()}
+    assert back == {"t1": {"transaction_id": "t1", "amount": 1.5, "note": None},
+                    "t2": {"transaction_id": "t2", "amount": 2.0, "note": "x"}}

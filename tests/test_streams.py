@@ -93,8 +93,12 @@ def test_session_count_brute_force(spark):
     rows = [(c, base + dt.timedelta(seconds=s)) for c, ss in times.items() for s in ss]
     rows.append(("A", base + dt.timedelta(seconds=20)))
     df = spark.createDataFrame(rows, "customer_id string, timestamp timestamp")
+    from ledgerflow.operators.ranking import sessions
     got = sorted((r.customer_id, r.session_start, r.session_end, r.row_count)
                  for r in S.session_counts(df, dt.timedelta(seconds=30)).collect())
+    distributed = sorted((r.customer_id, r.session_start, r.session_end, r.row_count)
+                         for r in sessions(df, "customer_id", "timestamp", 30_000_000).collect())
+    assert distributed == got
     want = []
     for c in sorted(times):
         ts = sorted(t for cc, t in rows if cc == c)
@@ -108,6 +112,12 @@ def test_session_count_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_session_count_job_matches_session_window(spark, root):
+    got = sorted(map(tuple, streams.session_count(spark, root).collect()))
+    want = sorted(map(tuple, S.session_counts(_read(spark, root, "payments"), dt.timedelta(seconds=30)).collect()))
+    assert got == want
+
+
 def test_sliding_mean(spark, root):
     got = {r.window_start: (r.row_count, r.mean_amount) for r in streams.sliding_mean(spark, root).collect()}
     acc = collections.defaultdict(list)
