@@ -28,8 +28,15 @@ def for_customer(df: DataFrame, customer: str) -> DataFrame:
 
 
 def in_days(df: DataFrame, first, last) -> DataFrame:
-    """Rows from ``first`` 00:00:00 up to the day after ``last`` (both days included)."""
-    return df.where(times.in_days(F.col("timestamp"), first, last))
+    """Rows from ``first`` 00:00:00 up to the day after ``last`` (both days included).
+
+    On a warehouse partitioned by ``event_date`` the same range is also put
+    on the partition column, so only the covered day folders are read.
+    """
+    rows = df.where(times.in_days(F.col("timestamp"), first, last))
+    if "event_date" in df.columns:
+        rows = rows.where(F.col("event_date").between(F.lit(times.day(first)), F.lit(times.day(last))))
+    return rows
 
 
 def customer_day_type(df: DataFrame, customer: str, day, payment_type: str) -> DataFrame:

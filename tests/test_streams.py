@@ -173,3 +173,14 @@ def test_restart_adds_no_duplicates(spark, root, tmp_path):
     first = ingest.ingest_enriched_payments(spark, root, output=out).count()
     again = ingest.ingest_enriched_payments(spark, root, output=out).count()
     assert first == again
+
+
+def test_day_range_prunes_warehouse_partitions(spark, root, tmp_path):
+    from ledgerflow.operators import payments as P
+    out = str(tmp_path / "wh")
+    warehouse = ingest.ingest_enriched_payments(spark, root, output=out)
+    rows = P.in_days(warehouse, "2024-01-10", "2024-01-12")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan or "event_date >= 2024-01-10" in plan
+    want = warehouse.where((F.col("timestamp") >= dt.datetime(2024, 1, 10)) & (F.col("timestamp") < dt.datetime(2024, 1, 13)))
+    assert rows.count() == want.count()
