@@ -131,11 +131,25 @@ def is_number(value: Column) -> Column:
                       | k.startswith("DECIMAL"), F.lit(False))
 
 
+# How the parser types a number tells how it was written: an integer literal
+# that fits a long is BIGINT, a literal with a fraction is DECIMAL (trailing
+# zeros dropped, so 7224.0 is DECIMAL(4,0)), one with an exponent is DOUBLE.
+# Integer literals beyond the long range are DECIMAL(p,0) with p of 19 or more.
+_INTEGER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\((19|[2-9]\d|\d{3,}),0\))$"
+_FRACTION_KIND = r"^(DOUBLE|FLOAT|DECIMAL\(\d+,[1-9]\d*\)|DECIMAL\((1[0-8]|[1-9]),0\))$"
+
+
+def is_integer_kind(k: Column) -> Column:
+    return F.coalesce(k.rlike(_INTEGER_KIND), F.lit(False))
+
+
+def is_fraction_kind(k: Column) -> Column:
+    return F.coalesce(k.rlike(_FRACTION_KIND), F.lit(False))
+
+
 def is_fraction_number(value: Column) -> Column:
     """A JSON number written with a fraction or exponent (a float literal)."""
-    k = kind(value)
-    # Integer literals parse as BIGINT or DECIMAL(p,0); a fraction gives a scale.
-    return F.coalesce(k.rlike(r"^DECIMAL\(\d+,[1-9]\d*\)$") | k.isin("DOUBLE", "FLOAT"), F.lit(False))
+    return is_fraction_kind(kind(value))
 
 
 def string_value(value: Column) -> Column:
@@ -270,13 +284,12 @@ class Fields:
                           | k.startswith("DECIMAL"), F.lit(False))
 
     def is_integer(self, key: str) -> Column:
-        k = self.kind(key)
-        return F.coalesce(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | k.rlike(r"^DECIMAL\(\d+,0\)$"),
-                          F.lit(False))
+        """A JSON number written as an integer literal."""
+        return is_integer_kind(self.kind(key))
 
     def is_fraction(self, key: str) -> Column:
-        k = self.kind(key)
-        return F.coalesce(k.rlike(r"^DECIMAL\(\d+,[1-9]\d*\)$") | k.isin("DOUBLE", "FLOAT"), F.lit(False))
+        """A JSON number written with a fraction or an exponent."""
+        return is_fraction_kind(self.kind(key))
 
     def number(self, key: str) -> Column:
         return F.when(self.is_number(key), self.value(key).try_cast("double"))

@@ -244,3 +244,27 @@ def test_messages_round_trip(spark, tmp_path):
     back = {r.message_id: json.loads(bytes(r.data)) for r in spark.read.parquet(path).collect()}
     assert back == {"t1": {"transaction_id": "t1", "amount": 1.5, "note": None},
                     "t2": {"transaction_id": "t2", "amount": 2.0, "note": "x"}}
+
+
+def test_dead_letter_text_repairs_invalid_utf8(spark):
+    # Made-up byte sequences, each invalid UTF-8 in a different way.
+    bad = [b'\xff\xfe', b'a\xe2\x82b', b'\xf0\x9f\x98', b'\xed\xa0\x80', b'\xc0\xaf{"a": 1}', b'ok\xe2(\xa1']
+    got = sorted(r.raw_data for r in M.dead_letters(_messages(spark, bad), AS_OF).collect())
+    assert got == sorted(b.decode("utf-8", "replace") for b in bad)
+
+
+def test_monitor_reads_only_typed_metadata(spark):
+    from ledgerflow.operators import aggregates as Agg
+    # Made-up payments: integer and float retry counts, text processing times, broken metadata.
+    rows = [("t1", 10.0, '{"retry_count": 3, "processing_time": 10, "channel": "web"}'),
+            ("t2", 20.0, '{"retry_count": 3.0, "processing_time": "n/a", "region": "eu"}'),
+            ("t3", 30.0, '{"retry_count": 1, "processing_time": 2.5, "channel": "api"} trailing'),
+            ("t4", 40.0, None)]
+    df = spark.createDataFrame([(t, "ACH", "C1", a, "USD", "COMPLETED", m) for t, a, m in rows],
+                               "transaction_id string, payment_type string, customer_id string, amount double, "
+                               "currency string, status string, metadata string")
+    got = Agg.monitor_inputs(df).agg(*Agg.monitor_measures()).collect()[0]
+    assert got.total_records == 4
+    assert got.avg_retry_count == 3.0
+    assert got.avg_processing_time == 10.0
+    assert got.channels == "web" and got.regions == "eu"
