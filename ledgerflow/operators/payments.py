@@ -259,3 +259,40 @@ def build_row_keys(df: DataFrame, pattern: Sequence[str] = ("customer_id", "time
     if unknown:
         raise ValueError(f"unknown row key part(s) {unknown}; known parts are {sorted(known)}")
     return df.select("transaction_id", join_parts(*[known[p] for p in pattern]).alias("row_key"))
+
+
+def current_payments(df: DataFrame) -> DataFrame:
+    """One row per payment: its newest row (latest timestamp, then greatest status, then the other columns).
+
+    The warehouse keeps every streaming insert, so a payment can appear as
+    exact repeats and as later rows with a final status.  A max over a struct
+    ordered by (timestamp, status, ...) is combined on the map side.
+    """
+    order = ["timestamp", "status"] + [c for c in PAYMENT_COLUMNS if c not in ("transaction_id", "timestamp", "status")]
+    newest = F.max(F.struct(*[F.col(c) for c in order]))
+    latest = df.groupBy("transaction_id").agg(newest.alias("n"), F.count("*").alias("stored_rows"))
+    return latest.select("transaction_id", *[F.col(f"n.{c}").alias(c) for c in PAYMENT_COLUMNS if c != "transaction_id"],
+                         "stored_rows").select(*PAYMENT_COLUMNS, "stored_rows")
+
+
+def duplicate_inserts(df: DataFrame) -> DataFrame:
+    """Payments stored more than once: row count, exact repeats, distinct times and statuses."""
+    per_row = df.groupBy(*PAYMENT_COLUMNS).agg(F.count("*").alias("_copies"))
+    return (per_row.groupBy("transaction_id")
+            .agg(F.sum("_copies").cast("long").alias("stored_rows"),
+                 F.sum(F.col("_copies") - 1).cast("long").alias("exact_repeats"),
+                 F.count_distinct("timestamp").alias("distinct_times"),
+                 F.count_distinct("status").alias("distinct_statuses"),
+                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+            .where(F.col("stored_rows") > 1))
+
+
+def customer_daily_velocity(df: DataFrame) -> DataFrame:
+    """Per customer and UTC day: payments, exact total, largest amount, distinct receivers and failures."""
+    return (df.groupBy("customer_id", F.to_date("timestamp").alias("day"))
+            .agg(F.count("*").alias("payment_rows"),
+                 F.count_distinct("transaction_id").alias("payments"),
+                 F.sum(money.cents_exact(F.col("amount"))).cast(money.MONEY).alias("total_amount"),
+                 F.max("amount").alias("max_amount"),
+                 F.count_distinct("receiver_account").alias("receivers"),
+                 F.count_if(F.col("status") == "FAILED").alias("failed_rows")))

@@ -333,3 +333,38 @@ ANSWER_LOOKUP_REQUESTS_SQL = """WITH r AS (SELECT request_id, customer_id, trans
  FROM m JOIN c USING (request_id)
  UNION ALL SELECT request_id, true, 0, NULL, NULL, NULL, NULL FROM v WHERE valid AND request_id NOT IN (SELECT request_id FROM c)
  UNION ALL SELECT request_id, false, NULL, NULL, NULL, NULL, NULL FROM v WHERE NOT valid"""
+
+
+def current_payments(spark, root):
+    """The warehouse reduced to one row per payment, its newest row winning."""
+    return P.current_payments(_payments(spark, root))
+
+
+CURRENT_PAYMENTS_SQL = f"""SELECT {ALL}, count(*) OVER (PARTITION BY transaction_id) AS stored_rows FROM payments
+ QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp" DESC NULLS LAST, status DESC NULLS LAST,
+ payment_type DESC NULLS LAST, customer_id DESC NULLS LAST, amount DESC NULLS LAST, currency DESC NULLS LAST,
+ sender_account DESC NULLS LAST, receiver_account DESC NULLS LAST, error_message DESC NULLS LAST,
+ metadata DESC NULLS LAST) = 1"""
+
+
+def duplicate_inserts(spark, root):
+    """Payments stored more than once, with their repeats and distinct times and statuses."""
+    return P.duplicate_inserts(_payments(spark, root))
+
+
+DUPLICATE_INSERTS_SQL = f"""WITH r AS (SELECT {ALL}, count(*) AS copies FROM payments GROUP BY ALL)
+ SELECT transaction_id, sum(copies)::BIGINT AS stored_rows, sum(copies - 1)::BIGINT AS exact_repeats,
+ count(DISTINCT "timestamp") AS distinct_times, count(DISTINCT status) AS distinct_statuses,
+ min("timestamp") AS first_seen, max("timestamp") AS last_seen FROM r GROUP BY transaction_id HAVING sum(copies) > 1"""
+
+
+def customer_daily_velocity(spark, root):
+    """Per customer and day: payment counts, exact total, largest amount, receivers and failures."""
+    return P.customer_daily_velocity(_payments(spark, root))
+
+
+CUSTOMER_DAILY_VELOCITY_SQL = """SELECT customer_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS payment_rows,
+ count(DISTINCT transaction_id) AS payments,
+ CAST(sum(round(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,10)), 2)) AS DECIMAL(18,2)) AS total_amount,
+ max(amount) AS max_amount, count(DISTINCT receiver_account) AS receivers,
+ count(*) FILTER (WHERE status = 'FAILED') AS failed_rows FROM payments GROUP BY 1, 2"""
