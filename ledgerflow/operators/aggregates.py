@@ -119,9 +119,11 @@ def monitor_stats(df: DataFrame, as_of, lookback: dt.timedelta) -> DataFrame:
 def traffic_rate(df: DataFrame, as_of, lookback: dt.timedelta, step: dt.timedelta, polls: int) -> DataFrame:
     """Trailing count, rate and change at each of ``polls`` evenly spaced polls.
 
-    Each row is assigned to the (at most lookback/step + 1) polls whose
-    trailing window holds it, then counted per poll; polls without rows
-    are filled with zero from a generated poll grid.
+    The count at poll time t is #{x <= t} - #{x < t - lookback}.  Each row
+    adds one to the first poll whose time reaches it and one to the first
+    poll whose window start passes it; the two counts per poll are summed
+    cumulatively over the poll grid.  Work is one pass over the rows plus a
+    grid as long as the number of polls, whatever the look-back.
     """
     spark = df.sparkSession
     end_us = int(times.utc(as_of).timestamp() * 1_000_000)
@@ -129,13 +131,19 @@ def traffic_rate(df: DataFrame, as_of, lookback: dt.timedelta, step: dt.timedelt
     look_us = int(lookback.total_seconds() * 1_000_000)
     first_us = end_us - (polls - 1) * step_us
     x = F.unix_micros("timestamp")
-    rows = df.where((x >= F.lit(first_us - look_us)) & (x <= F.lit(end_us)))
-    # Poll k at t_k = first + k*step holds x when t_k - lookback <= x <= t_k.
-    k_lo = F.greatest(F.ceil((x - F.lit(first_us)) / F.lit(step_us)), F.lit(0)).cast("long")
-    k_hi = F.least(F.floor((x + F.lit(look_us) - F.lit(first_us)) / F.lit(step_us)), F.lit(polls - 1)).cast("long")
-    hits = rows.select(F.explode(F.sequence(k_lo, k_hi)).alias("k")).groupBy("k").agg(F.count("*").alias("n"))
+    rows = df.where((x >= F.lit(first_us - look_us)) & (x <= F.lit(end_us))).select(x.alias("x"))
+    # First poll k with t_k >= x, and first poll k with t_k - lookback > x.
+    reach = F.greatest(-F.floor((F.lit(first_us) - F.col("x")) / F.lit(step_us)), F.lit(0)).cast("long")
+    leave = F.greatest(F.floor((F.col("x") - F.lit(first_us) + F.lit(look_us)) / F.lit(step_us)) + 1,
+                       F.lit(0)).cast("long")
+    arrived = rows.groupBy(reach.alias("k")).agg(F.count("*").alias("_in"))
+    left = rows.groupBy(leave.alias("k")).agg(F.count("*").alias("_out"))
     grid = spark.range(polls).withColumnRenamed("id", "k")
-    counts = grid.join(hits, "k", "left").select("k", F.coalesce("n", F.lit(0)).cast("long").alias("trailing_count"))
+    per_poll = (grid.join(arrived, "k", "left").join(left, "k", "left")
+                .select("k", F.coalesce("_in", F.lit(0)).alias("_in"), F.coalesce("_out", F.lit(0)).alias("_out")))
+    upto = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = per_poll.select("k", (F.sum("_in").over(upto) - F.sum("_out").over(upto)).cast("long")
+                             .alias("trailing_count"))
     prev = F.lag("trailing_count").over(Window.orderBy("k"))
     return counts.select(
         F.timestamp_micros(F.lit(first_us) + F.col("k") * F.lit(step_us)).alias("poll_time"),
@@ -244,13 +252,13 @@ def rank_by_duration(log: DataFrame) -> DataFrame:
     timed = log.where(F.col("execution_time_ms").isNotNull())
     ranked = running_totals(timed.select("run_id", "execution_time_ms", "status"),
                             ["execution_time_ms", "run_id"], out="rank")
-    bounds = timed.agg(F.min("execution_time_ms").alias("lo"), F.max("execution_time_ms").alias("hi"))
-    return ranked.select(
+    bounds = timed.agg(F.struct(F.min("execution_time_ms").alias("lo"),
+                                F.max("execution_time_ms").alias("hi")).alias("b")).scalar()
+    return ranked.withColumn("_b", bounds).select(
         "run_id", "rank", "execution_time_ms",
         F.when(F.col("status") == "success", F.lit("OK")).otherwise(F.lit("ERROR")).alias("outcome"),
-        F.lit(bounds.select("lo").scalar()).alias("fastest_ms"),
-        F.lit(bounds.select("hi").scalar()).alias("slowest_ms"),
-        F.lit(bounds.select(F.col("hi") - F.col("lo")).scalar()).alias("gap_ms"))
+        F.col("_b.lo").alias("fastest_ms"), F.col("_b.hi").alias("slowest_ms"),
+        (F.col("_b.hi") - F.col("_b.lo")).alias("gap_ms"))
 
 
 def approx_latency_percentiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:

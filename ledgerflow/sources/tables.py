@@ -27,12 +27,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def read_stream(spark: SparkSession, root: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Streaming read of one table: every file under its path is new input.
 
     The table path may be a single Parquet file or a folder of them; the
     stream watches the root folder and admits files of that table only.
+    Each micro-batch takes at most ``max_files_per_trigger`` files, so a
+    replay of a large backlog runs as a series of bounded batches.
     """
     prepare(spark)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])

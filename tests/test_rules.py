@@ -147,3 +147,15 @@ def test_approximate_queries_within_bounds(spark, data_dir, scale):
             hi = sum(v <= got for v in values) - 1
             target = q * (n - 1)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_traffic_rate_long_lookback(spark, data_dir):
+    import compare
+    root = os.path.join(data_dir, "sf0.01")
+    sql = """WITH polls AS (SELECT k, TIMESTAMPTZ '2024-01-31 15:00:00+00' - to_seconds((99 - k) * 7) AS t
+     FROM range(100) r(k)), c AS (SELECT k, t, (SELECT count(*) FROM payments p
+     WHERE p."timestamp" >= t - INTERVAL 3600 SECOND AND p."timestamp" <= t) AS n FROM polls)
+     SELECT t AS poll_time, n AS trailing_count, n / 3600.0 AS per_second,
+     CASE WHEN lag(n) OVER (ORDER BY k) > 0 THEN n - lag(n) OVER (ORDER BY k) ELSE 0 END AS change FROM c"""
+    got = analytics.traffic_rate(spark, root, lookback=dt.timedelta(hours=1), step=dt.timedelta(seconds=7), polls=100)
+    assert not compare.diff(got, compare.duck(root), sql)
