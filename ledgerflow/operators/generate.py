@@ -34,6 +34,15 @@ CUSTOMER_TYPES = ["INDIVIDUAL", "BUSINESS"]
 MEMO_WORDS = ["invoice", "payroll", "rent", "subscription", "refund", "services", "quarterly", "supplies"]
 
 
+ROWS_PER_PARTITION = 1_000_000
+
+
+def row_numbers(spark: SparkSession, n: int) -> DataFrame:
+    """Row numbers 0..n-1 split into partitions of at most about a million rows."""
+    parts = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
+    return spark.range(0, n, 1, parts)
+
+
 def nested_payments(spark: SparkSession, n: int, customers: int, start, end, seed: int) -> DataFrame:
     """``n`` nested payments for ``customers`` customers with creation days from start to end."""
     first = times.day(start)
@@ -63,7 +72,7 @@ def nested_payments(spark: SparkSession, n: int, customers: int, start, end, see
         F.when(ptype == "WIRE", F.lit("MT103")).alias("message_type"),
         F.when(ptype == "WIRE", D.choice(seed, row, "charges", WIRE_CHARGES)).alias("charges_instruction"))
     specific = F.when(ptype.isin("ACH", "WIRE"), specific)
-    return spark.range(n).select(header.alias("payment_header"), amount.alias("amount"),
+    return row_numbers(spark, n).select(header.alias("payment_header"), amount.alias("amount"),
                                  party.alias("parties"), specific.alias("type_specific_data"))
 
 
@@ -86,7 +95,7 @@ def payment_messages(spark: SparkSession, n: int, seed: int, as_of) -> DataFrame
         account("sender").alias("sender_account"), account("receiver").alias("receiver_account"),
         F.lit(when.strftime("%Y-%m-%d %H:%M:%S")).alias("timestamp"),
         F.lit("COMPLETED").alias("status"), F.lit("").alias("error_message"), meta.alias("metadata"))
-    return spark.range(n).select(
+    return row_numbers(spark, n).select(
         F.format_string("%016d", counter).alias("message_id"),
         F.encode(F.to_json(payload), "UTF-8").alias("data"),
         F.lit(when).alias("publish_time"))
@@ -130,5 +139,5 @@ def rail_messages(spark: SparkSession, n: int, seed: int) -> DataFrame:
         F.concat(F.lit("RMT"), D.digits(seed, row, "remit", 4)).alias("remittance_info"),
         ctype.alias("customer_type")))
     data = F.when(rail == "ACH", ach).when(rail == "WIRE", wire).otherwise(rtp)
-    return spark.range(n).select(F.format_string("%016d", row + 1).alias("message_id"),
+    return row_numbers(spark, n).select(F.format_string("%016d", row + 1).alias("message_id"),
                                  F.encode(data, "UTF-8").alias("data"))

@@ -81,9 +81,8 @@ def write_layout(cells: DataFrame, path: str, partitions: int | None = None) ->
     Each file then covers a narrow key range, so key and prefix lookups read
     only the files (and row groups) whose min/max statistics match.
     """
-    n = partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (cells.repartitionByRange(n, "row_key").sortWithinPartitions("row_key", "family", "qualifier")
-     .write.mode("overwrite").parquet(path))
+    ranged = cells.repartitionByRange(partitions, "row_key") if partitions else cells.repartitionByRange("row_key")
+    ranged.sortWithinPartitions("row_key", "family", "qualifier").write.mode("overwrite").parquet(path)
 
 
 def write_layouts(cells: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -93,9 +92,9 @@ def write_layouts(cells: DataFrame, path: str, partitions: int | None = None) ->
     into ordered files; ``partitionBy("layout")`` puts them in
     ``layout=<name>`` folders.  Five layouts cost one shuffle, not five.
     """
-    n = partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (cells.repartitionByRange(n, "layout", "row_key")
-     .sortWithinPartitions("layout", "row_key", "family", "qualifier")
+    ranged = (cells.repartitionByRange(partitions, "layout", "row_key") if partitions
+              else cells.repartitionByRange("layout", "row_key"))
+    (ranged.sortWithinPartitions("layout", "row_key", "family", "qualifier")
      .write.mode("overwrite").partitionBy("layout").parquet(path))
 
 
