@@ -55,3 +55,18 @@ def from_records(spark: SparkSession, rows, schema) -> DataFrame:
     if isinstance(rows, int):
         return spark.range(rows)
     return spark.createDataFrame(rows, schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over the cluster's cores when it has fewer splits.
+
+    Parsing raw payloads is CPU-bound; a table stored as a few small files
+    would otherwise be parsed by a few tasks.  A scan that already has as
+    many splits as cores (any large table) is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
