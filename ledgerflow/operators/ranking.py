@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Largest group that one task may hold (a window partition, or the buffer of
+# Spark's exact ``percentile``); larger groups take the range-partitioned path.
+IN_TASK_GROUP_LIMIT = 1_000_000
+
 PID = "_pid"
 LOCAL = "_local"
 WEIGHT = "_w"
@@ -26,15 +30,32 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def largest_group(df: DataFrame, group: Sequence[str]) -> int:
+    """Row count of the largest group (one small aggregate, combined map-side)."""
+    if not group:
+        return df.count()
+    return df.groupBy(*group).agg(F.count("*").alias("_n")).agg(F.max("_n")).collect()[0][0] or 0
+
+
 def running_totals(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (),
                    weight: str | None = None, out: str = "running_total",
-                   partitions: int | None = None, keep_partition: bool = False) -> DataFrame:
+                   partitions: int | None = None, keep_partition: bool = False,
+                   in_task_limit: int = IN_TASK_GROUP_LIMIT) -> DataFrame:
     """Inclusive cumulative sum of ``weight`` (1 per row by default) per group in ``order``.
 
-    Ties in ``order`` are summed in an arbitrary but consistent order.  With
-    ``keep_partition`` the range partition of each row is kept as ``_pid``.
+    Ties in ``order`` are summed in an arbitrary but consistent order.  When
+    the largest group holds at most ``in_task_limit`` rows, a window does it
+    in one pass; otherwise the range-partitioned scan spreads every group
+    over many tasks.  With ``keep_partition`` (scan path only) the range
+    partition of each row is kept as ``_pid``.
     """
     group = list(group)
+    if not keep_partition and largest_group(df, group) <= in_task_limit:
+        order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+        w = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(*order_cols)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        amount = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
+        return df.withColumn(out, F.sum(amount.cast("long")).over(upto))
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     keys = [F.col(g) for g in group] + order
     w = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
@@ -74,25 +95,40 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], group: Sequence
 
 
 def positions(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (),
-              out: str = "position") -> DataFrame:
+              out: str = "position", in_task_limit: int = IN_TASK_GROUP_LIMIT) -> DataFrame:
     """0-based position of every row in ``order`` within its group; no gaps, no repeats."""
-    ranked = running_totals(df, order, group, out=out)
+    ranked = running_totals(df, order, group, out=out, in_task_limit=in_task_limit)
     return ranked.withColumn(out, F.col(out) - 1)
 
 
 def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
-                      quantiles: dict[str, float]) -> DataFrame:
+                      quantiles: dict[str, float], in_task_limit: int = IN_TASK_GROUP_LIMIT) -> DataFrame:
     """Exact percentiles per group, interpolating linearly between closest ranks.
 
     For sorted values v[0..n-1], percentile q is v[i] + (v[i+1]-v[i]) * f with
-    i + f = q (n - 1).  Values are first counted per distinct value (a
-    partial aggregation), ranked with running totals, and only the rows
-    holding the needed ranks are joined back: no group is ever collected.
+    i + f = q (n - 1).  One small aggregate first measures the largest
+    group.  When it holds at most ``in_task_limit`` values, Spark's exact
+    ``percentile`` aggregate is used, its per-group buffer bounded by that
+    size.  Otherwise values are counted per distinct value, ranked with
+    running totals over range partitions, and only the rows holding the
+    needed ranks are joined back, so no group is ever collected.
     """
     group = list(group)
     if not group:
-        pct = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, quantiles)
+        pct = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, quantiles, in_task_limit)
         return pct.drop("_all")
+    present = df.where(F.col(value).isNotNull())
+    largest = present.groupBy(*group).agg(F.count("*").alias("_n")).agg(F.max("_n")).collect()[0][0] or 0
+    if largest <= in_task_limit:
+        names = list(quantiles)
+        pct = F.percentile(F.col(value), F.array(*[F.lit(float(quantiles[n])) for n in names]))
+        return present.groupBy(*group).agg(pct.alias("_p")).select(
+            *group, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+    return _ranked_percentiles(df, group, value, quantiles)
+
+
+def _ranked_percentiles(df: DataFrame, group: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """The range-partitioned exact percentiles, for groups of any size."""
     vals = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_c"))
     ranked = running_totals(vals, [value], group, weight="_c", out="_cum", keep_partition=True)
     sizes = vals.groupBy(*group).agg(F.sum("_c").alias("_n"))
@@ -126,7 +162,8 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
     return wide
 
 
-def sessions(df: DataFrame, key: str, time_col: str, gap_us: int) -> DataFrame:
+def sessions(df: DataFrame, key: str, time_col: str, gap_us: int,
+             in_task_limit: int = IN_TASK_GROUP_LIMIT) -> DataFrame:
     """Activity sessions per key: a row at least ``gap_us`` after the previous one starts a new session.
 
     Built from distributed positions, so a key with a huge history is
@@ -134,12 +171,13 @@ def sessions(df: DataFrame, key: str, time_col: str, gap_us: int) -> DataFrame:
     equi-join on (key, position - 1), which hashes evenly, and session
     numbers are running totals of the session starts.
     """
-    ranked = positions(df.select(key, time_col), [time_col], [key], out="_pos")
+    ranked = positions(df.select(key, time_col), [time_col], [key], out="_pos", in_task_limit=in_task_limit)
     prev = ranked.select(key, (F.col("_pos") + 1).alias("_pos"), F.col(time_col).alias("_prev"))
     gap_from_prev = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("_prev"))
     flagged = ranked.join(prev, [key, "_pos"], "left").withColumn(
         "_start", (F.col("_prev").isNull() | (gap_from_prev >= F.lit(gap_us))).cast("long"))
-    numbered = running_totals(flagged, ["_pos"], [key], weight="_start", out="_session")
+    numbered = running_totals(flagged, ["_pos"], [key], weight="_start", out="_session",
+                              in_task_limit=in_task_limit)
     return numbered.groupBy(key, "_session").agg(
         F.min(time_col).alias("session_start"),
         F.timestamp_micros(F.unix_micros(F.max(time_col)) + F.lit(gap_us)).alias("session_end"),

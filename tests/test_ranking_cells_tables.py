@@ -32,10 +32,12 @@ def _skewed(spark, n=4000):
     return spark.createDataFrame(rows, "customer_id string, amount double"), rows
 
 
-def test_exact_percentiles_match_numpy(spark):
+@pytest.mark.parametrize("limit", [0, RK.IN_TASK_GROUP_LIMIT])
+def test_exact_percentiles_match_numpy(spark, limit):
     df, rows = _skewed(spark)
     got = {r.customer_id: (r.p50, r.p95, r.p99)
-           for r in RK.exact_percentiles(df, ["customer_id"], "amount", {"p50": .5, "p95": .95, "p99": .99}).collect()}
+           for r in RK.exact_percentiles(df, ["customer_id"], "amount", {"p50": .5, "p95": .95, "p99": .99},
+                                         in_task_limit=limit).collect()}
     groups = {}
     for c, a in rows:
         if a is not None:
@@ -45,15 +47,17 @@ def test_exact_percentiles_match_numpy(spark):
         assert np.allclose(got[c], want), c
 
 
-def test_percentile_small_case(spark):
+@pytest.mark.parametrize("limit", [0, RK.IN_TASK_GROUP_LIMIT])
+def test_percentile_small_case(spark, limit):
     df = spark.createDataFrame([("a", 10.0), ("a", 20.0), ("a", 30.0), ("a", 40.0)], "k string, v double")
-    r = RK.exact_percentiles(df, ["k"], "v", {"m": .5, "p95": .95, "p99": .99}).collect()[0]
+    r = RK.exact_percentiles(df, ["k"], "v", {"m": .5, "p95": .95, "p99": .99}, in_task_limit=limit).collect()[0]
     assert (r.m, round(r.p95, 6), round(r.p99, 6)) == (25.0, 38.5, 39.7)
 
 
-def test_positions_are_a_permutation(spark):
+@pytest.mark.parametrize("limit", [0, RK.IN_TASK_GROUP_LIMIT])
+def test_positions_are_a_permutation(spark, limit):
     df, rows = _skewed(spark)
-    got = R.with_index(df, ["customer_id", "amount"]).collect()
+    got = RK.positions(df, ["customer_id", "amount"], in_task_limit=limit).collect()
     assert sorted(r.position for r in got) == list(range(len(rows)))
     ordered = sorted(got, key=lambda r: r.position)
     keyed = [(r.customer_id, (r.amount is not None, r.amount or 0)) for r in ordered]

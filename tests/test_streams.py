@@ -96,9 +96,10 @@ def test_session_count_brute_force(spark):
     from ledgerflow.operators.ranking import sessions
     got = sorted((r.customer_id, r.session_start, r.session_end, r.row_count)
                  for r in S.session_counts(df, dt.timedelta(seconds=30)).collect())
-    distributed = sorted((r.customer_id, r.session_start, r.session_end, r.row_count)
-                         for r in sessions(df, "customer_id", "timestamp", 30_000_000).collect())
-    assert distributed == got
+    for limit in (0, 1_000_000):
+        built = sorted((r.customer_id, r.session_start, r.session_end, r.row_count)
+                       for r in sessions(df, "customer_id", "timestamp", 30_000_000, in_task_limit=limit).collect())
+        assert built == got
     want = []
     for c in sorted(times):
         ts = sorted(t for cc, t in rows if cc == c)
