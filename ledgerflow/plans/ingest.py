@@ -22,7 +22,7 @@ from ledgerflow.operators import rails as RL
 from ledgerflow.operators.reshape import storage_fanout
 from ledgerflow.session import work_path
 from ledgerflow.sources import sinks
-from ledgerflow.sources.tables import read_stream
+from ledgerflow.sources.tables import MAX_FILES_PER_TRIGGER, read_stream
 from ledgerflow.streaming import runner
 from ledgerflow.streaming import streams as S
 
@@ -56,6 +56,7 @@ def _counter(spark: SparkSession, stream: DataFrame, size: dt.timedelta, out: st
 
 
 def ingest_validated_payments(spark, root, output=None, delay=dt.timedelta(hours=1), trigger=None,
+                              max_files=MAX_FILES_PER_TRIGGER,
                               count_window=dt.timedelta(seconds=30), early_every=dt.timedelta(seconds=5)):
     """Validate raw payment messages into the day-partitioned warehouse; rejects go to errors.
 
@@ -64,7 +65,7 @@ def ingest_validated_payments(spark, root, output=None, delay=dt.timedelta(hours
     """
     out = output or work_path(spark, "validated-ingest")
     trig = trigger or REPLAY
-    messages = S.deduplicate(read_stream(spark, root, "payment_messages"), delay)
+    messages = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
     keyed = M.validated_checked(messages)
     as_of = dt.datetime.now(dt.timezone.utc)
 
@@ -75,7 +76,7 @@ def ingest_validated_payments(spark, root, output=None, delay=dt.timedelta(hours
             batch.unpersist()
 
     runner.run(keyed, f"{out}/_checkpoints/warehouse", foreach_batch=write, trigger=trig)
-    counted = S.deduplicate(read_stream(spark, root, "payment_messages"), delay)
+    counted = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
     accepted = M.validated_checked(counted).where(F.col("_reason").isNull())
     live = {"processingTime": f"{int(early_every.total_seconds())} seconds"}
     _counter(spark, accepted, count_window, f"{out}/window_counts", f"{out}/_checkpoints/counts",
@@ -83,10 +84,11 @@ def ingest_validated_payments(spark, root, output=None, delay=dt.timedelta(hours
     return sinks.read_warehouse(spark, f"{out}/payments")
 
 
-def ingest_enriched_payments(spark, root, as_of=AS_OF, output=None, delay=dt.timedelta(hours=1), trigger=None):
+def ingest_enriched_payments(spark, root, as_of=AS_OF, output=None, delay=dt.timedelta(hours=1), trigger=None,
+                             max_files=MAX_FILES_PER_TRIGGER):
     """Enrich raw payment messages and append them to the warehouse; rejects go to errors."""
     out = output or work_path(spark, "enriched-ingest")
-    messages = S.deduplicate(read_stream(spark, root, "payment_messages"), delay)
+    messages = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
     checked = M.direct_checked(messages, as_of)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -100,10 +102,11 @@ def ingest_enriched_payments(spark, root, as_of=AS_OF, output=None, delay=dt.tim
 
 
 def ingest_fanout_payments(spark, root, as_of=AS_OF, environment="development", output=None,
+                           max_files=MAX_FILES_PER_TRIGGER,
                            delay=dt.timedelta(hours=1), trigger=None, count_window=dt.timedelta(seconds=10)):
     """One enriched stream feeding the warehouse, the keyed state cells and a windowed counter."""
     out = output or work_path(spark, "fanout-ingest")
-    messages = S.deduplicate(read_stream(spark, root, "payment_messages"), delay)
+    messages = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
     checked = M.consolidated_checked(messages, as_of, environment)
     as_of_ts = times.utc(as_of)
 
@@ -128,10 +131,11 @@ def ingest_fanout_payments(spark, root, as_of=AS_OF, environment="development",
     return sinks.read_warehouse(spark, f"{out}/payments")
 
 
-def ingest_rail_messages(spark, root, as_of=AS_OF, output=None, delay=dt.timedelta(hours=1), trigger=None):
+def ingest_rail_messages(spark, root, as_of=AS_OF, output=None, delay=dt.timedelta(hours=1), trigger=None,
+                         max_files=MAX_FILES_PER_TRIGGER):
     """Normalise raw rail messages into warehouse rows and five keyed copies; rejects go to errors."""
     out = output or work_path(spark, "rail-ingest")
-    messages = S.deduplicate(read_stream(spark, root, "rail_messages"), delay)
+    messages = S.deduplicate(read_stream(spark, root, "rail_messages", max_files), delay)
     checked = RL.normalised_checked(messages, as_of)
 
     def write(batch: DataFrame, batch_id: int) -> None:

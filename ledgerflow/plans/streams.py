@@ -21,7 +21,7 @@ from ledgerflow.operators import aggregates as A
 from ledgerflow.schemas import PAYMENT_COLUMNS
 from ledgerflow.session import work_path
 from ledgerflow.sources import sinks
-from ledgerflow.sources.tables import read_stream, read_table
+from ledgerflow.sources.tables import MAX_FILES_PER_TRIGGER, read_stream, read_table
 from ledgerflow.streaming import runner
 from ledgerflow.streaming import streams as S
 
@@ -42,33 +42,39 @@ def _run_update(spark: SparkSession, stream: DataFrame, name: str, keys: list[st
     return S.latest_per_key(spark.read.parquet(out), keys)
 
 
-def deduplicate_messages(spark, root, delay=dt.timedelta(hours=1)):
+def deduplicate_messages(spark, root, delay=dt.timedelta(hours=1), max_files=MAX_FILES_PER_TRIGGER):
     """The raw message stream with redelivered copies dropped, also across restarts."""
     base = work_path(spark, "deduplicated-messages")
-    stream = S.deduplicate(read_stream(spark, root, "payment_messages"), delay)
+    stream = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
     runner.run(stream.select("message_id", "data", "attributes", "publish_time"), f"{base}/checkpoint",
                path=f"{base}/messages")
     return spark.read.parquet(f"{base}/messages").select("message_id", "data", "attributes", "publish_time")
 
 
-def tumbling_count(spark, root, size=dt.timedelta(seconds=10), delay=dt.timedelta(hours=1)):
-    """Messages per fixed window of publish time."""
-    stream = S.tumbling_counts(read_stream(spark, root, "payment_messages"), size, "publish_time",
+def tumbling_count(spark, root, size=dt.timedelta(seconds=10), delay=None, max_files=MAX_FILES_PER_TRIGGER):
+    """Messages per fixed window of publish time, redeliveries included.
+
+    A redelivery repeats its original publish time, however late it comes,
+    so by default no window is ever closed: the state is one count per
+    window, bounded by the time span, not the data volume.  ``delay`` sets a
+    watermark that bounds it further and drops rows later than that.
+    """
+    stream = S.tumbling_counts(read_stream(spark, root, "payment_messages", max_files), size, "publish_time",
                                "message_count", delay)
     return _run_update(spark, stream, "tumbling-count", ["window_start"]).select(
         "window_start", "window_end", "message_count")
 
 
-def running_count(spark, root):
+def running_count(spark, root, max_files=MAX_FILES_PER_TRIGGER):
     """A running count per payment type over the payment stream, kept current."""
-    stream = read_stream(spark, root, "payments").groupBy("payment_type").agg(F.count("*").alias("payment_count"))
+    stream = read_stream(spark, root, "payments", max_files).groupBy("payment_type").agg(F.count("*").alias("payment_count"))
     return _run_update(spark, stream, "running-count", ["payment_type"])
 
 
 def live_monitor(spark, root, size=dt.timedelta(seconds=60), step=dt.timedelta(seconds=5),
-                 delay=dt.timedelta(days=45)):
+                 delay=dt.timedelta(days=45), max_files=MAX_FILES_PER_TRIGGER):
     """The fifteen monitoring measures per 60-second window refreshed every 5 seconds."""
-    stream = S.monitor_windows(read_stream(spark, root, "payments"), size, step, delay)
+    stream = S.monitor_windows(read_stream(spark, root, "payments", max_files), size, step, delay)
     return _run_update(spark, stream, "live-monitor", ["window_start"]).select("window_start", *A.MONITOR_COLUMNS)
 
 
@@ -103,14 +109,15 @@ def close_on_watermark(spark, root, size=dt.timedelta(minutes=10), delay=dt.time
     return spark.read.parquet(f"{base}/windows")
 
 
-def early_panes_by_time(spark, root, size=dt.timedelta(seconds=30), every=dt.timedelta(seconds=5), trigger=None):
+def early_panes_by_time(spark, root, size=dt.timedelta(seconds=30), every=dt.timedelta(seconds=5), trigger=None,
+                        max_files=MAX_FILES_PER_TRIGGER):
     """Per window, a pane at each processing-time firing holding only the rows new since the last one.
 
     Each micro-batch is one firing (every ``every`` when running live); its
     rows are counted per window and written as that firing's pane.
     """
     base = work_path(spark, "early-panes-time")
-    stream = read_stream(spark, root, "payment_messages")
+    stream = read_stream(spark, root, "payment_messages", max_files)
     out = f"{base}/panes"
 
     def fire(batch: DataFrame, batch_id: int) -> None:
@@ -159,7 +166,8 @@ def count_panes(n: int, size_us: int):
     return step
 
 
-def early_panes_by_count(spark, root, size=dt.timedelta(seconds=60), n=10, delay=dt.timedelta(minutes=10)):
+def early_panes_by_count(spark, root, size=dt.timedelta(seconds=60), n=10, delay=dt.timedelta(days=30),
+                         max_files=MAX_FILES_PER_TRIGGER):
     """Per window, a pane of every n messages and a final pane with the remainder.
 
     Panes are cut by a stateful operator keyed by window: full panes leave as
@@ -169,7 +177,7 @@ def early_panes_by_count(spark, root, size=dt.timedelta(seconds=60), n=10, delay
     """
     base = work_path(spark, "early-panes-count")
     size_us = int(size.total_seconds() * 1_000_000)
-    stream = (read_stream(spark, root, "payment_messages")
+    stream = (read_stream(spark, root, "payment_messages", max_files)
               .withWatermark("publish_time", S.seconds(delay))
               .select(F.window("publish_time", S.seconds(size)).start.alias("window_start"), "publish_time"))
     panes = stream.groupBy("window_start").applyInPandasWithState(

@@ -185,3 +185,49 @@ def test_day_range_prunes_warehouse_partitions(spark, root, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan or "event_date >= 2024-01-10" in plan
     want = warehouse.where((F.col("timestamp") >= dt.datetime(2024, 1, 10)) & (F.col("timestamp") < dt.datetime(2024, 1, 13)))
     assert rows.count() == want.count()
+
+
+@pytest.fixture(scope="module")
+def split_root(spark, data_dir, tmp_path_factory):
+    """The sf0.001 message tables as three files each, read one file per micro-batch.
+
+    The last file also repeats a message of the first one (a redelivery).
+    """
+    out = tmp_path_factory.mktemp("split")
+    src_root = os.path.join(data_dir, SCALE)
+    for name in ("payment_messages", "payments"):
+        df = spark.read.parquet(os.path.join(src_root, f"{name}.parquet"))
+        rows = df.collect()
+        third = len(rows) // 3
+        parts = [rows[:third], rows[third:2 * third], rows[2 * third:] + rows[:1]]
+        for i, part in enumerate(parts):
+            spark.createDataFrame(part, df.schema).coalesce(1).write.parquet(
+                str(out / f"{name}.parquet" / f"part={i}"))
+    return str(out)
+
+
+def test_ingest_over_several_batches(spark, root, split_root):
+    got = ingest.ingest_enriched_payments(spark, split_root, max_files=1)
+    src = _read(spark, root, "payment_messages").dropDuplicates(["message_id"])
+    want = M.enrich_direct(src, ingest.AS_OF)
+    assert got.count() == want.count()
+    assert got.select("transaction_id", "timestamp").distinct().count() == \
+        want.select("transaction_id", "timestamp").distinct().count()
+
+
+def test_counts_and_panes_over_several_batches(spark, root, split_root):
+    src = _read(spark, root, "payment_messages")
+    total = src.count() + 1
+    counted = streams.tumbling_count(spark, split_root, max_files=1)
+    assert counted.agg(F.sum("message_count")).collect()[0][0] == total
+    panes = streams.early_panes_by_count(spark, split_root, max_files=1).collect()
+    assert sum(r.pane_count for r in panes) == total
+    per_window = collections.defaultdict(list)
+    for r in panes:
+        per_window[r.window_start].append(r)
+    for rows in per_window.values():
+        rows.sort(key=lambda r: r.pane_index)
+        assert [r.pane_index for r in rows] == list(range(1, len(rows) + 1))
+        assert [r.is_final for r in rows] == [False] * (len(rows) - 1) + [True]
+    running = streams.running_count(spark, split_root, max_files=1)
+    assert running.agg(F.sum("payment_count")).collect()[0][0] == _read(spark, root, "payments").count() + 1
