@@ -42,6 +42,20 @@ def storage_fanout(df: DataFrame) -> DataFrame:
     return df.select(F.inline(keys), "*").where(F.col("row_key").isNotNull())
 
 
+# A number written with a zero fraction (32.0) is kept by the parser as a
+# DECIMAL with scale 0; up to 16 digits its JSON text is the integer and ".0".
+_ZERO_FRACTION = r"^DECIMAL\(([1-9]|1[0-6]),0\)$"
+
+
+def json_text(v: Column) -> Column:
+    """A JSON value as cell text: strings as they are, null as no value, others as compact JSON."""
+    k = F.schema_of_variant(v)
+    return (F.when(k == "STRING", v.cast("string"))
+            .when(k == "VOID", F.lit(None).cast("string"))
+            .when(k.rlike(_ZERO_FRACTION), F.concat(F.to_json(v), F.lit(".0")))
+            .otherwise(F.to_json(v)))
+
+
 def payments_to_cells(df: DataFrame) -> DataFrame:
     """One record per cell in the customer#time#type layout, time in epoch microseconds."""
     key = join_parts(F.col("customer_id"), times.key_time_text(F.col("timestamp")), F.col("payment_type"))
@@ -57,9 +71,7 @@ def payments_to_cells(df: DataFrame) -> DataFrame:
             _cell("accounts", "receiver", F.col("receiver_account"))]
     meta_entries = F.map_entries(F.coalesce(js.as_map(F.col("_md_json")), F.create_map().cast("map<string,variant>")))
     meta_cells = F.transform(meta_entries, lambda e: F.struct(
-        F.lit("metadata").alias("family"), e["key"].alias("qualifier"),
-        F.when(F.schema_of_variant(e["value"]) == "STRING", e["value"].cast("string"))
-        .when(F.schema_of_variant(e["value"]) != "VOID", F.to_json(e["value"])).alias("value")))
+        F.lit("metadata").alias("family"), e["key"].alias("qualifier"), json_text(e["value"]).alias("value")))
     cells = F.concat(F.array(*info), meta_cells)
     return (df.select("transaction_id", key.alias("row_key"), F.unix_micros("timestamp").alias("ts_micros"),
                       F.inline(cells))
