@@ -216,17 +216,19 @@ def detail_by_status(df: DataFrame) -> DataFrame:
         F.when(failed, F.col("error_message")).alias("error_message"))
 
 
-def is_premium(metadata) -> "F.Column":
-    from ledgerflow.functions import json as js
-    obj = js.object_of_text(metadata)
-    tier = js.string_value(js.field(obj, "tier"))
-    return F.coalesce(tier == F.lit("PREMIUM_CUSTOMER"), F.lit(False))
-
-
 def detail_by_tier(df: DataFrame) -> DataFrame:
-    """Every column for premium customers' rows; id, amount, status, type and time otherwise."""
-    return _mask(df.select(*PAYMENT_COLUMNS), is_premium(F.col("metadata")),
-                 ["transaction_id", "amount", "status", "payment_type", "timestamp"])
+    """Every column for premium customers' rows; id, amount, status, type and time otherwise.
+
+    A row is premium when its metadata is a strict JSON object whose
+    ``tier`` is the string PREMIUM_CUSTOMER; the metadata is parsed once.
+    """
+    from ledgerflow.functions import json as js
+    parsed = js.with_json(df.select(*PAYMENT_COLUMNS), "metadata", "_md_")
+    parsed = js.with_fields(parsed, "_md_json", ["tier"], "_mt_")
+    premium = F.coalesce(js.Fields("_mt_").string("tier") == F.lit("PREMIUM_CUSTOMER"), F.lit(False))
+    flagged = js.materialize(parsed, _premium=premium)
+    return _mask(flagged.select(*PAYMENT_COLUMNS, "_premium"), F.col("_premium"),
+                 ["transaction_id", "amount", "status", "payment_type", "timestamp"]).drop("_premium")
 
 
 def processing_delay(df: DataFrame, as_of) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import payments as P
 from ledgerflow.schemas import PAYMENT_COLUMNS
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, spread
 
 ALL = ", ".join(f'"{c}"' for c in PAYMENT_COLUMNS)
 
@@ -271,7 +271,7 @@ DETAIL_BY_STATUS_SQL = """SELECT transaction_id, amount,
 
 def detail_by_tier(spark, root):
     """All details for premium customers' payments; a few columns for the rest."""
-    return P.detail_by_tier(_payments(spark, root))
+    return P.detail_by_tier(spread(_payments(spark, root)))
 
 
 def processing_delay(spark, root, as_of="2024-02-01T00:00:00"):

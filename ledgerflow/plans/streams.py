@@ -86,13 +86,16 @@ def sliding_mean(spark, root, size=dt.timedelta(seconds=60), slide=dt.timedelta(
 def session_count(spark, root, gap=dt.timedelta(seconds=30)):
     """Payments per activity session of each customer.
 
-    Batch sessions are built from distributed positions (see
-    ``ranking.sessions``) so one very active customer never lands in a
-    single task; streams use ``session_window`` (``streams.session_counts``).
+    When every customer has at most a million rows, ``session_window``
+    does it in one shuffle; otherwise sessions are built from distributed
+    positions (``ranking.sessions``), so one very active customer never
+    lands in a single task.
     """
-    from ledgerflow.operators.ranking import sessions
-    return sessions(read_table(spark, root, "payments"), "customer_id", "timestamp",
-                    int(gap.total_seconds() * 1_000_000))
+    from ledgerflow.operators.ranking import IN_TASK_GROUP_LIMIT, largest_group, sessions
+    payments = read_table(spark, root, "payments")
+    if largest_group(payments, ["customer_id"]) <= IN_TASK_GROUP_LIMIT:
+        return S.session_counts(payments, gap)
+    return sessions(payments, "customer_id", "timestamp", int(gap.total_seconds() * 1_000_000))
 
 
 def close_on_watermark(spark, root, size=dt.timedelta(minutes=10), delay=dt.timedelta(minutes=5)):

@@ -15,7 +15,7 @@ from ledgerflow.operators import reshape as RS
 from ledgerflow.schemas import PAYMENT_ERROR, WAREHOUSE
 from ledgerflow.session import work_path
 from ledgerflow.sources import catalog, sinks
-from ledgerflow.sources.tables import read_table, table_path
+from ledgerflow.sources.tables import read_table, spread, table_path
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def bulk_payments_to_cells(spark, root):
 
 def payments_to_cells(spark, root):
     """Warehouse payments flattened to cells of the customer#time#type layout."""
-    return RS.payments_to_cells(read_table(spark, root, "payments"))
+    return RS.payments_to_cells(spread(read_table(spark, root, "payments")))
 
 
 def write_layouts(spark: SparkSession, bulk: DataFrame, output: str) -> DataFrame:
