@@ -68,28 +68,6 @@ def is_object(variant: Column) -> Column:
     return F.schema_of_variant(variant).startswith("OBJECT")
 
 
-def payload_status(data: Column) -> Column:
-    """struct(text, json, error_type) for a binary payload.
-
-    ``error_type`` is null for a parsed object, else ``invalid_utf8``,
-    ``invalid_json`` or ``not_object``.  ``json`` is the parsed object.
-    """
-    text = decode(data)
-    valid = F.is_valid_utf8(text)
-    v = F.when(valid, parse_strict(text))
-    error = (F.when(~valid, F.lit("invalid_utf8"))
-             .when(v.isNull(), F.lit("invalid_json"))
-             .when(~is_object(v), F.lit("not_object")))
-    return F.struct(text.alias("text"), F.when(error.isNull(), v).alias("json"), error.alias("error_type"))
-
-
-ERROR_MESSAGES = {
-    "invalid_utf8": "payload is not valid UTF-8",
-    "invalid_json": "payload is not one strict JSON value",
-    "not_object": "payload is not a JSON object",
-}
-
-
 def error_message(error_type: Column) -> Column:
     expr = F.lit(None).cast("string")
     for key, msg in ERROR_MESSAGES.items():
@@ -147,11 +125,6 @@ def is_fraction_kind(k: Column) -> Column:
     return F.coalesce(k.rlike(_FRACTION_KIND), F.lit(False))
 
 
-def is_fraction_number(value: Column) -> Column:
-    """A JSON number written with a fraction or exponent (a float literal)."""
-    return is_fraction_kind(kind(value))
-
-
 def string_value(value: Column) -> Column:
     """The string of a JSON string value, else null."""
     return F.when(is_string(value), value.cast("string"))
@@ -162,19 +135,6 @@ def number_value(value: Column) -> Column:
     return F.when(is_number(value), value.try_cast("double"))
 
 
-def numeric_value(value: Column) -> Column:
-    """A JSON number, or a string holding a decimal number, as a double; else null."""
-    text = string_value(value)
-    from_text = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
-    return F.coalesce(number_value(value), from_text)
-
-
-def is_object_text(value: Column) -> Column:
-    """A JSON string whose text is itself one strict JSON object."""
-    inner = parse_strict(string_value(value))
-    return F.coalesce(is_object(inner), F.lit(False))
-
-
 def object_of_text(text: Column) -> Column:
     """Parse text that must hold one JSON object; null otherwise."""
     inner = parse_strict(text)

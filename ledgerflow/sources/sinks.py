@@ -75,16 +75,6 @@ def read_errors(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*ERROR_COLUMNS)
 
 
-def write_layout(cells: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write one key-ordered copy of a cell table: range-partitioned and sorted by row_key.
-
-    Each file then covers a narrow key range, so key and prefix lookups read
-    only the files (and row groups) whose min/max statistics match.
-    """
-    ranged = cells.repartitionByRange(partitions, "row_key") if partitions else cells.repartitionByRange("row_key")
-    ranged.sortWithinPartitions("row_key", "family", "qualifier").write.mode("overwrite").parquet(path)
-
-
 def write_layouts(cells: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write every layout of a cell table in one pass, one folder per layout.
 

@@ -168,3 +168,43 @@ def test_export_report_round_trip(spark, data_dir, tmp_path):
         assert int(r.total_queries) == w.total_queries
         for c in ("success_rate", "avg_time_ms", "median_time_ms", "p95_time_ms", "max_time_ms"):
             assert abs(float(r[c]) - w[c]) <= 1e-9 * max(1.0, abs(w[c]))
+
+
+def test_general_operators(spark):
+    import pandas as pd
+    from pyspark.sql import types as T
+    from ledgerflow.sources.tables import from_records
+    from ledgerflow.sources import sinks
+    users = from_records(spark, [(1, "Ann", 100), (2, "Bo", 101), (3, "Cy", 100), (4, "Di", 102)],
+                         "id long, name string, department_id long")
+    assert from_records(spark, 5, None).count() == 5
+    counts = {r.department_id: r.n for r in A.count_per_key(users, ["department_id"], "n").collect()}
+    assert counts == {100: 2, 101: 1, 102: 1}
+    routed = R.route(users, [("low", F.col("id") <= 2)], default="high")
+    parts = R.split_routes(routed, ["low", "high"])
+    assert parts["low"].count() == 2 and parts["high"].count() == 2
+    opened = []
+
+    def setup():
+        opened.append(1)
+        return {"factor": 10}
+
+    scaled = R.map_with_resource(users, setup, lambda res, pdf: pdf.assign(id=pdf["id"] * res["factor"]),
+                                 users.schema)
+    assert sorted(r.id for r in scaled.collect()) == [10, 20, 30, 40]
+    sizes = R.apply_per_group(users, ["department_id"],
+                              lambda pdf: pd.DataFrame({"department_id": [pdf["department_id"].iloc[0]],
+                                                        "members": [len(pdf)]}),
+                              "department_id long, members long")
+    assert {r.department_id: r.members for r in sizes.collect()} == {100: 2, 101: 1, 102: 1}
+    results = R.branch(users, {"all": lambda d: d, "first": lambda d: d.where("id = 1")})
+    assert results["all"].count() == 4 and results["first"].count() == 1
+
+
+def test_split_required_columns(spark, data_dir):
+    from ledgerflow.sources import sinks
+    payments = spark.read.parquet(os.path.join(data_dir, "odd", "payments.parquet"))
+    broken = payments.limit(3).withColumn("status", F.lit(None).cast("string"))
+    good, bad = sinks.split_required(payments.unionByName(broken))
+    assert good.count() == payments.count() and bad.count() == 3
+    assert set(bad.columns) == {"error_type", "error_message", "raw_data", "timestamp"}
