@@ -68,7 +68,16 @@ def is_object(variant: Column) -> Column:
     return F.schema_of_variant(variant).startswith("OBJECT")
 
 
+# Descriptions of the parse errors, for error-table rows.
+ERROR_MESSAGES = {
+    "invalid_utf8": "payload is not valid UTF-8",
+    "invalid_json": "payload is not one strict JSON value",
+    "not_object": "payload is not a JSON object",
+}
+
+
 def error_message(error_type: Column) -> Column:
+    """The description of a parse error type (null for other values)."""
     expr = F.lit(None).cast("string")
     for key, msg in ERROR_MESSAGES.items():
         expr = F.when(error_type == key, F.lit(msg)).otherwise(expr)
