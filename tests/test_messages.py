@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import plain_rules as pr
 from ledgerflow.operators import aggregates as A
 from ledgerflow.operators import messages as M
 from ledgerflow.operators import rails as RL
@@ -55,13 +55,13 @@ def messages(request, spark, data_dir):
 
 def test_strict_parse_of_tricky_payloads(spark):
     got = {r.message_id: r.error_type for r in M.parse_messages(_messages(spark, TRICKY), AS_OF).collect()}
-    want = {f"m{i:03d}": ref.parse(p)[1] for i, p in enumerate(TRICKY)}
+    want = {f"m{i:03d}": pr.parse(p)[1] for i, p in enumerate(TRICKY)}
     assert got == want
 
 
 def test_parse_and_dead_letters_partition_the_input(messages):
     parsed = M.parse_messages(messages, AS_OF).collect()
-    want = [ref.parse(r.data)[1] for r in messages.collect()]
+    want = [pr.parse(r.data)[1] for r in messages.collect()]
     assert sorted(map(str, (r.error_type for r in parsed))) == sorted(map(str, want))
     dead = M.dead_letters(messages, AS_OF).count()
     assert dead == sum(1 for w in want if w is not None)
@@ -71,7 +71,7 @@ def test_parse_and_dead_letters_partition_the_input(messages):
 def test_require_fields(messages):
     want = 0
     for r in messages.collect():
-        obj, err = ref.parse(r.data)
+        obj, err = pr.parse(r.data)
         if err is None and all(k in obj for k in M.REQUIRED_KEYS):
             want += 1
     assert M.require_keys(messages).count() == want
@@ -80,8 +80,8 @@ def test_require_fields(messages):
 def test_quality_summary(messages):
     rows = collections.Counter()
     for r in messages.collect():
-        obj, err = ref.parse(r.data)
-        rows[ref.category(obj, err)] += 1
+        obj, err = pr.parse(r.data)
+        rows[pr.category(obj, err)] += 1
     got = {r.category: r.rows for r in M.quality_summary(messages).collect()}
     assert got == dict(rows)
 
@@ -91,8 +91,8 @@ def test_event_times(messages):
     for r in M.event_times(messages).collect():
         got.setdefault(r.message_id, r.event_time)
     for r in messages.collect():
-        obj, err = ref.parse(r.data)
-        want = ref.event_time(obj.get("timestamp")) if err is None else None
+        obj, err = pr.parse(r.data)
+        want = pr.event_time(obj.get("timestamp")) if err is None else None
         assert got[r.message_id] == want, r.message_id
 
 
@@ -101,24 +101,24 @@ def test_enrich_direct(messages):
     got = {r.message_id: r for r in out}
     accepted = 0
     for r in messages.collect():
-        obj, err = ref.parse(r.data)
+        obj, err = pr.parse(r.data)
         ok = (err is None
               and all(isinstance(obj.get(k), str) for k in M.STRING_FIELDS)
-              and ref.numeric(obj.get("amount")) is not None
-              and ref.wire_time(obj.get("timestamp")) is not None
-              and ref.object_text(obj.get("metadata")) is not None)
+              and pr.numeric(obj.get("amount")) is not None
+              and pr.wire_time(obj.get("timestamp")) is not None
+              and pr.object_text(obj.get("metadata")) is not None)
         assert (r.message_id in got) == ok, r.message_id
         if not ok:
             continue
         accepted += 1
         row = got[r.message_id]
-        amount = ref.numeric(obj["amount"])
+        amount = pr.numeric(obj["amount"])
         meta = json.loads(row.metadata)
-        assert meta["payment_metrics"] == {"amount_category": ref.amount_category(amount),
-                                           "amount_cents": ref.cents(amount), "is_high_value": amount >= 1000}
+        assert meta["payment_metrics"] == {"amount_category": pr.amount_category(amount),
+                                           "amount_cents": pr.cents(amount), "is_high_value": amount >= 1000}
         assert meta["account_analysis"]["accounts_match"] == (obj["sender_account"] == obj["receiver_account"])
         assert meta["processing"]["processor_version"] == "1.0.0"
-        for k, v in ref.object_text(obj["metadata"]).items():
+        for k, v in pr.object_text(obj["metadata"]).items():
             if k not in ("processing", "payment_metrics", "account_analysis"):
                 assert meta[k] == v
         if "error_message" not in obj:
@@ -131,9 +131,9 @@ def test_enrich_direct(messages):
 def test_enrich_consolidated_keeps_every_field(messages):
     got = {r.message_id: json.loads(r.payment) for r in M.enrich_consolidated(messages, AS_OF).collect()}
     for r in messages.collect():
-        obj, err = ref.parse(r.data)
-        ok = (err is None and ref.object_text(obj.get("metadata")) is not None
-              and ref.numeric(obj.get("amount")) is not None
+        obj, err = pr.parse(r.data)
+        ok = (err is None and pr.object_text(obj.get("metadata")) is not None
+              and pr.numeric(obj.get("amount")) is not None
               and isinstance(obj.get("sender_account"), str) and isinstance(obj.get("receiver_account"), str))
         assert (r.message_id in got) == ok, r.message_id
         if ok:
@@ -141,7 +141,7 @@ def test_enrich_consolidated_keeps_every_field(messages):
             assert set(payment) == set(obj)
             meta = json.loads(payment["metadata"])
             assert meta["processing"]["environment"] == "development"
-            assert meta["payment_analysis"]["amount_category"] == ref.amount_category(ref.numeric(obj["amount"]))
+            assert meta["payment_analysis"]["amount_category"] == pr.amount_category(pr.numeric(obj["amount"]))
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -154,7 +154,7 @@ def test_validate_rails(rails):
     for r in RL.validate(rails).collect():
         got.setdefault(r.message_id, r)
     for r in rails.collect():
-        obj, err = ref.parse(r.data)
+        obj, err = pr.parse(r.data)
         if err is not None:
             assert r.message_id not in got
             continue
@@ -187,14 +187,14 @@ def test_normalize_rails(rails):
     for r in RL.normalize(rails, AS_OF).collect():
         got.setdefault(r.message_id, r)
     for r in rails.collect():
-        obj, err = ref.parse(r.data)
+        obj, err = pr.parse(r.data)
         rail = obj.get("payment_type") if err is None else None
         rail = rail.upper() if isinstance(rail, str) else None
         spec = RL.NORMALISERS.get(rail)
         ok = spec is not None
         if ok:
             needed = ["customer_id", "amount", spec["id"], *spec["sender"], *spec["receiver"]]
-            ok = all(obj.get(f) is not None for f in needed) and ref.numeric(obj["amount"]) is not None
+            ok = all(obj.get(f) is not None for f in needed) and pr.numeric(obj["amount"]) is not None
             if ok and rail == "WIRE" and "currency" in obj and obj["currency"] is None:
                 ok = False
         assert (r.message_id in got) == ok, r.message_id
@@ -212,7 +212,7 @@ def test_normalize_rails(rails):
 def test_memo_word_count(rails):
     want = collections.Counter()
     for r in rails.collect():
-        obj, err = ref.parse(r.data)
+        obj, err = pr.parse(r.data)
         if err is None and isinstance(obj.get("memo"), str):
             want.update(w.lower() for w in obj["memo"].split())
     got = {r.word: r["count"] for r in A.word_count(RL.memos(rails), "memo").collect()}
@@ -220,9 +220,9 @@ def test_memo_word_count(rails):
 
 
 def test_word_count_small_case(spark):
-    df = spark.createDataFrame([("Hello World",), ("Hello Beam",), ("Apache Beam",)], "memo string")
+    df = spark.createDataFrame([("Hello World",), ("Hello Spark",), ("Apache Spark",)], "memo string")
     got = {r.word: r["count"] for r in A.word_count(df, "memo").collect()}
-    assert got == {"hello": 2, "beam": 2, "world": 1, "apache": 1}
+    assert got == {"hello": 2, "spark": 2, "world": 1, "apache": 1}
     assert A.word_count(df.limit(0), "memo").count() == 0
 
 

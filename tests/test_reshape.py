@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-import reference as ref
+import plain_rules as pr
 from ledgerflow.plans import messages, tables
 
 SCALES = ["sf0.001", "odd"]
@@ -48,7 +48,7 @@ def test_payments_to_cells(spark, data_dir, scale):
                  ("payment_info", "customer_id", p.customer_id),
                  ("payment_info", "transaction_id", p.transaction_id),
                  ("accounts", "sender", p.sender_account), ("accounts", "receiver", p.receiver_account)]
-        meta = ref.object_text(p.metadata) if p.metadata is not None else None
+        meta = pr.object_text(p.metadata) if p.metadata is not None else None
         for k, v in (meta or {}).items():
             if v is not None:
                 cells.append(("metadata", k, v if isinstance(v, str) else _compact(v)))
@@ -152,11 +152,11 @@ def test_enriched_payment_cells(spark, data_dir, scale):
 
     want = collections.Counter()
     for m in _rows(spark, root, "payment_messages"):
-        obj, err = ref.parse(m.data)
+        obj, err = pr.parse(m.data)
         if err is not None:
             continue
-        meta = ref.object_text(obj.get("metadata"))
-        amount = ref.numeric(obj.get("amount"))
+        meta = pr.object_text(obj.get("metadata"))
+        amount = pr.numeric(obj.get("amount"))
         sender, receiver = obj.get("sender_account"), obj.get("receiver_account")
         if meta is None or amount is None or not isinstance(sender, str) or not isinstance(receiver, str):
             continue
@@ -175,8 +175,8 @@ def test_enriched_payment_cells(spark, data_dir, scale):
                  ("metadata", "processing:processed_timestamp", "2024-02-01 00:00:00"),
                  ("metadata", "processing:processor_version", "1.0.0"),
                  ("metadata", "processing:environment", "development"),
-                 ("metadata", "payment_analysis:amount_category", ref.amount_category(amount)),
-                 ("metadata", "payment_analysis:amount_cents", str(ref.cents(amount))),
+                 ("metadata", "payment_analysis:amount_category", pr.amount_category(amount)),
+                 ("metadata", "payment_analysis:amount_cents", str(pr.cents(amount))),
                  ("metadata", "payment_analysis:is_high_value", render(amount >= 1000)),
                  ("metadata", "account_analysis:accounts_match", render(sender == receiver)),
                  ("metadata", "account_analysis:account_prefix", sender[:3]),

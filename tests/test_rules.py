@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python statements of their rules."""
+"""Jobs without checking SQL, checked against plain-Python statements of their rules."""
 
 import collections
 import datetime as dt
@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-import reference as ref
+import plain_rules as pr
 from ledgerflow.plans import analytics, cell_queries, payment_queries
 
 SCALES = ["sf0.001", "odd"]
@@ -28,7 +28,7 @@ def test_detail_by_tier(spark, data_dir, scale):
     got = sorted(map(tuple, payment_queries.detail_by_tier(spark, root).collect()), key=str)
     want = []
     for r in _rows(spark, root, "payments"):
-        meta = ref.object_text(r.metadata) if r.metadata is not None else None
+        meta = pr.object_text(r.metadata) if r.metadata is not None else None
         premium = isinstance(meta, dict) and meta.get("tier") == "PREMIUM_CUSTOMER"
         keep = {"transaction_id", "amount", "status", "payment_type", "timestamp"}
         want.append(tuple(v if premium or k in keep else None for k, v in r.asDict().items()))
@@ -56,8 +56,8 @@ def test_monitor_stats(spark, data_dir, scale):
     lookback = dt.timedelta(days=3)
     got = analytics.monitor_stats(spark, root, as_of="2024-01-31T15:00:00", lookback=lookback).collect()[0]
     rows = [r for r in _rows(spark, root, "payments") if as_of - lookback <= _utc(r.timestamp) <= as_of]
-    metas = [ref.object_text(r.metadata) if r.metadata is not None else None for r in rows]
-    ptimes = [m["processing_time"] for m in metas if m and ref.is_number(m.get("processing_time"))]
+    metas = [pr.object_text(r.metadata) if r.metadata is not None else None for r in rows]
+    ptimes = [m["processing_time"] for m in metas if m and pr.is_number(m.get("processing_time"))]
     retries = [m["retry_count"] for m in metas if m and isinstance(m.get("retry_count"), int)
                and not isinstance(m.get("retry_count"), bool)]
     amounts = [r.amount for r in rows]
@@ -104,7 +104,7 @@ def test_decode_json_cells(spark, data_dir, scale):
         parts = key.split("#")
         assert row.transaction_id == parts[0]
         assert row.customer_id == (parts[1] if len(parts) > 1 else None)
-        account = ref.object_text(val("party_info", "originator:account_info")) or {}
+        account = pr.object_text(val("party_info", "originator:account_info")) or {}
         routing = account.get("routing_info") if isinstance(account.get("routing_info"), dict) else {}
         assert row.account_id == (account.get("account_id") if isinstance(account.get("account_id"), str) else None)
         assert row.routing_type == (routing.get("type") if isinstance(routing.get("type"), str) else None)

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import plain_rules as pr
 from ledgerflow.operators import aggregates as A
 from ledgerflow.operators import messages as M
 from ledgerflow.plans import ingest, streams
@@ -149,11 +149,11 @@ def test_ingest_validated_rule(spark, root):
         if r.message_id in seen:
             continue
         seen.add(r.message_id)
-        obj, err = ref.parse(r.data)
+        obj, err = pr.parse(r.data)
         if err is not None:
             continue
-        ok = (all(isinstance(obj.get(k), str) for k in M.STRING_FIELDS) and ref.is_number(obj.get("amount"))
-              and ref.event_time(obj.get("timestamp")) is not None
+        ok = (all(isinstance(obj.get(k), str) for k in M.STRING_FIELDS) and pr.is_number(obj.get("amount"))
+              and pr.event_time(obj.get("timestamp")) is not None
               and all(obj.get(k) is None or isinstance(obj.get(k), str) for k in ("error_message", "metadata")))
         want += ok
     assert got.count() == want
