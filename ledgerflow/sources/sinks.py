@@ -2,8 +2,9 @@
 
 Streaming writes go through ``foreachBatch``.  Each micro-batch writes only
 its own ``batch_id`` partitions with dynamic partition overwrite, so a
-batch that is retried after a failure replaces its earlier output instead
-of adding to it.
+batch that is retried after a failure replaces its own earlier output
+instead of adding to it; nothing else in the folder is touched.  One-off
+writers refuse to write into an existing folder.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def write_layouts(cells: DataFrame, path: str, partitions: int | None = None) ->
     ranged = (cells.repartitionByRange(partitions, "layout", "row_key") if partitions
               else cells.repartitionByRange("layout", "row_key"))
     (ranged.sortWithinPartitions("layout", "row_key", "family", "qualifier")
-     .write.mode("overwrite").partitionBy("layout").parquet(path))
+     .write.mode("errorifexists").partitionBy("layout").parquet(path))
 
 
 def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None) -> None:
