@@ -29,13 +29,31 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
+            missing: str = "Unknown") -> DataFrame:
+    """Full outer grouping on ``key``: the left value (``missing`` when absent) and the sorted list of right values.
+
+    The right side is grouped before the join, so the join sees one row per
+    key on each side.
+    """
+    lists = right.groupBy(key).agg(F.array_sort(F.collect_list(right_value)).alias("_list"))
+    joined = left.select(key, left_value).join(lists, key, "full_outer")
+    return joined.select(key, F.coalesce(F.col(left_value).cast("string"), F.lit(missing)).alias(left_value),
+                         F.coalesce("_list", F.array().cast(lists.schema["_list"].dataType)).alias(right_value))
+
+
+def inner_join_first(left: DataFrame, right: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Inner join that keeps only the first right row per key in ``order``."""
+    others = [c for c in right.columns if c != key]
+    first = right.groupBy(key).agg(F.min(F.struct(*order, *[c for c in others if c not in order])).alias("_f"))
+    return left.join(first.select(key, *[F.col(f"_f.{c}").alias(c) for c in others]), key)
+
+
 def cogroup_names(profiles: DataFrame, payments: DataFrame) -> DataFrame:
     """Full outer grouping on customer_id: profile name ('Unknown' if none), sorted ids."""
-    ids = payments.groupBy("customer_id").agg(F.array_sort(F.collect_list("transaction_id")).alias("_ids"))
-    names = profiles.select("customer_id", "name")
-    joined = names.join(ids, "customer_id", "full_outer")
-    return joined.select("customer_id", F.coalesce(F.col("name"), F.lit("Unknown")).alias("name"),
-                         F.coalesce(F.col("_ids"), F.array().cast("array<string>")).alias("transaction_ids"))
+    grouped = cogroup(profiles, payments.withColumnRenamed("transaction_id", "transaction_ids"),
+                      "customer_id", "name", "transaction_ids")
+    return grouped.select("customer_id", "name", "transaction_ids")
 
 
 def first_payment(profiles: DataFrame, payments: DataFrame) -> DataFrame:
