@@ -69,12 +69,18 @@ def parse_messages(df: DataFrame, as_of) -> DataFrame:
 
 
 def _error_rows(df: DataFrame, reason: Column, as_of) -> DataFrame:
+    raw = F.col("_raw") if "_raw" in df.columns else js.repaired_text(F.col("data"))
     return df.select(reason.alias("error_type"),
                      F.coalesce(js.error_message(reason), F.concat(F.lit("rejected: "), reason)).alias("error_message"),
-                     js.repaired_text(F.col("data")).alias("raw_data"),
+                     raw.alias("raw_data"),
                      times.ts_lit(as_of).alias("timestamp"))
 
 
+def _raw_if(rejected: Column) -> Column:
+    """The payload text, kept only for rejected rows (the error table needs it; accepted rows do not)."""
+    return F.when(rejected, js.repaired_text(F.col("data"))).alias("_raw")
+
+
 def dead_letters(df: DataFrame, as_of) -> DataFrame:
     """Unparseable rows in the four-column error-table shape."""
     p = parsed(df)
@@ -173,7 +179,7 @@ def direct_checked(df: DataFrame, as_of) -> DataFrame:
     err = F.when(~F_.present("error_message"), F.lit("")).otherwise(F_.text("error_message"))
     p = p.withColumn("_reason", reason)
     return p.select(
-        "message_id", "data", "publish_time",
+        "message_id", _raw_if(F.col("_reason").isNotNull()), "publish_time",
         strings["transaction_id"].alias("transaction_id"), strings["payment_type"].alias("payment_type"),
         strings["customer_id"].alias("customer_id"), F.col("_amount").alias("amount"),
         strings["currency"].alias("currency"), strings["sender_account"].alias("sender_account"),
@@ -302,7 +308,7 @@ def validated_checked(df: DataFrame) -> DataFrame:
               .when(~F_.is_number("amount"), F.lit("bad_amount"))
               .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
               .when(~optional_ok, F.lit("bad_field")))
-    return p.select("message_id", "data", "publish_time",
+    return p.select("message_id", _raw_if(reason.isNotNull()), "publish_time",
                     *[F_.string(k).alias(k) for k in ("transaction_id", "payment_type", "customer_id")],
                     F_.number("amount").alias("amount"), F_.string("currency").alias("currency"),
                     F_.string("sender_account").alias("sender_account"),
@@ -317,7 +323,7 @@ def _consolidated_columns() -> list[Column]:
     reason = (F.when(F.col("_reason").isNotNull(), F.col("_reason"))
               .when(any_of([~F_.is_string(k) for k in STRING_FIELDS]), F.lit("bad_field"))
               .when(ts.isNull(), F.lit("bad_timestamp")))
-    return [F.col("message_id"), F.col("data"), F.col("publish_time"),
+    return [F.col("message_id"), _raw_if(reason.isNotNull()), F.col("publish_time"),
             *[F_.string(k).alias(k) for k in ("transaction_id", "payment_type", "customer_id")],
             F.col("_amount").alias("amount"), F_.string("currency").alias("currency"),
             F_.string("sender_account").alias("sender_account"),

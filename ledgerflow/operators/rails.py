@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import json as js
 from ledgerflow.functions import times
-from ledgerflow.operators.messages import ERROR, _error_rows, all_of, parsed
+from ledgerflow.operators.messages import ERROR, _error_rows, _raw_if, all_of, parsed
 
 RAILS = ["ACH", "WIRE", "RTP"]
 
@@ -130,7 +130,7 @@ def normalised_checked(df: DataFrame, as_of) -> DataFrame:
               .when(F.col("_amount").isNull(), F.lit("bad_amount"))
               .when(F.col("_currency").isNull(), F.lit("missing_field")))
     return p.select(
-        "message_id", "data",
+        "message_id", _raw_if(reason.isNotNull()),
         pick(lambda n, s: F_.text(s["id"])).cast("string").alias("transaction_id"),
         rail.alias("payment_type"),
         F_.text("customer_id").alias("customer_id"),

@@ -141,7 +141,7 @@ def ingest_rail_messages(spark, root, as_of=AS_OF, output=None, delay=dt.timedel
     def write(batch: DataFrame, batch_id: int) -> None:
         try:
             accepted = _split_and_write(batch, batch_id, out, as_of)
-            sinks.append_rows(storage_fanout(accepted.drop("_reason", "data")), f"{out}/payment_copies",
+            sinks.append_rows(storage_fanout(accepted.drop("_reason", "_raw")), f"{out}/payment_copies",
                               batch_id, ["layout"])
         finally:
             batch.unpersist()
