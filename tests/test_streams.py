@@ -231,3 +231,17 @@ def test_counts_and_panes_over_several_batches(spark, root, split_root):
         assert [r.is_final for r in rows] == [False] * (len(rows) - 1) + [True]
     running = streams.running_count(spark, split_root, max_files=1)
     assert running.agg(F.sum("payment_count")).collect()[0][0] == _read(spark, root, "payments").count() + 1
+
+
+def test_profile_enrichment_on_a_stream(spark, root, tmp_path):
+    from ledgerflow.operators import joins as J
+    from ledgerflow.sources.tables import read_stream
+    from ledgerflow.streaming import runner
+    profiles = _read(spark, root, "customer_profiles")
+    stream = J.enrich_with_profiles(read_stream(spark, root, "payments"), profiles, "2024-02-01T00:00:00")
+    out = str(tmp_path / "enriched")
+    runner.run(stream, str(tmp_path / "checkpoint"), path=out)
+    got = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
+    want = sorted(map(tuple, J.enrich_with_profiles(_read(spark, root, "payments"), profiles,
+                                                    "2024-02-01T00:00:00").collect()), key=str)
+    assert got == want
