@@ -22,7 +22,7 @@ def money_text(amount: Column) -> Column:
     return cents_exact(amount).cast("string")
 
 
-def amount_category(amount: Column, inclusive_bounds: bool = False) -> Column:
+def amount_category(amount: Column) -> Column:
     """small below 100, medium below 1000, else large."""
     return (F.when(amount < 100, F.lit("small"))
             .when(amount < 1000, F.lit("medium"))

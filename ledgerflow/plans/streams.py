@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerflow.operators import aggregates as A
-from ledgerflow.schemas import PAYMENT_COLUMNS
 from ledgerflow.session import work_path
 from ledgerflow.sources import sinks
 from ledgerflow.sources.tables import MAX_FILES_PER_TRIGGER, read_stream, read_table

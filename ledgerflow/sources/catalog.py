@@ -9,14 +9,11 @@ when it reads the cells).
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.session import local_path
 
 
 class SchemaMismatch(ValueError):

@@ -7,6 +7,8 @@ scan never samples files, and so that a stream reads with a fixed envelope.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.schemas import TABLE_SCHEMAS
@@ -44,7 +46,6 @@ def read_stream(spark: SparkSession, root: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(root, name)
-    import os
     if os.path.isfile(path.removeprefix("file:")):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)

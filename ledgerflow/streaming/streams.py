@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import aggregates as A
-from ledgerflow.functions import json as js
 
 
 def seconds(delta: dt.timedelta | int | float) -> str:

@@ -1,8 +1,5 @@
 """Small worked cases of the general operators."""
 
-import pytest
-from pyspark.sql import functions as F
-
 from ledgerflow.operators import aggregates as A
 from ledgerflow.operators import joins as J
 from ledgerflow.operators import payments as P
