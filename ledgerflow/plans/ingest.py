@@ -44,15 +44,15 @@ def _split_and_write(batch: DataFrame, batch_id: int, out: str, as_of) -> DataFr
     return accepted
 
 
-def _counter(spark: SparkSession, stream: DataFrame, size: dt.timedelta, out: str, checkpoint: str,
-             trigger: dict, delay: dt.timedelta) -> None:
+def _counter_query(stream: DataFrame, size: dt.timedelta, out: str, checkpoint: str, trigger: dict):
+    """Start the windowed count of accepted messages (update mode, one row per changed window)."""
     # The stream already carries the deduplication watermark on publish_time.
     counts = S.tumbling_counts(stream, size, "publish_time", "message_count")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.append_rows(batch, out, batch_id)
 
-    runner.run(counts, checkpoint, foreach_batch=write, output_mode="update", trigger=trigger)
+    return runner.start(counts, checkpoint, foreach_batch=write, output_mode="update", trigger=trigger)
 
 
 def ingest_validated_payments(spark, root, output=None, delay=dt.timedelta(hours=1), trigger=None,
@@ -75,12 +75,17 @@ def ingest_validated_payments(spark, root, output=None, delay=dt.timedelta(hours
         finally:
             batch.unpersist()
 
-    runner.run(keyed, f"{out}/_checkpoints/warehouse", foreach_batch=write, trigger=trig)
     counted = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
     accepted = M.validated_checked(counted).where(F.col("_reason").isNull())
     live = {"processingTime": f"{int(early_every.total_seconds())} seconds"}
-    _counter(spark, accepted, count_window, f"{out}/window_counts", f"{out}/_checkpoints/counts",
-             trig if trigger is None else live, delay)
+    # Both queries run side by side; a replay waits for both to finish, a live job runs on.
+    queries = [runner.start(keyed, f"{out}/_checkpoints/warehouse", foreach_batch=write, trigger=trig),
+               _counter_query(accepted, count_window, f"{out}/window_counts", f"{out}/_checkpoints/counts",
+                              trig if trigger is None else live)]
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
     return sinks.read_warehouse(spark, f"{out}/payments")
 
 

@@ -142,8 +142,11 @@ def test_ingest_enriched_equals_batch(spark, root):
     assert got.where(F.col("event_date") != F.to_date("timestamp")).count() == 0
 
 
-def test_ingest_validated_rule(spark, root):
-    got = ingest.ingest_validated_payments(spark, root)
+def test_ingest_validated_rule(spark, root, tmp_path):
+    out = str(tmp_path / "validated")
+    got = ingest.ingest_validated_payments(spark, root, output=out)
+    windows = S.latest_per_key(spark.read.parquet(f"{out}/window_counts"), ["window_start"])
+    assert windows.agg(F.sum("message_count")).collect()[0][0] == got.count()
     seen, want = set(), 0
     for r in _read(spark, root, "payment_messages").collect():
         if r.message_id in seen:
