@@ -109,7 +109,14 @@ def ingest_enriched_payments(spark, root, as_of=AS_OF, output=None, delay=dt.tim
 def ingest_fanout_payments(spark, root, as_of=AS_OF, environment="development", output=None,
                            max_files=MAX_FILES_PER_TRIGGER,
                            delay=dt.timedelta(hours=1), trigger=None, count_window=dt.timedelta(seconds=10)):
-    """One enriched stream feeding the warehouse, the keyed state cells and a windowed counter."""
+    """One enriched stream feeding the warehouse, the keyed state cells and a windowed counter.
+
+    Each micro-batch is enriched once and persisted; from it the batch
+    appends warehouse rows, new versions of the state cells (newest-wins on
+    read) and its own count per 10-second window of publish time under
+    ``window_counts`` (a window's total is the sum over batches).  A retried
+    batch overwrites exactly what it wrote before.
+    """
     out = output or work_path(spark, "fanout-ingest")
     messages = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
     checked = M.consolidated_checked(messages, as_of, environment)
