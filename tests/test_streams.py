@@ -248,3 +248,17 @@ def test_profile_enrichment_on_a_stream(spark, root, tmp_path):
     want = sorted(map(tuple, J.enrich_with_profiles(_read(spark, root, "payments"), profiles,
                                                     "2024-02-01T00:00:00").collect()), key=str)
     assert got == want
+
+
+def test_fanout_state_cells(spark, root, tmp_path):
+    from ledgerflow.operators import cells as C
+    out = str(tmp_path / "fanout")
+    ingest.ingest_fanout_payments(spark, root, output=out)
+    state = C.current_values(spark.read.parquet(f"{out}/payment_state").drop("batch_id"))
+    got = {(r.row_key, r.family, r.qualifier): r.value for r in state.collect()}
+    src = _read(spark, root, "payment_messages").dropDuplicates(["message_id"])
+    want = collections.defaultdict(set)
+    for r in M.enriched_cells(src, ingest.AS_OF).collect():
+        want[(r.row_key, r.family, r.qualifier)].add(r.value)
+    assert set(got) == set(want)
+    assert all(got[k] in want[k] for k in got)
