@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all date arithmetic, and adaptive
 # execution so shuffle partition counts and skewed joins are fixed at run time.
@@ -39,22 +39,33 @@ def build_session(app: str = "ledgerflow", master: str | None = None,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and intermediate tables.
+    """The folder for checkpoints and intermediate tables that all machines share.
 
-    It is the folder named by ``spark.checkpoint.dir``.  When the session has
-    none (a local test run), a private folder under the system temporary
-    directory is created once and registered as the checkpoint folder.
+    It is the folder named by ``spark.checkpoint.dir``, or else the session's
+    checkpoint folder.  Only a local session without either gets a private
+    temporary folder; on a cluster that would scatter the files over machines,
+    so there it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/ledgerflow/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    This cuts the lineage: what follows rereads the files, also after an
+    executor is lost, and plans with the sizes they have.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
