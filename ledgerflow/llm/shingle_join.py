@@ -165,6 +165,25 @@ def _linked(members: DataFrame, documents: DataFrame, size: int, percent: int) -
             .repartition("task").sortWithinPartitions("task", "node").mapInPandas(joined, "a long, b long"))
 
 
+def _across_parts(first: DataFrame, split: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges between the parts of divided neighbourhoods.
+
+    Whatever isn't linked with most of its neighbourhood yet asks in all
+    parts; a neighbourhood that is linked as a whole has nothing left to ask.
+    """
+    grouped = (connected_components(first.join(split.select(F.col("node").alias("a")), "a", "left_semi"))
+               .withColumnRenamed("component", "found").join(split, "node"))
+    largest = (grouped.groupBy("component", "found").count().groupBy("component")
+               .agg(F.max(F.struct("count", "found"))["found"].alias("main"), F.count("*").alias("all")))
+    left = stored(grouped.join(largest.where("all > 1"), "component"), "shingle-open")
+    asking = (left.where("found <> main")
+              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+    rows = (left.select("component", "part", "node", F.lit(False).alias("asks"))
+            .union(asking.select("component", "part", "node", F.lit(True)))
+            .groupBy("component", "part", "node").agg(F.max("asks").alias("asks")))
+    return _linked(rows.select(F.concat_ws("/", "component", "part").alias("task"), "node", "asks"), documents, size, percent)
+
+
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest doc_id that links lead to from each document.
 
@@ -204,21 +223,9 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     asked = placed.select("component", "part", "node").union(leaders.select("component", "part", "node")).distinct()
     first = stored(_linked(asked.select(task.alias("task"), "node", F.lit(True).alias("asks")), documents, size, percent), "shingle-links")
 
-    # Divided neighbourhoods: what isn't linked with most of its neighbourhood yet asks in all parts.
     split = placed.where("parts > 1")
-    grouped = (connected_components(first.join(split.select(F.col("node").alias("a")), "a", "left_semi"))
-               .withColumnRenamed("component", "found").join(split, "node"))
-    largest = (grouped.groupBy("component", "found").count().groupBy("component")
-               .agg(F.max(F.struct("count", "found"))["found"].alias("main"), F.count("*").alias("all")))
-    open_parts = stored(grouped.join(largest.where("all > 1"), "component"), "shingle-open")
-    asking = (open_parts.where("found <> main")
-              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
-    again = (open_parts.select("component", "part", "node", F.lit(False).alias("asks"))
-             .union(asking.select("component", "part", "node", F.lit(True)))
-             .groupBy("component", "part", "node").agg(F.max("asks").alias("asks")))
-    second = _linked(again.select(task.alias("task"), "node", "asks"), documents, size, percent)
-    found = connected_components(first.union(second))
-
+    links = first if split.isEmpty() else first.union(_across_parts(first, split, documents, size, percent))
+    found = connected_components(links)
     return (sets.join(classes, ["key", "key2"], "left").join(found, "node", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node")).alias("component_id")))
