@@ -160,7 +160,7 @@ def _linked(members: DataFrame, documents: DataFrame, size: int, percent: int) -
         if rows:
             yield compared(rows)
 
-    return (documents.select("doc_id", "text").join(members, F.col("doc_id") == F.col("node"))
+    return (documents.select("doc_id", "text").join(members.hint("merge"), F.col("doc_id") == F.col("node"))
             .select("task", "node", "asks", "text").mapInPandas(hashed, "task string, node long, asks boolean, shingles binary")
             .repartition("task").sortWithinPartitions("task", "node").mapInPandas(joined, "a long, b long"))
 
