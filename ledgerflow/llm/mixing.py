@@ -99,7 +99,8 @@ def _slots(sources: DataFrame, blocks: DataFrame, shard_blocks: int, seed: int)
              .withColumn("first", F.sum("slots").over(order) - F.col("slots"))
              .withColumn("all", F.sum("slots").over(Window.partitionBy(F.lit(1)))).where("slots > 0"))
     runs = drawn.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOT_RUN).cast("long"))))
-    each = (runs.repartition("source_no", "run")
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = (runs.repartition(tasks, "source_no", "run")
             .withColumn("at", F.explode(numbers(F.col("run"), F.least(F.col("slots") - F.col("run"), F.lit(SLOT_RUN))))))
     turn = F.floor(F.col("at") / F.col("blocks"))
     return each.select(
@@ -122,7 +123,7 @@ def mix_sources(documents: DataFrame, block_words: int = 64, shard_blocks: int =
     sources = source_targets(documents, weights)
     pieces = _packed(documents, sources, block_words, seed)
     blocks = pieces.groupBy("source_no").agg((F.max("block") + 1).alias("blocks"))
-    return _slots(sources, blocks, shard_blocks, seed).join(pieces, ["source_no", "block"]).drop("source_no", "block")
+    return _slots(sources, blocks, shard_blocks, seed).hint("merge").join(pieces, ["source_no", "block"]).drop("source_no", "block")
 
 
 def words_taken(documents: DataFrame, text: str = "text") -> DataFrame:
