@@ -14,7 +14,9 @@ def cents_exact(amount: Column) -> Column:
     The double is first read as its shortest decimal text, so 2.675 is
     2.68 (not 2.67 as the binary value would round).
     """
-    return F.round(amount.cast("string").cast("decimal(38,10)"), 2).cast(MONEY)
+    text = amount.cast("string")
+    # All digits of a double fit one of the two types, so it is rounded only once.
+    return F.coalesce(*(F.round(text.try_cast(kind), 2).cast(MONEY) for kind in ("decimal(38,24)", "decimal(38,10)")))
 
 
 def money_text(amount: Column) -> Column:

@@ -37,16 +37,13 @@ def _is(col: tuple[str, str]) -> Column:
 def pivot_newest(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
     """One row per row_key with the newest value of each named column.
 
-    Cells are first cut to the wanted columns (pushed to the scan), then a
-    single aggregation keeps, per output column, the max of
-    struct(ts, write_id, value) among its cells.
+    A single aggregation keeps, per output column, the max of
+    struct(ts, write_id, value) among its cells.  A stored row that lacks all
+    of the columns has nulls.
     """
-    wanted = F.lit(False)
-    for col in columns.values():
-        wanted = wanted | _is(col)
     aggs = [F.max(F.when(_is(col), F.struct("ts", "write_id", "value")))["value"].alias(name)
             for name, col in columns.items()]
-    return cells.where(wanted).groupBy("row_key").agg(*aggs)
+    return cells.groupBy("row_key").agg(*aggs)
 
 
 def _types_ok(col: Column, types: Sequence[str]) -> Column:

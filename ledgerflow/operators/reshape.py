@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import json as js
 from ledgerflow.functions import money, times
-from ledgerflow.functions.keys import join_parts
+from ledgerflow.functions.keys import join_parts, time_part_text
 
 # Row-key layouts of the normalised payment copies: layout name and key parts.
 STORAGE_LAYOUTS = {
@@ -36,7 +36,7 @@ def _cell(family: str, qualifier: str, value: Column) -> Column:
 def storage_fanout(df: DataFrame) -> DataFrame:
     """Five differently keyed copies of each payment: (layout, row_key) plus all columns."""
     parts = {"customer_id": F.col("customer_id"), "payment_type": F.col("payment_type"),
-             "transaction_id": F.col("transaction_id"), "time": times.key_time_text(F.col("timestamp"))}
+             "transaction_id": F.col("transaction_id"), "time": time_part_text(F.col("timestamp"))}
     keys = F.array(*[F.struct(F.lit(name).alias("layout"), join_parts(*[parts[p] for p in spec]).alias("row_key"))
                      for name, spec in STORAGE_LAYOUTS.items()])
     return df.select(F.inline(keys), "*").where(F.col("row_key").isNotNull())
@@ -58,7 +58,7 @@ def json_text(v: Column) -> Column:
 
 def payments_to_cells(df: DataFrame) -> DataFrame:
     """One record per cell in the customer#time#type layout, time in epoch microseconds."""
-    key = join_parts(F.col("customer_id"), times.key_time_text(F.col("timestamp")), F.col("payment_type"))
+    key = join_parts(F.col("customer_id"), time_part_text(F.col("timestamp")), F.col("payment_type"))
     df = js.with_json(df, "metadata", "_md_")
     info = [_cell("payment_info", "type", F.col("payment_type")),
             _cell("payment_info", "amount", money.money_text(F.col("amount"))),

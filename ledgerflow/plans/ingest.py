@@ -46,7 +46,6 @@ def _split_and_write(batch: DataFrame, batch_id: int, out: str, as_of) -> DataFr
 
 def _counter_query(stream: DataFrame, size: dt.timedelta, out: str, checkpoint: str, trigger: dict):
     """Start the windowed count of accepted messages (update mode, one row per changed window)."""
-    # The stream already carries the deduplication watermark on publish_time.
     counts = S.tumbling_counts(stream, size, "publish_time", "message_count")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +54,7 @@ def _counter_query(stream: DataFrame, size: dt.timedelta, out: str, checkpoint:
     return runner.start(counts, checkpoint, foreach_batch=write, output_mode="update", trigger=trigger)
 
 
-def ingest_validated_payments(spark, root, output=None, delay=dt.timedelta(hours=1), trigger=None,
+def ingest_validated_payments(spark, root, output=None, trigger=None,
                               max_files=MAX_FILES_PER_TRIGGER,
                               count_window=dt.timedelta(seconds=30), early_every=dt.timedelta(seconds=5)):
     """Validate raw payment messages into the day-partitioned warehouse; rejects go to errors.
@@ -65,7 +64,7 @@ def ingest_validated_payments(spark, root, output=None, delay=dt.timedelta(hours
     """
     out = output or work_path(spark, "validated-ingest")
     trig = trigger or REPLAY
-    messages = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
+    messages = S.deduplicate(read_stream(spark, root, "payment_messages", max_files))
     keyed = M.validated_checked(messages)
     as_of = dt.datetime.now(dt.timezone.utc)
 
@@ -75,13 +74,13 @@ def ingest_validated_payments(spark, root, output=None, delay=dt.timedelta(hours
         finally:
             batch.unpersist()
 
-    counted = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
+    counted = S.deduplicate(read_stream(spark, root, "payment_messages", max_files))
     accepted = M.validated_checked(counted).where(F.col("_reason").isNull())
     live = {"processingTime": f"{int(early_every.total_seconds())} seconds"}
     # Both queries run side by side; a replay waits for both to finish, a live job runs on.
     queries = [runner.start(keyed, f"{out}/_checkpoints/warehouse", foreach_batch=write, trigger=trig),
                _counter_query(accepted, count_window, f"{out}/window_counts", f"{out}/_checkpoints/counts",
-                              trig if trigger is None else live)]
+                              live if "processingTime" in trig else trig)]
     for query in queries:
         query.awaitTermination()
         if query.exception() is not None:
@@ -89,11 +88,11 @@ def ingest_validated_payments(spark, root, output=None, delay=dt.timedelta(hours
     return sinks.read_warehouse(spark, f"{out}/payments")
 
 
-def ingest_enriched_payments(spark, root, as_of=AS_OF, output=None, delay=dt.timedelta(hours=1), trigger=None,
+def ingest_enriched_payments(spark, root, as_of=AS_OF, output=None, trigger=None,
                              max_files=MAX_FILES_PER_TRIGGER):
     """Enrich raw payment messages and append them to the warehouse; rejects go to errors."""
     out = output or work_path(spark, "enriched-ingest")
-    messages = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
+    messages = S.deduplicate(read_stream(spark, root, "payment_messages", max_files))
     checked = M.direct_checked(messages, as_of)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -108,7 +107,7 @@ def ingest_enriched_payments(spark, root, as_of=AS_OF, output=None, delay=dt.tim
 
 def ingest_fanout_payments(spark, root, as_of=AS_OF, environment="development", output=None,
                            max_files=MAX_FILES_PER_TRIGGER,
-                           delay=dt.timedelta(hours=1), trigger=None, count_window=dt.timedelta(seconds=10)):
+                           trigger=None, count_window=dt.timedelta(seconds=10)):
     """One enriched stream feeding the warehouse, the keyed state cells and a windowed counter.
 
     Each micro-batch is enriched once and persisted; from it the batch
@@ -118,7 +117,7 @@ def ingest_fanout_payments(spark, root, as_of=AS_OF, environment="development",
     batch overwrites exactly what it wrote before.
     """
     out = output or work_path(spark, "fanout-ingest")
-    messages = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
+    messages = S.deduplicate(read_stream(spark, root, "payment_messages", max_files))
     checked = M.consolidated_checked(messages, as_of, environment)
     as_of_ts = times.utc(as_of)
 
@@ -143,11 +142,11 @@ def ingest_fanout_payments(spark, root, as_of=AS_OF, environment="development",
     return sinks.read_warehouse(spark, f"{out}/payments")
 
 
-def ingest_rail_messages(spark, root, as_of=AS_OF, output=None, delay=dt.timedelta(hours=1), trigger=None,
+def ingest_rail_messages(spark, root, as_of=AS_OF, output=None, trigger=None,
                          max_files=MAX_FILES_PER_TRIGGER):
     """Normalise raw rail messages into warehouse rows and five keyed copies; rejects go to errors."""
     out = output or work_path(spark, "rail-ingest")
-    messages = S.deduplicate(read_stream(spark, root, "rail_messages", max_files), delay)
+    messages = S.deduplicate(read_stream(spark, root, "rail_messages", max_files))
     checked = RL.normalised_checked(messages, as_of)
 
     def write(batch: DataFrame, batch_id: int) -> None:

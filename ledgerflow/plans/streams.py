@@ -38,13 +38,14 @@ def _run_update(spark: SparkSession, stream: DataFrame, name: str, keys: list[st
     out = f"{base}/results"
     runner.run(stream, f"{base}/checkpoint", foreach_batch=_updates_to(out), output_mode="update",
                trigger=trigger or REPLAY)
-    return S.latest_per_key(spark.read.parquet(out), keys)
+    written = T.StructType([*stream.schema.fields, T.StructField("batch_id", T.LongType())])
+    return S.latest_per_key(spark.read.schema(written).parquet(out), keys)
 
 
-def deduplicate_messages(spark, root, delay=dt.timedelta(hours=1), max_files=MAX_FILES_PER_TRIGGER):
+def deduplicate_messages(spark, root, max_files=MAX_FILES_PER_TRIGGER):
     """The raw message stream with redelivered copies dropped, also across restarts."""
     base = work_path(spark, "deduplicated-messages")
-    stream = S.deduplicate(read_stream(spark, root, "payment_messages", max_files), delay)
+    stream = S.deduplicate(read_stream(spark, root, "payment_messages", max_files))
     runner.run(stream.select("message_id", "data", "attributes", "publish_time"), f"{base}/checkpoint",
                path=f"{base}/messages")
     return spark.read.parquet(f"{base}/messages").select("message_id", "data", "attributes", "publish_time")
@@ -130,7 +131,7 @@ def early_panes_by_time(spark, root, size=dt.timedelta(seconds=30), every=dt.tim
 
     trig = trigger or REPLAY
     runner.run(stream, f"{base}/checkpoint", foreach_batch=fire, trigger=trig)
-    return spark.read.parquet(out).select("window_start", "firing", "pane_count")
+    return spark.read.schema("window_start timestamp, firing int, pane_count long").parquet(out)
 
 
 PANE_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),

@@ -54,7 +54,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int | None, partition_by: S
 
 def append_payments(df: DataFrame, path: str, batch_id: int | None = None) -> None:
     """Append warehouse rows partitioned by ``event_date`` (per batch when streaming)."""
-    _write_batch(warehouse_rows(df), path, batch_id, ["event_date"])
+    _write_batch(warehouse_rows(df).hint("rebalance", "event_date"), path, batch_id, ["event_date"])
 
 
 def append_errors(df: DataFrame, path: str, batch_id: int | None = None) -> None:
@@ -94,7 +94,7 @@ def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None)
     out = df
     if headers:
         out = df.select(*[F.col(c).alias(headers.get(c, c)) for c in df.columns])
-    out.coalesce(1).write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+    out.repartition(1).write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
 
 
 def as_messages(df: DataFrame, id_column: str | None = None) -> DataFrame:
@@ -113,9 +113,10 @@ def upsert_cells(cells: DataFrame, path: str, table_name: str, ts, batch_id: int
     """Write cells as new versions: reading newest-wins then shows the latest write per column.
 
     ``write_id`` orders versions: the batch id in the high bits, a per-row id
-    below, so later batches always win ties on ``ts``.
+    below, so later batches always win ties on ``ts``.  The row ids leave room
+    for 512 tasks, hence the limit on those that write.
     """
-    versioned = cells.select(
+    versioned = cells.coalesce(512).select(
         (F.lit(int(batch_id)) * F.lit(1 << 42) + F.monotonically_increasing_id()).alias("write_id"),
         F.lit(table_name).alias("table_name"), "row_key", "family", "qualifier", "value",
         F.lit(ts).cast("timestamp").alias("ts"))

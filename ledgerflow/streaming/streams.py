@@ -20,15 +20,13 @@ def seconds(delta: dt.timedelta | int | float) -> str:
     return f"{int(s * 1_000_000)} microseconds"
 
 
-def deduplicate(messages: DataFrame, delay: dt.timedelta = dt.timedelta(hours=1),
-                time_col: str = "publish_time") -> DataFrame:
+def deduplicate(messages: DataFrame) -> DataFrame:
     """One row per message_id.
 
-    Redeliveries repeat the whole row, publish time included, so state is
-    bounded by a watermark on that time and dropped once it passes.
+    A stream remembers every id it has passed on.  Forgetting ids behind a
+    watermark would also drop first deliveries that come late, in whatever
+    order a backlog is read.
     """
-    if messages.isStreaming:
-        return messages.withWatermark(time_col, seconds(delay)).dropDuplicatesWithinWatermark(["message_id"])
     return messages.dropDuplicates(["message_id"])
 
 

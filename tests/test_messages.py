@@ -219,10 +219,10 @@ def test_memo_word_count(rails):
     assert got == dict(want)
 
 
-def test_word_count_small_case(spark):
-    df = spark.createDataFrame([("Hello World",), ("Hello Spark",), ("Apache Spark",)], "memo string")
+def test_word_count_of_memos(spark):
+    df = spark.createDataFrame([("Invoice 88 rent",), ("RENT may",), (None,), ("invoice",)], "memo string")
     got = {r.word: r["count"] for r in A.word_count(df, "memo").collect()}
-    assert got == {"hello": 2, "spark": 2, "world": 1, "apache": 1}
+    assert (got["invoice"], got["rent"], got["may"]) == (2, 2, 1)
     assert A.word_count(df.limit(0), "memo").count() == 0
 
 

@@ -64,19 +64,20 @@ def test_positions_are_a_permutation(spark, limit):
     assert keyed == sorted(keyed)
 
 
-def test_small_relational_cases(spark):
-    df = spark.range(1, 6).toDF("x")
-    squares = R.map_rows(df, {"x": F.col("x") * F.col("x")})
-    even = R.filter_rows(squares, F.col("x") % 2 == 0)
-    out = R.flat_map(even, F.array_repeat(F.col("x"), (F.col("x") / 4).cast("int")), "v")
-    assert sorted(r.v for r in out.collect()) == [4, 16, 16, 16, 16]
-    orders = spark.createDataFrame([(f"o{i}", f"p{i % 3}") for i in range(20)], "order_id string, product_id string")
+def test_fees_and_instalments(spark):
+    # A fee of one cent per euro, payments with a fee under four cents dropped, one line per two cents.
+    amounts = spark.createDataFrame([(150,), (420,), (610,)], "cents int")
+    fees = R.filter_rows(R.map_rows(amounts, {"cents": (F.col("cents") / 100).cast("int")}), F.col("cents") >= 4)
+    lines = R.flat_map(fees, F.array_repeat(F.col("cents"), (F.col("cents") / 2).cast("int")), "fee")
+    assert sorted(r.fee for r in lines.collect()) == [4, 4, 6, 6, 6]
     from ledgerflow.operators import joins as J
-    assert {r.total_rows for r in J.attach_total(orders).collect()} == {20}
-    per = {r.product_id: r.n for r in J.attach_group_count(orders, "product_id", "n").collect()}
-    assert per == {"p0": 7, "p1": 7, "p2": 6}
-    rel = {r.product_id: r.related_count for r in J.related_count(orders, "product_id", "order_id").collect()}
-    assert rel == {"p0": 6, "p1": 6, "p2": 5}
+    payments = spark.createDataFrame([(f"RTP{i}", "CUST000001" if i < 9 else f"CUST00002{i % 2}") for i in range(14)],
+                                     "transaction_id string, customer_id string")
+    assert {r.total_rows for r in J.attach_total(payments).collect()} == {14}
+    counts = {r.customer_id: r.n for r in J.attach_group_count(payments, "customer_id", "n").collect()}
+    assert counts == {"CUST000001": 9, "CUST000020": 2, "CUST000021": 3}
+    related = {r.customer_id: r.related_count for r in J.related_count(payments, "customer_id", "transaction_id").collect()}
+    assert related == {"CUST000001": 8, "CUST000020": 1, "CUST000021": 2}
 
 
 def test_limit_and_offset_partition_each_row(spark, data_dir):
@@ -172,33 +173,19 @@ def test_export_report_round_trip(spark, data_dir, tmp_path):
 
 def test_general_operators(spark):
     import pandas as pd
-    from pyspark.sql import types as T
     from ledgerflow.sources.tables import from_records
-    from ledgerflow.sources import sinks
-    users = from_records(spark, [(1, "Ann", 100), (2, "Bo", 101), (3, "Cy", 100), (4, "Di", 102)],
-                         "id long, name string, department_id long")
+    payments = from_records(spark, [(500, "WIRE"), (20, "ACH"), (75, "ACH"), (900, "WIRE"), (60, "SEPA")], "amount long, payment_type string")
     assert from_records(spark, 5, None).count() == 5
-    counts = {r.department_id: r.n for r in A.count_per_key(users, ["department_id"], "n").collect()}
-    assert counts == {100: 2, 101: 1, 102: 1}
-    routed = R.route(users, [("low", F.col("id") <= 2)], default="high")
-    parts = R.split_routes(routed, ["low", "high"])
-    assert parts["low"].count() == 2 and parts["high"].count() == 2
-    opened = []
-
-    def setup():
-        opened.append(1)
-        return {"factor": 10}
-
-    scaled = R.map_with_resource(users, setup, lambda res, pdf: pdf.assign(id=pdf["id"] * res["factor"]),
-                                 users.schema)
-    assert sorted(r.id for r in scaled.collect()) == [10, 20, 30, 40]
-    sizes = R.apply_per_group(users, ["department_id"],
-                              lambda pdf: pd.DataFrame({"department_id": [pdf["department_id"].iloc[0]],
-                                                        "members": [len(pdf)]}),
-                              "department_id long, members long")
-    assert {r.department_id: r.members for r in sizes.collect()} == {100: 2, 101: 1, 102: 1}
-    results = R.branch(users, {"all": lambda d: d, "first": lambda d: d.where("id = 1")})
-    assert results["all"].count() == 4 and results["first"].count() == 1
+    routed = R.split_routes(R.route(payments, [("review", F.col("amount") >= 500)], default="pass"), ["review", "pass"])
+    assert (routed["review"].count(), routed["pass"].count()) == (2, 3)
+    cents = R.map_with_resource(payments, lambda: {"unit": 100}, lambda found, pdf: pdf.assign(amount=pdf["amount"] * found["unit"]),
+                                payments.schema)
+    assert sorted(r.amount for r in cents.collect()) == [2000, 6000, 7500, 50000, 90000]
+    largest = R.apply_per_group(payments, ["payment_type"], lambda pdf: pd.DataFrame(
+        {"payment_type": [pdf["payment_type"].iloc[0]], "largest": [pdf["amount"].max()]}), "payment_type string, largest long")
+    assert {r.payment_type: r.largest for r in largest.collect()} == {"WIRE": 900, "ACH": 75, "SEPA": 60}
+    results = R.branch(payments, {"small": lambda d: d.where("amount < 100"), "types": lambda d: d.select("payment_type").distinct()})
+    assert (results["small"].count(), results["types"].count()) == (3, 3)
 
 
 def test_split_required_columns(spark, data_dir):

@@ -6,14 +6,15 @@ from ledgerflow.operators import payments as P
 from ledgerflow.operators import relational as R
 
 
-def test_clean_records_small_case(spark):
-    # Made-up typed-in records: a good one, a padded name, an empty name and an unusable age.
-    rows = [("c1", "Alice", "ALICE@EXAMPLE.COM", "25"), ("c2", "  Bob\t", " bob@example.com ", " 41 "),
-            ("c3", "   ", "x@example.com", "30"), ("c4", "Dan", "dan@example.com", "invalid"),
-            ("c5", "Eve", None, "42.0"), ("c6", "Fay", None, "-5")]
+def test_clean_records_keeps_usable_profiles(spark):
+    # Profiles made up for this test; each of the last four breaks one rule.
+    rows = [("CUST000301", "\tNordhafen Reederei ", "Kasse@Nordhafen.example", "17"), ("CUST000302", "Olmo Tessuti", " UFFICIO@olmo.example", "  63"),
+            ("CUST000303", "", "leer@firma.example", "20"), ("CUST000304", "Quay Mills", "a@quay.example", "n/a"),
+            ("CUST000305", "Birk og Co", "b@birk.example", "-1"), ("CUST000306", "Ardo", None, "8.5")]
     df = spark.createDataFrame(rows, "customer_id string, name string, email string, age string")
-    got = sorted(map(tuple, R.clean_records(df).collect()))
-    assert got == [("c1", "Alice", 25, "alice@example.com"), ("c2", "Bob", 41, "bob@example.com")]
+    got = {r.customer_id: (r.name, r.age, r.email) for r in R.clean_records(df).collect()}
+    assert got == {"CUST000301": ("Nordhafen Reederei", 17, "kasse@nordhafen.example"),
+                   "CUST000302": ("Olmo Tessuti", 63, "ufficio@olmo.example")}
 
 
 def test_row_key_small_case(spark):
@@ -24,43 +25,67 @@ def test_row_key_small_case(spark):
     assert key == "CUST001#2024-03-15T00:00:00#ACH"
 
 
-def test_latency_statistics_small_cases(spark):
-    runs = spark.createDataFrame([(i, "lookup", 100.0, "success") for i in range(5)],
-                                 "run_id long, query_type string, execution_time_ms double, status string")
-    stats = A.latency_stats(runs).collect()[0]
-    assert (stats.total_queries, stats.successful_queries, stats.failed_queries) == (5, 5, 0)
-    report = spark.createDataFrame(
-        [("a", 100, 95.0, 150.0, 140.0, 200.0, 250.0, 10.0, 300.0),
-         ("b", 100, 98.0, 120.0, 110.0, 180.0, 220.0, 5.0, 260.0)],
-        "query_type string, total_queries long, success_rate double, avg_time_ms double, median_time_ms double, "
-        "p95_time_ms double, p99_time_ms double, min_time_ms double, max_time_ms double")
-    o = A.latency_overview(report).collect()[0]
-    assert (o.total_queries, o.overall_success_rate, o.avg_latency_ms) == (200, 96.5, 135.0)
-    assert (o.best_query_type, o.worst_query_type, o.median_latency_ms) == ("b", "a", 125.0)
-    assert A.latency_overview(report.limit(0)).count() == 0
-
-
-def test_users_and_departments(spark):
-    users = spark.createDataFrame([(1, "Ann", 100), (2, "Bo", 101), (3, "Cy", 100), (4, "Di", 102)],
-                                  "id long, name string, department_id long")
-    departments = spark.createDataFrame([(100, "Eng"), (101, "Ops"), (103, "Law")], "department_id long, name string")
-    grouped = {r.department_id: (r.name, r.name_list) for r in J.cogroup(
-        departments, users.withColumnRenamed("name", "name_list"), "department_id", "name", "name_list").collect()}
-    assert grouped == {100: ("Eng", ["Ann", "Cy"]), 101: ("Ops", ["Bo"]), 102: ("Unknown", ["Di"]), 103: ("Law", [])}
-    first = J.inner_join_first(departments, users.select("department_id", "id", "name"), "department_id", ["id"])
-    assert sorted((r.department_id, r.id) for r in first.collect()) == [(100, 1), (101, 2)]
-
-
-def test_interests_and_activities(spark):
-    people = spark.createDataFrame([("1", "Ann"), ("2", "Bo"), ("3", "Cy")], "customer_id string, name string")
-    interests = spark.createDataFrame([("1", "golf"), ("1", "chess"), ("2", "tennis"), ("3", "art"), ("3", "jazz"),
-                                       ("9", "orphan")], "customer_id string, payment_type string")
-    lists = {r.customer_id: len(r.payment_types) for r in J.payment_types_per_profile(people, interests).collect()}
-    assert lists == {"1": 2, "2": 1, "3": 2}
-    activities = spark.createDataFrame([(1, "login"), (1, "view"), (2, "login"), (3, "buy")],
-                                       "user_id long, activity_type string")
-    assert activities.count() == 4
-    per_user = {r.user_id: r.n for r in A.count_per_key(activities, ["user_id"], "n").collect()}
-    assert per_user == {1: 2, 2: 1, 3: 1}
-    top = A.most_common(activities, "activity_type").collect()[0]
-    assert (top.activity_type, top.occurrences) == ("login", 2)
+def test_latency_report_and_overview(spark):
+    # Two failed runs without a time, and a slow and a fast kind of query.
+    times_ms = {"by_date": [40.0, 60.0, 80.0, None], "by_customer": [7.0, 9.0, None]}
+    rows = [(i, kind, ms, "success" if ms else "failed") for kind, all_ms in times_ms.items() for i, ms in enumerate(all_ms)]
+    runs = spark.createDataFrame(rows, "run_id long, query_type string, execution_time_ms double, status string")
+    stats = {r.query_type: (r.total_queries, r.successful_queries, r.failed_queries) for r in A.latency_stats(runs).collect()}
+    assert stats == {"by_date": (4, 3, 1), "by_customer": (3, 2, 1)}
+    overview = A.latency_overview(A.latency_report(A.latency_stats(runs))).collect()[0]
+    assert (overview.total_queries, overview.best_query_type, overview.worst_query_type) == (7, "by_customer", "by_date")
+    assert overview.avg_latency_ms == 34.0
+    assert A.latency_overview(A.latency_report(A.latency_stats(runs)).limit(0)).count() == 0
+
+
+def test_payments_grouped_with_profiles(spark):
+    payments = spark.createDataFrame([("ACH77", "CUST000310"), ("WIRE5", "CUST000311"), ("ACH12", "CUST000310"), ("RTP9", "CUST000399")],
+                                     "transaction_id string, customer_id string")
+    profiles = spark.createDataFrame([("CUST000310", "Olmo"), ("CUST000311", "Quay"), ("CUST000312", "Birk")],
+                                     "customer_id string, name string")
+    grouped = {r.customer_id: (r.name, sorted(r.transactions)) for r in J.cogroup(
+        profiles, payments.withColumnRenamed("transaction_id", "transactions"), "customer_id", "name", "transactions").collect()}
+    assert grouped == {"CUST000310": ("Olmo", ["ACH12", "ACH77"]), "CUST000311": ("Quay", ["WIRE5"]),
+                       "CUST000312": ("Birk", []), "CUST000399": ("Unknown", ["RTP9"])}
+    first = J.inner_join_first(profiles, payments, "customer_id", ["transaction_id"])
+    assert sorted((r.customer_id, r.transaction_id) for r in first.collect()) == [("CUST000310", "ACH12"), ("CUST000311", "WIRE5")]
+
+
+def test_counts_per_status(spark):
+    payments = spark.createDataFrame([("PENDING",), ("FLAGGED_FOR_REVIEW",), ("PENDING",), ("FAILED",)], "status string")
+    assert {r.status: r.n for r in A.count_per_key(payments, ["status"], "n").collect()} == {
+        "PENDING": 2, "FLAGGED_FOR_REVIEW": 1, "FAILED": 1}
+    top = A.most_common(payments, "status").collect()[0]
+    assert (top.status, top.occurrences) == ("PENDING", 2)
+
+
+def test_amounts_are_rounded_once(spark):
+    from ledgerflow.functions.money import cents_exact
+    df = spark.createDataFrame([(2.00499999999999,), (2.675,), (-1.005,), (123456789012.345,)], "amount double")
+    assert [str(r[0]) for r in df.select(cents_exact(df.amount)).collect()] == ["2.00", "2.68", "-1.01", "123456789012.35"]
+
+
+def test_linked_accounts(spark, tmp_path):
+    from ledgerflow.plans.review import linked_accounts
+    rows = [("t1", "ACC3", "ACC2", "FRAUD_SUSPECT"), ("t1", "ACC3", "ACC2", "FRAUD_SUSPECT"), ("t2", "EXT9", "ACC3", "COMPLETED"),
+            ("t3", "ACC7", "ACC7", "PENDING"), ("t4", "acc2", "ACC5", "COMPLETED")]
+    (spark.createDataFrame(rows, "transaction_id string, sender_account string, receiver_account string, status string")
+     .write.parquet(str(tmp_path / "payments.parquet")))
+    assert sorted(map(tuple, linked_accounts(spark, str(tmp_path)).collect())) == [
+        ("ACC2", "ACC2", 3, 1), ("ACC3", "ACC2", 3, 1), ("ACC5", "ACC5", 2, 0), ("ACC7", "ACC7", 1, 0),
+        ("EXT9", "ACC2", 3, 1), ("acc2", "ACC5", 2, 0)]
+
+
+def test_late_first_deliveries_stay(spark, tmp_path):
+    """Files read newest first, one per batch, lose no message."""
+    import datetime as dt
+    import time
+    from ledgerflow.plans.streams import deduplicate_messages
+    folder = tmp_path / "payment_messages.parquet"
+    for k in range(3):
+        sent = dt.datetime(2024, 1, 20 - 5 * k)
+        rows = [(f"{k}-{i}", b"{}", None, sent) for i in range(4)] + ([("0-0", b"{}", None, dt.datetime(2024, 1, 20))] if k == 2 else [])
+        (spark.createDataFrame(rows, "message_id string, data binary, attributes map<string,string>, publish_time timestamp")
+         .coalesce(1).write.mode("append").parquet(str(folder)))
+        time.sleep(1)
+    assert deduplicate_messages(spark, str(tmp_path), max_files=1).count() == 12
