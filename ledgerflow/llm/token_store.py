@@ -26,7 +26,9 @@ END_ID = 1
 #: A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 20
 #: Words whose ids a task remembers.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
+#: Texts encoded together.
+TEXTS = 500
 #: Marks between two entries of a rank directory.
 RANK_STEP = 512
 
@@ -72,8 +74,16 @@ def token_at(levels: list, at: int) -> int:
     return value
 
 
+def stem_and_marks(part: str) -> tuple[str, str]:
+    """A word and the punctuation after it, which the tokenizer always encodes apart; it ignores case."""
+    stem = part.rstrip(".,!?#*$%&|")
+    if not stem or not stem[-1].isalnum():
+        stem = part
+    return stem.lower() if stem.isascii() else stem, part[len(stem):]
+
+
 class WordIds(dict):
-    """Ids of the text between spaces, encoded when first asked for.
+    """Ids of the text between spaces; new ones are encoded together.
 
     The tokenizer never joins text across a space or line break, so a
     document's ids are those of its parts in order.
@@ -85,15 +95,18 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= CACHED_WORDS:
+    def of(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text, with the end id."""
+        parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        asked = set(chain.from_iterable(parts))
+        if len(self) + len(asked) > CACHED_WORDS:
             self.clear()
-        ids = self[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return ids
-
-    def of(self, text: str | None) -> np.ndarray:
-        parts = (text or "").replace("\n", " ").split(" ")
-        return np.array([*chain.from_iterable(map(self.__getitem__, parts)), END_ID], np.uint32)
+        pieces = {part: stem_and_marks(part) for part in asked - self.keys()}
+        new = list({x for pair in pieces.values() for x in pair} - self.keys())
+        self.update(zip(new, (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        self.update({part: self[stem] + self[marks] for part, (stem, marks) in pieces.items()})
+        for words in parts:
+            yield np.array([*chain.from_iterable(map(self.__getitem__, words)), END_ID], np.uint32)
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None) -> None:
@@ -115,9 +128,10 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None)
             return pd.DataFrame({"part": [part], "segment": [segment], "n_ids": [size], "doc_ids": [docs],
                                  "lengths": [[len(x) for x in ids]], "levels": [pack(np.concatenate(ids))]})
 
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                ids.append(words.of(text))
+        texts = (batch.iloc[at:at + TEXTS] for batch in batches for at in range(0, len(batch), TEXTS))
+        for some in texts:
+            for doc, own in zip(some["doc_id"].astype(object), words.of(some["text"])):
+                ids.append(own)
                 docs.append(None if pd.isna(doc) else int(doc))
                 size += len(ids[-1])
                 if size >= SEGMENT_IDS:
