@@ -1,9 +1,10 @@
 """Similarity join of whole texts on the Jaccard index of their word shingles.
 
 A text is the set of its shingles' hashes.  Texts with equal sets form a class
-that the join treats as one.  Hash ranges divide a set into groups.  If two
-sets are similar, they differ in fewer shingles than there are groups, so some
-group is the same in both: an equal group brings the two classes together.
+that the join treats as one.  Hashing divides a set into groups, several times
+anew.  Similar sets differ in few shingles, so some group is almost surely the
+same in both: an equal group brings the two classes together.  Groups are large
+enough that texts which merely share a passage hardly ever have an equal one.
 
 Classes that are so connected, directly or through others, are compared in one
 task.  There the counts per group are points in an R-tree.  The overlap of a
@@ -16,7 +17,8 @@ others need no comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, floor
+from functools import cache
+from math import ceil, floor, log, log2
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,10 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.components import connected_components
 from ledgerflow.session import stored
 
-#: Chance at most that a similar pair shares none but empty groups.
+#: Chance at most that a similar pair has no equal group.
 MISS = 1e-7
+#: Differing shingles of a barely similar pair for each group: more make groups larger, and more of them are needed.
+DIFFERING = 1.75
 #: Classes that one task compares with each other; larger neighbourhoods are divided.
 TASK_CLASSES = 1024
 #: Coordinates of a point, and children of a node of the tree.
@@ -67,31 +71,35 @@ class WordHashes(dict):
         return np.unique(_mixed(total))
 
 
-def groupings(n: int, percent: int) -> list[int]:
-    """Bits that number the groups in which a set of ``n`` shingles can agree with a similar set.
+@cache
+def groupings(n: int, percent: int) -> dict[int, int]:
+    """How many groups to compare, by bits of a group's number, so that a set of ``n`` shingles meets all similar sets.
 
-    It depends on the smaller set of a pair: there are more groups than
-    shingles in which the pair may differ, and enough of them that hardly ever
-    all common shingles lie in groups that differ.
+    The smaller set of a pair decides, so a set follows every size that a
+    smaller partner can have.
     """
-    found = set()
-    for m in {max(1, ceil(n * percent / 100)), *(m for m in range(ceil(n * percent / 100), n + 1) if m < 256), n}:
+    found = {}
+    least = ceil(n * percent / 100)
+    for m in range(least, n + 1) if n < 256 else np.linspace(least, n, 32).astype(int).tolist():
         if differ := floor(m * (100 - percent) / percent):
-            bits = differ.bit_length()
-            while (differ / 2 ** bits) ** (m * percent / 100) > MISS:
-                bits += 1
-            found.add(bits)
-    return list(range(min(found), max(found) + 1)) if found else []
-
-
-def signatures(shingles: np.ndarray, bits: list[int]) -> np.ndarray:
-    """One hash for each group that isn't empty, for each grouping."""
-    found = []
-    for b in bits:
-        group = shingles >> np.uint64(64 - b)
-        starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        found.append(_mixed(np.add.reduceat(_mixed(shingles + np.uint64(b)), starts)))
-    return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
+            bits = max(1, round(log2(differ / DIFFERING)))
+            missed = 1 - 2.0 ** -bits
+            equal = missed ** differ * (1 - missed ** ceil(m * percent / 100))
+            found[bits] = max(found.get(bits, 0), ceil(log(MISS) / log(1 - equal)))
+    return found
+
+
+def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """One hash for each compared group that isn't empty."""
+    found, weights = [np.empty(0, np.uint64)], (_mixed(shingles) >> np.uint64(11)).astype(float)
+    for bits, groups in groupings(len(shingles), percent).items():
+        names = _mixed(np.arange(groups, dtype=np.uint64) + np.uint64(bits << 32))
+        rounds = np.arange(ceil(groups / 2 ** bits))
+        group = (shingles * (names[rounds, None] | np.uint64(1))) >> np.uint64(64 - bits)
+        group = (group.astype(np.int64) + (rounds[:, None] << bits)).ravel()
+        sums = np.bincount(group, np.tile(weights, len(rounds)), groups)[:groups]
+        found.append(_mixed(sums.view(np.uint64) + names)[sums > 0])
+    return np.concatenate(found).view(np.int64)
 
 
 class Tree:
@@ -194,16 +202,13 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     has a row in the result; rows that share a doc_id count as one document.
     """
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, known = WordHashes(), {}
+        words = WordHashes()
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 shingles = words.shingles(text, size)
-                n = len(shingles)
-                if n not in known:
-                    known[n] = groupings(n, percent) if n else []
-                rows.append((n, *(int(x.view(np.int64)) for x in (shingles.sum(dtype=np.uint64), _mixed(shingles).sum(dtype=np.uint64))),
-                             signatures(shingles, known[n])))
+                rows.append((len(shingles), *(int(x.view(np.int64)) for x in (shingles.sum(dtype=np.uint64), _mixed(shingles).sum(dtype=np.uint64))),
+                             signatures(shingles, percent)))
             yield pd.concat([batch[["doc_id"]], pd.DataFrame(rows, columns=["n_shingles", "key", "key2", "signatures"])], axis=1)
 
     sets = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
