@@ -99,6 +99,16 @@ def test_leaks_tolerate_replaced_words(spark):
     assert {r.doc_id for r in decontamination.without_leaks(documents, benchmark).collect()} == {3, 4, 5}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_barely_similar_sets_share_a_group(percent):
+    rng = np.random.default_rng(percent)
+    for common in (9, 40, 250, 3000):
+        differ = common * (100 - percent) // percent
+        shingles = rng.integers(0, 2 ** 64, common + differ, dtype=np.uint64)
+        one, other = np.sort(shingles[:common + differ // 2]), np.sort(np.delete(shingles, range(common, common + differ // 2)))
+        assert len(np.intersect1d(shingle_join.signatures(one, percent), shingle_join.signatures(other, percent)))
+
+
 @pytest.mark.parametrize("parts", [1024, 2])
 def test_similar_groups(documents, monkeypatch, parts):
     monkeypatch.setattr(shingle_join, "TASK_CLASSES", parts)
