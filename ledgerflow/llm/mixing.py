@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.native import SPACED_WORD, let, numbers, words
+from ledgerflow.session import stored
 
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -67,8 +68,13 @@ def source_targets(documents: DataFrame, weights: Sequence[float] = WEIGHTS) ->
                     F.least("cap", F.coalesce(F.col("weight") * F.col("level"), F.lit(0.0))).alias("target")))
 
 
-def _packed(sized: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Each document's words cut along the blocks of its source: source_no, block, first_word, n_words."""
+def _packed(sized: DataFrame, sources: DataFrame, block_words: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's words cut along the blocks of its source, and the number of blocks of each source.
+
+    Added to the documents are source_no, block, first_word and n_words.
+
+    A ``text`` is cut here too, so that no later step copies a long text for each of its pieces.
+    """
     share = F.col("source_size") / F.greatest(F.sum("source_size").over(Window.partitionBy(F.lit(1))), F.lit(1))
     packs = F.greatest(F.lit(1), F.least(F.ceil(share * PACKS), F.floor(F.col("source_size") / (block_words * PACK_BLOCKS))))
     placed = (sized.where("size > 0").join(sources.withColumn("packs", packs.cast("long")).select(
@@ -84,11 +90,20 @@ def _packed(sized: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     cut = F.transform(numbers(first, F.floor((F.col("end") - 1) / block_words) - first + 1), lambda b: F.struct(
         b.alias("block"), F.greatest(b * block_words - start, F.lit(0)).alias("first_word"),
         (F.least((b + 1) * block_words, F.col("end")) - F.greatest(b * block_words, start)).alias("n_words")))
-    return (ends.withColumn("cut", cut).join(lengths.select("source_no", "pack", "base"), ["source_no", "pack"])
-            .select("*", F.posexplode("cut").alias("part", "piece"))
-            .withColumn("block", F.col("base") + F.col("piece.block"))
-            .withColumn("first_word", F.col("piece.first_word")).withColumn("n_words", F.col("piece.n_words"))
-            .drop("lot", "pack", "end", "cut", "base", "piece", "part"))
+    pieces = ends.withColumn("cut", cut)
+    if "text" in sized.columns:
+        parts = let(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)), lambda spaced: F.transform("cut", lambda c: F.array_join(
+            F.slice(spaced, (c["first_word"] + 1).cast("int"), c["n_words"].cast("int")), "")))
+        pieces = pieces.withColumn("text", F.when(F.size("cut") == 1, F.array("text")).otherwise(parts))
+    else:
+        pieces = pieces.withColumn("text", F.array())
+    kept = [c for c in sized.columns if c != "text"]
+    pieces = (pieces.join(lengths.select("source_no", "pack", "base"), ["source_no", "pack"])
+              .select(*kept, "source_no", "base", F.explode(F.arrays_zip("cut", "text")).alias("piece"))
+              .select(*kept, "source_no", (F.col("base") + F.col("piece.cut.block")).alias("block"),
+                      "piece.cut.first_word", "piece.cut.n_words", "piece.text"))
+    return (pieces if "text" in sized.columns else pieces.drop("text"),
+            lengths.groupBy("source_no").agg(F.sum("blocks").alias("blocks")))
 
 
 def _slots(sources: DataFrame, blocks: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
@@ -110,27 +125,30 @@ def _slots(sources: DataFrame, blocks: DataFrame, shard_blocks: int, seed: int)
 
 
 def mix_sources(documents: DataFrame, block_words: int = 64, shard_blocks: int = 8192,
-                weights: Sequence[float] = WEIGHTS, seed: int = 17) -> DataFrame:
+                weights: Sequence[float] = WEIGHTS, seed: int = 17, sources: DataFrame | None = None) -> DataFrame:
     """The mix, one row per piece of a document in a slot.
 
     ``documents`` has ``doc_id``, ``source`` and ``size`` (its words) and any
-    other columns, which every piece keeps.  Added are ``shard, slot, pass``
+    other columns, which every piece keeps; of a ``text`` it keeps its own
+    words.  Added are ``shard, slot, pass``
     and the piece's place in the document, ``first_word`` and ``n_words``.
     Documents without words are in no block.  A null source is a source of its
     own.  Rows that share a doc_id are separate documents.  The result depends
     on the rows and the seed alone, not on their order or partitioning.
+    ``sources`` is the result of ``source_targets``, if it is known already.
     """
-    sources = source_targets(documents, weights)
-    pieces = _packed(documents, sources, block_words, seed)
-    blocks = pieces.groupBy("source_no").agg((F.max("block") + 1).alias("blocks"))
+    # As a stored table its size is known, so that no text is shuffled by source for a small one.
+    sources = sources or stored(source_targets(documents, weights), "mix-sources")
+    pieces, blocks = _packed(documents, sources, block_words, seed)
     return _slots(sources, blocks, shard_blocks, seed).hint("merge").join(pieces, ["source_no", "block"]).drop("source_no", "block")
 
 
 def words_taken(documents: DataFrame, text: str = "text") -> DataFrame:
     """Per document: size, its source's size and target, and how many of its words the mix takes."""
     sized = documents.select("doc_id", "source", F.size(words(F.col(text))).cast("long").alias("size"))
-    targets = source_targets(sized).select(F.col("source").alias("its_source"), "source_size", "target")
-    taken = mix_sources(sized).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    sources = stored(source_targets(sized), "mix-sources")
+    targets = sources.select(F.col("source").alias("its_source"), "source_size", "target")
+    taken = mix_sources(sized, sources=sources).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     return (sized.join(targets, F.col("source").eqNullSafe(F.col("its_source"))).join(taken, "doc_id", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
@@ -141,12 +159,8 @@ def mixed_documents(documents: DataFrame, block_words: int = 1024) -> DataFrame:
     ``text`` holds the piece with its white space and ``n_chars`` its length.
     """
     columns = documents.columns
-    sized = documents.select(F.struct(*columns).alias("own"), "doc_id", "source",
-                             F.size(words(F.col("text"))).cast("long").alias("size"))
-    pieces = mix_sources(sized, block_words=block_words)
-    whole = F.col("n_words") == F.col("size")
-    spaced = F.regexp_extract_all(F.col("own.text"), F.lit(SPACED_WORD), F.lit(0))
-    text = F.when(whole, F.col("own.text")).otherwise(
-        F.array_join(F.slice(spaced, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), ""))
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return pieces.select(*((changed[c] if c in changed else F.col(f"own.`{c}`")).alias(c) for c in columns))
+    sized = documents.select(F.struct(*(F.col(f"`{c}`") for c in columns if c not in ("text", "n_chars"))).alias("own"), "doc_id", "source",
+                             "text", F.size(words(F.col("text"))).cast("long").alias("size"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return mix_sources(sized, block_words=block_words).select(
+        *((changed[c] if c in changed else F.col(f"own.`{c}`")).alias(c) for c in columns))
