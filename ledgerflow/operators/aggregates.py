@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import json as js
 from ledgerflow.functions import money, times
+from ledgerflow.operators.payments import in_lookback
 from ledgerflow.operators.ranking import exact_percentiles, running_totals
 
 
@@ -111,9 +112,7 @@ def monitor_measures(distinct=F.count_distinct) -> list[Column]:
 
 def monitor_stats(df: DataFrame, as_of, lookback: dt.timedelta) -> DataFrame:
     """The fifteen measures over rows from ``as_of - lookback`` through ``as_of``."""
-    end = times.utc(as_of)
-    rows = df.where((F.col("timestamp") >= F.lit(end - lookback)) & (F.col("timestamp") <= F.lit(end)))
-    return monitor_inputs(rows).agg(*monitor_measures())
+    return monitor_inputs(in_lookback(df, as_of, lookback)).agg(*monitor_measures())
 
 
 def traffic_rate(df: DataFrame, as_of, lookback: dt.timedelta, step: dt.timedelta, polls: int) -> DataFrame:
@@ -130,8 +129,7 @@ def traffic_rate(df: DataFrame, as_of, lookback: dt.timedelta, step: dt.timedelt
     step_us = int(step.total_seconds() * 1_000_000)
     look_us = int(lookback.total_seconds() * 1_000_000)
     first_us = end_us - (polls - 1) * step_us
-    x = F.unix_micros("timestamp")
-    rows = df.where((x >= F.lit(first_us - look_us)) & (x <= F.lit(end_us))).select(x.alias("x"))
+    rows = in_lookback(df, as_of, lookback + (polls - 1) * step).select(F.unix_micros("timestamp").alias("x"))
     # First poll k with t_k >= x, and first poll k with t_k - lookback > x.
     reach = F.greatest(-F.floor((F.lit(first_us) - F.col("x")) / F.lit(step_us)), F.lit(0)).cast("long")
     leave = F.greatest(F.floor((F.col("x") - F.lit(first_us) + F.lit(look_us)) / F.lit(step_us)) + 1,

@@ -27,16 +27,25 @@ def for_customer(df: DataFrame, customer: str) -> DataFrame:
     return df.where(F.col("customer_id") == F.lit(customer))
 
 
-def in_days(df: DataFrame, first, last) -> DataFrame:
-    """Rows from ``first`` 00:00:00 up to the day after ``last`` (both days included).
+def on_days(df: DataFrame, first, last) -> DataFrame:
+    """On a warehouse partitioned by ``event_date``, only the day folders from ``first`` to ``last``; else all rows.
 
-    On a warehouse partitioned by ``event_date`` the same range is also put
-    on the partition column, so only the covered day folders are read.
+    This narrows what is read and goes with an exact condition on ``timestamp``.
     """
-    rows = df.where(times.in_days(F.col("timestamp"), first, last))
-    if "event_date" in df.columns:
-        rows = rows.where(F.col("event_date").between(F.lit(times.day(first)), F.lit(times.day(last))))
-    return rows
+    if "event_date" not in df.columns:
+        return df
+    return df.where(F.col("event_date").between(F.lit(times.day(first)), F.lit(times.day(last))))
+
+
+def in_days(df: DataFrame, first, last) -> DataFrame:
+    """Rows from ``first`` 00:00:00 up to the day after ``last`` (both days included)."""
+    return on_days(df, first, last).where(times.in_days(F.col("timestamp"), first, last))
+
+
+def in_lookback(df: DataFrame, as_of, lookback: dt.timedelta) -> DataFrame:
+    """Rows from ``as_of - lookback`` through ``as_of``."""
+    end = times.utc(as_of)
+    return on_days(df, end - lookback, end).where(F.col("timestamp").between(F.lit(end - lookback), F.lit(end)))
 
 
 def customer_day_type(df: DataFrame, customer: str, day, payment_type: str) -> DataFrame:
@@ -107,11 +116,7 @@ def amount_band(df: DataFrame, high: float = 10000, micro_low: float = 0, micro_
 
 
 def customer_high_value(df: DataFrame, customer: str, minimum: float, as_of, days: int = 30) -> DataFrame:
-    end = times.utc(as_of)
-    start = end - dt.timedelta(days=days)
-    return for_customer(df, customer).where(
-        (F.col("amount") >= F.lit(float(minimum)))
-        & (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") <= F.lit(end)))
+    return in_lookback(for_customer(df, customer), as_of, dt.timedelta(days=days)).where(F.col("amount") >= F.lit(float(minimum)))
 
 
 def failed_of_type(df: DataFrame, payment_type: str) -> DataFrame:
@@ -144,9 +149,7 @@ def month_of_type(df: DataFrame, month: str, payment_type: str) -> DataFrame:
     year, mon = (int(x) for x in month.split("-"))
     first = dt.date(year, mon, 1)
     nxt = dt.date(year + mon // 12, mon % 12 + 1, 1)
-    rows = df.where((F.col("payment_type") == payment_type)
-                    & (F.col("timestamp") >= F.lit(times.day_start(first)))
-                    & (F.col("timestamp") < F.lit(times.day_start(nxt))))
+    rows = in_days(df.where(F.col("payment_type") == payment_type), first, nxt - dt.timedelta(days=1))
     return rows.select("transaction_id", "amount", "status", "timestamp")
 
 
@@ -169,9 +172,7 @@ def with_id_prefix(df: DataFrame, prefixes: Sequence[str]) -> DataFrame:
 
 
 def recent_large(df: DataFrame, minimum: float, as_of, lookback: dt.timedelta) -> DataFrame:
-    end = times.utc(as_of)
-    return df.where((F.col("amount") >= F.lit(float(minimum)))
-                    & (F.col("timestamp") >= F.lit(end - lookback)) & (F.col("timestamp") <= F.lit(end)))
+    return in_lookback(df, as_of, lookback).where(F.col("amount") >= F.lit(float(minimum)))
 
 
 def high_value_of_type(df: DataFrame, payment_type: str, minimum: float) -> DataFrame:

@@ -74,13 +74,13 @@ STATUS_BREAKDOWN_SQL = """WITH c AS (SELECT count(*) FILTER (WHERE status = 'COM
 
 def monitor_stats(spark, root, as_of="2024-01-31T15:00:00", lookback=dt.timedelta(minutes=1)):
     """Fifteen monitoring measures over the payments of the last minute."""
-    return A.monitor_stats(_payments(spark, root), as_of, lookback)
+    return A.monitor_stats(read_table(spark, root, "payments"), as_of, lookback)
 
 
 def traffic_rate(spark, root, as_of="2024-01-31T15:00:00", lookback=dt.timedelta(seconds=60),
                  step=dt.timedelta(seconds=5), polls=720):
     """Trailing count, rate and change at each poll."""
-    return A.traffic_rate(_payments(spark, root), as_of, lookback, step, polls)
+    return A.traffic_rate(read_table(spark, root, "payments"), as_of, lookback, step, polls)
 
 
 TRAFFIC_RATE_SQL = """WITH polls AS (SELECT k, TIMESTAMPTZ '2024-01-31 15:00:00+00' - to_seconds((719 - k) * 5) AS t

@@ -14,7 +14,12 @@ ALL = ", ".join(f'"{c}"' for c in PAYMENT_COLUMNS)
 
 
 def _payments(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "payments").select(*PAYMENT_COLUMNS)
+    return _by_day(spark, root).select(*PAYMENT_COLUMNS)
+
+
+def _by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The payments with ``event_date``, if they are stored in day folders, for jobs on a range of time."""
+    return read_table(spark, root, "payments")
 
 
 def customer_history(spark, root, customer="CUST000001"):
@@ -27,7 +32,7 @@ CUSTOMER_HISTORY_SQL = f"SELECT {ALL} FROM payments WHERE customer_id = 'CUST000
 
 def customer_day_type(spark, root, customer="CUST000001", day="2024-01-15", payment_type="WIRE"):
     """One customer's payments of one type on one UTC day."""
-    return P.customer_day_type(_payments(spark, root), customer, day, payment_type)
+    return P.customer_day_type(_by_day(spark, root), customer, day, payment_type).select(*PAYMENT_COLUMNS)
 
 
 CUSTOMER_DAY_TYPE_SQL = f"""SELECT {ALL} FROM payments WHERE customer_id = 'CUST000001'
@@ -37,7 +42,7 @@ CUSTOMER_DAY_TYPE_SQL = f"""SELECT {ALL} FROM payments WHERE customer_id = 'CUST
 
 def customer_date_range(spark, root, customer="CUST000001", first="2024-01-10", last="2024-01-20"):
     """One customer's payments between two days, both included."""
-    return P.customer_date_range(_payments(spark, root), customer, first, last)
+    return P.customer_date_range(_by_day(spark, root), customer, first, last).select(*PAYMENT_COLUMNS)
 
 
 CUSTOMER_DATE_RANGE_SQL = f"""SELECT {ALL} FROM payments WHERE customer_id = 'CUST000001'
@@ -47,7 +52,7 @@ CUSTOMER_DATE_RANGE_SQL = f"""SELECT {ALL} FROM payments WHERE customer_id = 'CU
 def customer_type_range(spark, root, customer="CUST000001", payment_type="ACH",
                         first="2024-01-10", last="2024-01-20"):
     """One customer's payments of one type between two days, with row-key parts."""
-    return P.customer_type_range(_payments(spark, root), customer, payment_type, first, last)
+    return P.customer_type_range(_by_day(spark, root), customer, payment_type, first, last)
 
 
 CUSTOMER_TYPE_RANGE_SQL = """SELECT customer_id || '#' || strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S')
@@ -78,7 +83,7 @@ LOOKUP_TRANSACTIONS_SQL = f"""SELECT {ALL} FROM payments WHERE transaction_id IN
 
 def daily_active_customers(spark, root, day="2024-01-15"):
     """Distinct customers who paid on a day, with their number."""
-    return P.active_customers(_payments(spark, root), day)
+    return P.active_customers(_by_day(spark, root), day)
 
 
 DAILY_ACTIVE_CUSTOMERS_SQL = """WITH d AS (SELECT DISTINCT customer_id FROM payments
@@ -88,7 +93,7 @@ DAILY_ACTIVE_CUSTOMERS_SQL = """WITH d AS (SELECT DISTINCT customer_id FROM paym
 
 def payment_type_volume(spark, root, payment_type="ACH", first="2024-01-01", last="2024-01-31"):
     """Number of payments of one type over a period of days."""
-    return P.type_volume(_payments(spark, root), payment_type, first, last)
+    return P.type_volume(_by_day(spark, root), payment_type, first, last)
 
 
 PAYMENT_TYPE_VOLUME_SQL = """SELECT 'ACH' AS payment_type, count(*) AS payment_count FROM payments
@@ -98,7 +103,7 @@ PAYMENT_TYPE_VOLUME_SQL = """SELECT 'ACH' AS payment_type, count(*) AS payment_c
 
 def date_range_activity(spark, root, first="2024-01-10", last="2024-01-12"):
     """All payments in a range of days, both end days included."""
-    return P.in_days(_payments(spark, root), first, last)
+    return P.in_days(_by_day(spark, root), first, last).select(*PAYMENT_COLUMNS)
 
 
 DATE_RANGE_ACTIVITY_SQL = f"""SELECT {ALL} FROM payments WHERE "timestamp" >= TIMESTAMPTZ '2024-01-10 00:00:00+00'
@@ -107,7 +112,7 @@ DATE_RANGE_ACTIVITY_SQL = f"""SELECT {ALL} FROM payments WHERE "timestamp" >= TI
 
 def relative_range(spark, root, period="last_7_days", as_of="2024-01-31T12:00:00"):
     """Payments of the last seven days, or of the month to date."""
-    return P.relative_range(_payments(spark, root), period, as_of)
+    return P.relative_range(_by_day(spark, root), period, as_of).select(*PAYMENT_COLUMNS)
 
 
 RELATIVE_RANGE_SQL = f"""SELECT {ALL} FROM payments WHERE "timestamp" >= TIMESTAMPTZ '2024-01-24 00:00:00+00'
@@ -126,7 +131,7 @@ AMOUNT_BAND_SQL = """SELECT transaction_id, customer_id, amount, currency, "time
 
 def customer_high_value(spark, root, customer="CUST000001", minimum=10000, as_of="2024-02-01T00:00:00"):
     """One customer's payments of at least a minimum amount in the last 30 days."""
-    return P.customer_high_value(_payments(spark, root), customer, minimum, as_of)
+    return P.customer_high_value(_by_day(spark, root), customer, minimum, as_of).select(*PAYMENT_COLUMNS)
 
 
 CUSTOMER_HIGH_VALUE_SQL = f"""SELECT {ALL} FROM payments WHERE customer_id = 'CUST000001' AND amount >= 10000
@@ -153,7 +158,7 @@ CUSTOMER_LATEST_STATUS_SQL = """SELECT transaction_id, max("timestamp") AS lates
 
 def daily_summary(spark, root, day="2024-01-15"):
     """A day's payment counts and exact totals by type and currency."""
-    return P.daily_totals(_payments(spark, root), day)
+    return P.daily_totals(_by_day(spark, root), day)
 
 
 DAILY_SUMMARY_SQL = """SELECT payment_type, currency, count(*) AS payment_count,
@@ -164,7 +169,7 @@ DAILY_SUMMARY_SQL = """SELECT payment_type, currency, count(*) AS payment_count,
 
 def month_of_type(spark, root, month="2024-01", payment_type="WIRE"):
     """Amount and status of one month's payments of one type."""
-    return P.month_of_type(_payments(spark, root), month, payment_type)
+    return P.month_of_type(_by_day(spark, root), month, payment_type)
 
 
 MONTH_OF_TYPE_SQL = """SELECT transaction_id, amount, status, "timestamp" FROM payments WHERE payment_type = 'WIRE'
@@ -173,7 +178,7 @@ MONTH_OF_TYPE_SQL = """SELECT transaction_id, amount, status, "timestamp" FROM p
 
 def repeat_customers(spark, root, day="2024-01-15"):
     """Customers who made several distinct payments on one day."""
-    return P.repeat_customers(_payments(spark, root), day)
+    return P.repeat_customers(_by_day(spark, root), day)
 
 
 REPEAT_CUSTOMERS_SQL = """SELECT customer_id, count(DISTINCT transaction_id) AS payment_count FROM payments
@@ -203,7 +208,7 @@ CUSTOMER_AMOUNTS_SQL = """SELECT transaction_id, amount, payment_type, status FR
 
 def recent_large(spark, root, minimum=50000, lookback=dt.timedelta(hours=1), as_of="2024-01-31T15:00:00"):
     """Payments of at least a large amount in the last hour."""
-    return P.recent_large(_payments(spark, root), minimum, as_of, lookback)
+    return P.recent_large(_by_day(spark, root), minimum, as_of, lookback).select(*PAYMENT_COLUMNS)
 
 
 RECENT_LARGE_SQL = f"""SELECT {ALL} FROM payments WHERE amount >= 50000

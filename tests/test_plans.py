@@ -51,6 +51,28 @@ def test_jobs_stay_in_the_jvm(spark, root, job):
     assert not any(node in plan for node in PYTHON_NODES), plan[:2000]
 
 
+@pytest.fixture(scope="module")
+def by_day(spark, root, tmp_path_factory):
+    """A folder whose payments are stored in day folders."""
+    folder = tmp_path_factory.mktemp("by-day")
+    sinks.append_payments(spark.read.parquet(os.path.join(root, "payments.parquet")), str(folder / "payments.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [
+    payment_queries.customer_day_type, payment_queries.customer_date_range, payment_queries.customer_type_range,
+    payment_queries.daily_active_customers, payment_queries.payment_type_volume, payment_queries.date_range_activity,
+    payment_queries.relative_range, payment_queries.customer_high_value, payment_queries.daily_summary,
+    payment_queries.month_of_type, payment_queries.repeat_customers, payment_queries.recent_large,
+    analytics.monitor_stats, analytics.traffic_rate,
+])
+def test_time_ranges_read_only_their_days(spark, root, by_day, job):
+    pruned, whole = job(spark, by_day), job(spark, root)
+    assert "PartitionFilters: [isnotnull(event_date" in _plan(pruned)
+    assert pruned.columns == whole.columns
+    assert sorted(map(str, pruned.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_scan_reads_only_needed_columns(spark, root):
     plan = _plan(payment_queries.customer_amounts(spark, root))
     assert "ReadSchema: struct<transaction_id:string,payment_type:string,customer_id:string,amount:double," \
