@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.native import let, numbers
 
-#: Windows of eleven words of which seven are read.
-MASKS = ("11101001011", "11011000111")
-#: Documents take a window at every second word, the masks in turn; items take all windows, so a
-#: copied run of 14 words always has a seed in common.
-STRIDE = 2
+#: Short windows of which six words are read.  Whichever two of thirteen words are replaced, one of
+#: the masks can be laid between them, so every overlap that agrees enough has a seed in common.
+MASKS = ("11010111", "111001011")
 #: Words compared together around a hit, and how many of them have to agree.
 WINDOW, AGREE = 13, 11
 #: Test seeds up to this many are sent to every task (32 bytes each); more are joined by a shuffle.
@@ -30,20 +28,14 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_WORD), "")
 
 
-def seeds(text: Column, stride: int = 1) -> Column:
-    """(hash, position) of the masks' windows; texts shorter than a mask have none.
-
-    With a stride of one every mask is laid at every word, else the masks take
-    turns at every ``stride``-th word.
-    """
+def seeds(text: Column) -> Column:
+    """(hash, position) of every mask laid at every word; texts shorter than a mask have none."""
     def of(hashes: Column) -> Column:
         found = []
-        for turn, mask in enumerate(MASKS):
-            first, step = (0, 1) if stride == 1 else (turn * stride, len(MASKS) * stride)
-            last, reads = F.size(hashes) - len(mask), [k for k, bit in enumerate(mask) if bit == "1"]
-            starts = F.when(last >= first, F.sequence(F.lit(first), last, F.lit(step))).otherwise(numbers(0, F.lit(0)))
-            found.append(F.transform(starts, lambda i: F.struct(
-                F.xxhash64(*(F.get(hashes, i + k) for k in reads)).alias("seed"), i.alias("at"))))
+        for mask in MASKS:
+            reads = [k for k, bit in enumerate(mask) if bit == "1"]
+            found.append(F.transform(numbers(0, F.size(hashes) - len(mask) + 1), lambda i: F.struct(
+                F.xxhash64(F.lit(mask), *(F.get(hashes, i + k) for k in reads)).alias("seed"), i.alias("at"))))
         return F.concat(*found)
 
     return let(F.transform(tokens(text), lambda w: F.xxhash64(w)), of)
@@ -73,7 +65,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                   .select("item_id", F.col("s.seed").alias("seed"), F.col("s.at").alias("item_at")).distinct())
     if item_seeds.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
-    hits = (documents.select("doc_id", F.explode(seeds(F.col("text"), STRIDE)).alias("s"))
+    hits = (documents.select("doc_id", F.explode(seeds(F.col("text"))).alias("s"))
             .select("doc_id", F.col("s.seed").alias("seed"), F.col("s.at").alias("at"))
             .join(item_seeds, "seed")
             .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())

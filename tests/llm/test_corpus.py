@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -99,6 +100,18 @@ def test_leaks_tolerate_replaced_words(spark):
     assert {r.doc_id for r in decontamination.without_leaks(documents, benchmark).collect()} == {3, 4, 5}
 
 
+def test_every_accepted_overlap_is_found(spark):
+    item, around, texts = prose(11, 20).split(), prose(12, 8).split(), []
+    for gap in range(6, 13):
+        for first in range(gap):
+            texts += [around[:before] + ["new" if i % gap == first else w for i, w in enumerate(item)] for before in range(4)]
+    for one, other in itertools.combinations(range(13), 2):
+        texts.append(["new" if i in (one, other) else w for i, w in enumerate(item[:13])])
+    documents = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.leaked_documents(documents, benchmark).collect()} == set(range(len(texts)))
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_barely_similar_sets_share_a_group(percent):
     rng = np.random.default_rng(percent)
