@@ -63,11 +63,11 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
 
 def records(page: int, payload: bytes, name: str, response: int) -> Iterator[bytes]:
     """A page's records: a response in as many segments as it needs, or a revisit of an earlier response."""
-    ident = f"<urn:page:{page}>"
+    ident = f"<urn:page:{page}:{name}>"
     fields = {"WARC-Record-ID": ident, "WARC-Payload-Digest": f"sha1:{name}"}
     if page != response:
         head = HEAD + b"Content-Length: %d\r\n\r\n" % len(payload)
-        yield _record({"WARC-Type": "revisit", **fields, "WARC-Refers-To": f"<urn:page:{response}>"}, head)
+        yield _record({"WARC-Type": "revisit", **fields, "WARC-Refers-To": f"<urn:page:{response}:{name}>"}, head)
         return
     block = HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + framed(payload)
     cuts = range(0, len(block), SEGMENT)
@@ -76,7 +76,7 @@ def records(page: int, payload: bytes, name: str, response: int) -> Iterator[byt
         return
     for k, cut in enumerate(cuts, 1):
         own = ({"WARC-Type": "response", **fields} if k == 1 else
-               {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page}:{k}>", "WARC-Segment-Origin-ID": ident})
+               {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page}:{name}:{k}>", "WARC-Segment-Origin-ID": ident})
         last = {"WARC-Segment-Total-Length": len(block)} if k == len(cuts) else {}
         yield _record({**own, "WARC-Segment-Number": k, **last}, block[cut:cut + SEGMENT])
 
@@ -86,14 +86,17 @@ def write_archive(pages: DataFrame, path: str) -> None:
 
     A null html is an empty payload.  Of equal payloads that of the smallest
     page_id is stored and the others refer to it.  Rows without a page_id are
-    left out, as no record can name them; rows that repeat one are written once.
+    left out, as no record can name them.  Rows that repeat both page_id and
+    html are written once; a page_id with several htmls has a record for each.
     """
     named = (pages.where("page_id is not null").select("page_id", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
              .withColumn("name", F.sha1("payload")))
-    first = (named.groupBy("name").agg(F.min("page_id").alias("response"))
-             .withColumnRenamed("name", "its_name"))
+    first = (named.groupBy("name", "page_id").count()
+             .groupBy(F.col("name").alias("its_name")).agg(F.min("page_id").alias("response"), F.max("count").alias("copies")))
     repeated = F.octet_length("payload") >= REVISIT_BYTES
-    placed = named.join(first, F.col("name") == F.col("its_name")).select(
+    joined = named.join(first, F.col("name") == F.col("its_name"))
+    # Only payloads that a page repeats are compared by page, so that no other is shuffled for it.
+    placed = joined.where("copies = 1").union(joined.where("copies > 1").dropDuplicates(["name", "page_id"])).select(
         "page_id", "payload", F.when(repeated, F.col("response")).otherwise(F.col("page_id")).alias("response"))
 
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,7 +162,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     its own and gives what its headers say.
     """
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = lambda ident: int(ident.rstrip(">").rpartition(":")[2])
+        number = lambda ident: int(ident.split(":")[2])
         for batch in batches:
             rows = []
             for ident, kind, name, refers, block in batch.itertuples(index=False):

@@ -175,6 +175,17 @@ def test_archive_round_trip(spark, monkeypatch):
         assert r.payload is None if page != first else bytes(r.payload) == payload
 
 
+def test_archive_of_repeated_pages(spark, monkeypatch):
+    monkeypatch.setattr(warc, "SEGMENT", 300)
+    path, long, other = work_path(spark, "archive-test"), "long page " * 90, "another version " * 60
+    pages = [(1, long), (1, long), (1, other), (2, long), (2, long), (3, "short"), (3, "short")]
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, html string"), path)
+    found = sorted((r.page_id, r.payload_bytes, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in warc.read_pages(spark, path).collect())
+    assert found == [(1, 900, 0, long), (1, 960, 0, other), (2, 900, 1, ""), (3, 5, 0, "short")]
+    records = [r.record_id for r in warc.read_records(spark, path).collect()]
+    assert len(set(records)) == len(records) == 4
+
+
 def test_codes_give_each_token():
     ids = np.array([0, 255, 256, 65535, 65536, 2 ** 32 - 1] * 400, np.uint32)
     levels = token_store.pack(ids)
