@@ -27,7 +27,9 @@ PERMISSIVE = frozenset(("mit", "apache", "bsd", "0bsd", "bsl", "isc", "zlib", "u
 
 #: A-Z to lower case and every other ASCII character but letters and digits to a space; bytes of other characters stay.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
-EXPRESSION = re.compile(r"SPDX-License-Identifier:((?:[ \t]*[\w.+:()-]+)+)", re.I)
+MARKER = re.compile(r"SPDX-License-Identifier:", re.I)
+#: A bracket, an operator or an identifier; a full stop or colon after it belongs to the text.
+TOKEN = re.compile(r"[ \t]*([()]|[\w+-]+(?:[.:]+[\w+-]+)*)")
 BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -59,6 +61,28 @@ def postfix(expression: str) -> list[str] | None:
     return None if operand_next or "(" in waiting else output + waiting[::-1]
 
 
+def expression_at(text: str, at: int) -> str:
+    """The longest whole expression that starts at ``at``; it ends where the next word can't continue it."""
+    start = end = at
+    depth, operand_next = 0, True
+    while token := TOKEN.match(text, at):
+        word = token[1].lower()
+        if word == "(" and operand_next:
+            depth += 1
+        elif word == ")" and not operand_next and depth:
+            depth -= 1
+        elif word in BINDS and not operand_next:
+            operand_next = True
+        elif word not in "()" and word not in BINDS and operand_next:
+            operand_next = False
+        else:
+            break
+        at = token.end()
+        if not operand_next and not depth:
+            end = at
+    return text[start:end]
+
+
 def evaluate(expression: str) -> tuple[set[str], bool] | None:
     """The licence families an expression names, and whether permissive ones suffice to use the text."""
     order, stack = postfix(expression), []
@@ -97,8 +121,8 @@ def scan(text: str | None, known: ahocorasick.Automaton) -> tuple:
         if label:
             labels.add(label)
     if TAG in evidence:
-        for match in EXPRESSION.finditer(text):
-            if result := evaluate(match[1]):
+        for marker in MARKER.finditer(text):
+            if result := evaluate(expression_at(text, marker.end())):
                 labels |= result[0]
                 permissive = result[1] if permissive is None else permissive and result[1]
     if permissive is None and labels:

@@ -139,6 +139,14 @@ def test_license_expressions():
     assert [licenses.evaluate(x) for x in ("", "MIT or", "(MIT", "MIT Apache-2.0", ")")] == [None] * 5
 
 
+@pytest.mark.parametrize("text, labels, permissive", [
+    ("ISC Copyright 2020 by its authors", "isc", True), ("MIT. See the file", "mit", True), ("(MIT OR GPL-2.0) */ int x", "gpl,mit", True),
+    ("GPL-2.0 SPDX-License-Identifier: Zlib", "gpl,zlib", False), ("MIT OR", "mit", True), ("(MIT", "", None)])
+def test_license_expression_ends_where_text_goes_on(text, labels, permissive):
+    found = licenses.scan(f"SPDX-License-Identifier: {text}", licenses.phrases())
+    assert (found[5], found[7]) == (labels, permissive)
+
+
 def test_license_places(spark):
     text = "The MIT-License, or:\nthe Apache License\nSPDX-License-Identifier: BSD-3-Clause OR MIT\nmit license"
     documents = spark.createDataFrame([(1, text), (2, None), (2, "permit license")], "doc_id long, text string")
