@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.llm import decontamination, mixing, quality_rules, shingle_join, token_store
 from ledgerflow.session import stored, work_path
 
-#: Any text with a word may stay if it is written well: no least length here.
-RULES = (quality_rules.Rule("n_words", least=1), *quality_rules.STYLE_RULES)
+#: Any text with a word may stay if it is written well: no least length here, and only longer texts are judged by repetition.
+RULES = (quality_rules.Rule("n_words", least=1), quality_rules.Rule("repeat_share", most=0.5, from_words=50),
+         *quality_rules.STYLE_RULES)
 
 
 def good_writing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
