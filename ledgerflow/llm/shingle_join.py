@@ -7,7 +7,9 @@ same in both: an equal group brings the two classes together.  Groups are large
 enough that texts which merely share a passage hardly ever have an equal one.
 
 Classes that are so connected, directly or through others, are compared in one
-task.  There the counts per group are points in an R-tree.  The overlap of a
+task.  If they are too many, they are divided: first any part of them is linked,
+then classes with an equal group that are still apart are compared, two blocks
+of them in a task.  There the counts per group are points in an R-tree.  The overlap of a
 set with any set below a node is at most the sum of the smaller coordinates of
 its point and the node's upper corner, which cuts most branches; pairs that
 remain are compared shingle by shingle.  Two classes already linked through
@@ -33,7 +35,7 @@ from ledgerflow.session import stored
 MISS = 1e-7
 #: Differing shingles of a barely similar pair for each group: more make groups larger, and more of them are needed.
 DIFFERING = 1.75
-#: Classes that one task compares with each other; larger neighbourhoods are divided.
+#: About how many classes one task compares with each other; larger neighbourhoods are divided.
 TASK_CLASSES = 1024
 #: Coordinates of a point, and children of a node of the tree.
 AXES, FANOUT = 32, 16
@@ -128,12 +130,16 @@ class Tree:
         return self.order[at]
 
 
-def links(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the number of the first set that it is linked with, directly or through others."""
+def links(sets: list[np.ndarray], asks: np.ndarray, found: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the number of the first set that it is linked with, directly or through others.
+
+    Sets with the same ``found`` are known to be linked.
+    """
     points = np.zeros((len(sets), AXES), np.int64)
     for row, shingles in zip(points, sets):
         row += np.bincount((shingles & np.uint64(AXES - 1)).astype(np.int64), minlength=AXES)
-    tree, label = Tree(points), np.arange(len(sets))
+    _, starts, known = np.unique(found, return_index=True, return_inverse=True)
+    tree, label = Tree(points), starts[known]
     for i in np.flatnonzero(asks):
         if (label == label[i]).all():
             continue
@@ -147,14 +153,15 @@ def links(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _linked(members: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges between similar classes of each task: members has node, task and asks."""
+    """Edges between similar classes of each task: members has node, task, asks and found."""
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
         for batch in batches:
-            yield batch[["task", "node", "asks"]].assign(shingles=[words.shingles(t, size).tobytes() for t in batch["text"]])
+            yield batch[["task", "node", "asks", "found"]].assign(shingles=[words.shingles(t, size).tobytes() for t in batch["text"]])
 
     def compared(rows: list[tuple]) -> pd.DataFrame:
-        label = links([np.frombuffer(r.shingles, np.uint64) for r in rows], np.array([r.asks for r in rows]), percent)
+        label = links([np.frombuffer(r.shingles, np.uint64) for r in rows], np.array([r.asks for r in rows]),
+                      np.array([r.found for r in rows]), percent)
         return pd.DataFrame({"a": [r.node for r in rows], "b": [rows[k].node for k in label]})
 
     def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,27 +176,36 @@ def _linked(members: DataFrame, documents: DataFrame, size: int, percent: int) -
             yield compared(rows)
 
     return (documents.select("doc_id", "text").join(members.hint("merge"), F.col("doc_id") == F.col("node"))
-            .select("task", "node", "asks", "text").mapInPandas(hashed, "task string, node long, asks boolean, shingles binary")
+            .select("task", "node", "asks", "found", "text")
+            .mapInPandas(hashed, "task string, node long, asks boolean, found long, shingles binary")
             .repartition("task").sortWithinPartitions("task", "node").mapInPandas(joined, "a long, b long"))
 
 
-def _across_parts(first: DataFrame, split: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def _across_parts(first: DataFrame, split: DataFrame, signed: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges between the parts of divided neighbourhoods.
 
-    Whatever isn't linked with most of its neighbourhood yet asks in all
-    parts; a neighbourhood that is linked as a whole has nothing left to ask.
+    Only classes that have an equal group and aren't linked yet are compared.
+    The largest linked set among a group's classes and the others are each
+    divided into blocks, and a task gets two blocks, at most one of them from
+    the linked set.  A group that is linked as a whole has nothing left to ask.
     """
-    grouped = (connected_components(first.join(split.select(F.col("node").alias("a")), "a", "left_semi"))
-               .withColumnRenamed("component", "found").join(split, "node"))
-    largest = (grouped.groupBy("component", "found").count().groupBy("component")
-               .agg(F.max(F.struct("count", "found"))["found"].alias("main"), F.count("*").alias("all")))
-    left = stored(grouped.join(largest.where("all > 1"), "component"), "shingle-open")
-    asking = (left.where("found <> main")
-              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
-    rows = (left.select("component", "part", "node", F.lit(False).alias("asks"))
-            .union(asking.select("component", "part", "node", F.lit(True)))
-            .groupBy("component", "part", "node").agg(F.max("asks").alias("asks")))
-    return _linked(rows.select(F.concat_ws("/", "component", "part").alias("task"), "node", "asks"), documents, size, percent)
+    linked = (connected_components(first.join(split.select(F.col("node").alias("a")), "a", "left_semi"))
+              .withColumnRenamed("component", "found"))
+    members = stored(signed.join(linked, "node").select("signature", "node", "found").distinct(), "shingle-open")
+    # Near copies have many equal groups; of groups with the same classes one is enough.
+    groups = (members.groupBy("signature", "found").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+              .groupBy("signature").agg(F.max(F.struct("n", "found")).alias("main"), F.sum("n").alias("all"), F.bit_xor("nodes").alias("nodes"))
+              .where("main.n < all").groupBy("all", "nodes").agg(F.min(F.struct("signature", "main")).alias("g"))
+              .select("g.signature", "g.main", "all"))
+    half, in_main, place = max(1, TASK_CLASSES // 2), F.col("found") == F.col("main.found"), F.xxhash64("node")
+    placed = (members.join(groups, "signature").withColumn("mains", F.ceil(F.col("main.n") / half))
+              .withColumn("others", F.ceil((F.col("all") - F.col("main.n")) / half))
+              .withColumn("block", F.when(in_main, F.pmod(place, "mains")).otherwise(F.col("mains") + F.pmod(place, "others")))
+              .withColumn("with", F.explode(F.sequence(F.when(in_main, F.col("mains")).otherwise(F.lit(0).cast("long")),
+                                                       F.col("mains") + F.col("others") - 1))).where("block <> with"))
+    task = F.concat_ws("/", "signature", F.least("block", "with"), F.greatest("block", "with"))
+    asks = (F.col("block") >= F.col("mains")) & ((F.col("with") < F.col("mains")) | (F.col("block") < F.col("with")))
+    return _linked(placed.select(task.alias("task"), "node", asks.alias("asks"), "found"), documents, size, percent)
 
 
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -226,10 +242,11 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     leaders = (placed.where("node = component and parts > 1").drop("part")
                .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
     asked = placed.select("component", "part", "node").union(leaders.select("component", "part", "node")).distinct()
-    first = stored(_linked(asked.select(task.alias("task"), "node", F.lit(True).alias("asks")), documents, size, percent), "shingle-links")
+    first = stored(_linked(asked.select(task.alias("task"), "node", F.lit(True).alias("asks"), F.col("node").alias("found")),
+                           documents, size, percent), "shingle-links")
 
     split = placed.where("parts > 1")
-    links = first if split.isEmpty() else first.union(_across_parts(first, split, documents, size, percent))
+    links = first if split.isEmpty() else first.union(_across_parts(first, split, signed, documents, size, percent))
     found = connected_components(links)
     return (sets.join(classes, ["key", "key2"], "left").join(found, "node", "left")
             .select("doc_id", "n_shingles",

@@ -132,6 +132,31 @@ def test_similar_groups(documents, monkeypatch, parts):
     assert {r.doc_id for r in kept.collect()} == {1, 4, 5, 6, 8, 9, 10} and kept.columns == documents.columns
 
 
+def test_pages_of_one_template_are_compared_in_bounded_tasks(spark, monkeypatch):
+    rng, template, texts, largest = np.random.default_rng(5), prose(21, 300).split(), [], []
+    for k in range(400):
+        own = template[:] if k % 20 else texts[-1][:] if texts else template[:]
+        for at in rng.integers(0, 300, 7 if k % 20 else 1):
+            own[at] = f"own{k}x{at}"
+        texts.append(own)
+    sets = [{tuple(x[i:i + 3]) for i in range(298)} for x in texts]
+    expected = list(range(400))
+    for one, other in itertools.combinations(range(400), 2):
+        if 10 * len(sets[one] & sets[other]) >= 9 * len(sets[one] | sets[other]):
+            expected = [expected[one] if x == expected[other] else x for x in expected]
+
+    def measured(members, *rest, linked=shingle_join._linked):
+        largest.append(members.groupBy("task").count().agg(F.max("count")).first()[0])
+        return linked(members, *rest)
+
+    monkeypatch.setattr(shingle_join, "TASK_CLASSES", 64)
+    monkeypatch.setattr(shingle_join, "_linked", measured)
+    documents = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_groups(documents, 3, 90).collect()}
+    assert [found[k] for k in range(400)] == expected and 300 < len(set(expected)) < 400
+    assert len(largest) == 2 and max(largest) < 2 * 64
+
+
 def test_license_expressions():
     assert licenses.evaluate("MIT OR GPL-3.0-only") == ({"mit", "gpl"}, True)
     assert licenses.evaluate("(MIT or GPL-2.0) and Apache-2.0 with Some-exception") == ({"mit", "gpl", "apache"}, True)
