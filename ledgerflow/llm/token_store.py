@@ -75,7 +75,7 @@ def token_at(levels: list, at: int) -> int:
 
 
 def stem_and_marks(part: str) -> tuple[str, str]:
-    """A word and the punctuation after it, which the tokenizer always encodes apart; it ignores case."""
+    """A word and the punctuation after it, which the default tokenizer always encodes apart; it ignores case."""
     stem = part.rstrip(".,!?#*$%&|")
     if not stem or not stem[-1].isalnum():
         stem = part
@@ -83,9 +83,9 @@ def stem_and_marks(part: str) -> tuple[str, str]:
 
 
 class WordIds(dict):
-    """Ids of the text between spaces; new ones are encoded together.
+    """Ids that the default tokenizer gives the text between spaces; new ones are encoded together.
 
-    The tokenizer never joins text across a space or line break, so a
+    This tokenizer never joins text across a space or line break, so a
     document's ids are those of its parts in order.
     """
 
@@ -109,10 +109,24 @@ class WordIds(dict):
             yield np.array([*chain.from_iterable(map(self.__getitem__, words)), END_ID], np.uint32)
 
 
+class TextIds:
+    """Ids of whole texts, by any tokenizer."""
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+
+    def of(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text, with the end id."""
+        for found in self.tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False):
+            yield np.array([*found.ids, END_ID], np.uint32)
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None) -> None:
     """Encode every ``text`` and write the ids below ``path``, in ascending order of ``doc_id``.
 
-    ``tokenizer`` is the file of a tokenizer that splits at white space; the
+    ``tokenizer`` is the file of any tokenizer, which gets whole texts; the
     default is ``word_bpe_49k.json`` in the folder named by ``TOKENIZER_DIR``.
     A null text is empty and has the end id alone.  Rows without a doc_id come
     first; rows that repeat one follow each other in the order of their texts.
@@ -121,7 +135,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None)
         tokenizer_json = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, part = WordIds(tokenizer_json.value), TaskContext.get().partitionId()
+        words, part = (TextIds if tokenizer else WordIds)(tokenizer_json.value), TaskContext.get().partitionId()
         segment, ids, docs, size = 0, [], [], 0
 
         def closed() -> pd.DataFrame:

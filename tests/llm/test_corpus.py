@@ -239,6 +239,19 @@ def test_token_store(spark, documents, rows):
         start += len(ids)
 
 
+def test_token_store_with_a_tokenizer_that_heeds_case(spark, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "Word": 5, "word": 6, "Word.": 7}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "words.json"))
+    path = work_path(spark, "token-test")
+    token_store.write_tokens(spark.createDataFrame([(1, "Word word\nWord."), (2, None)], "doc_id long, text string"), path,
+                             str(tmp_path / "words.json"))
+    found = [tuple(r)[1:] for r in token_store.read_documents(spark, path).orderBy("doc_id").collect()]
+    assert found == [(0, 4, zlib.crc32(np.array([5, 6, 7, 1], "<u4").tobytes())), (4, 1, zlib.crc32(np.array([1], "<u4").tobytes()))]
+
+
 @pytest.mark.parametrize("job, label", [(toxicity.toxic_documents, "toxic"), (quality_model.good_documents, "quality")])
 def test_held_out_labels(spark, data_dir, job, label):
     documents, marks = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
