@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.llm import (decontamination, licenses, mixing, quality_model, quality_rules, shingle_join, token_store,
-                            toxicity, urls, warc)
+from ledgerflow.llm import (decontamination, licenses, manifest, mixing, quality_model, quality_rules, secret_scan, shingle_join,
+                            spelling, token_store, toxicity, urls, warc)
 from ledgerflow.session import prepare, work_path
 
 #: Host and folder rules for crawled pages.
@@ -73,3 +73,18 @@ def similar_groups(spark: SparkSession, root: str) -> DataFrame:
 def good_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, with a passage model learned from labels."""
     return quality_model.good_documents(_read(spark, root, "documents"), _read(spark, root, "labels"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where passwords, access keys and hexadecimal keys stand in every document, also encoded ones."""
+    return secret_scan.secret_spans(_read(spark, root, "documents"))
+
+
+def spelling_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent words with the spelling that each is a variant of."""
+    return spelling.spelling_groups(_read(spark, root, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A hash tree over all documents by source, with the proof of each."""
+    return manifest.dataset_manifest(_read(spark, root, "documents"))

@@ -203,7 +203,8 @@ def spelling_groups(documents: DataFrame, text: str = "text") -> DataFrame:
     ``n_near`` counts the near words.  ``form`` is the most frequent of them
     (ties: the first in code-point order) if it is ``DOMINANCE`` times as
     frequent as the word.  ``root`` is where the forms lead to, the word
-    itself if it has none.  Null texts have no words.
+    itself if it has none.  Null texts have no words, repeated rows count each,
+    and columns besides the text are ignored.  An empty table gives no rows.
     """
     words = stored(word_counts(documents, text), "spelling-words")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
