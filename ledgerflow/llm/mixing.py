@@ -77,31 +77,31 @@ def _packed(sized: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     """
     share = F.col("source_size") / F.greatest(F.sum("source_size").over(Window.partitionBy(F.lit(1))), F.lit(1))
     packs = F.greatest(F.lit(1), F.least(F.ceil(share * PACKS), F.floor(F.col("source_size") / (block_words * PACK_BLOCKS))))
-    placed = (sized.where("size > 0").join(sources.withColumn("packs", packs.cast("long")).select(
-                  F.col("source").alias("its_source"), "source_no", "packs"), F.col("source").eqNullSafe(F.col("its_source")))
-              .drop("its_source").withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
-              .withColumn("pack", F.pmod("lot", "packs")).drop("packs"))
-    ends = placed.withColumn("end", F.sum("size").over(
-        Window.partitionBy("source_no", "pack").orderBy("lot", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)))
-    lengths = (placed.groupBy("source_no", "pack").agg(F.ceil(F.sum("size") / block_words).alias("blocks"))
-               .withColumn("base", F.sum("blocks").over(Window.partitionBy("source_no").orderBy("pack")) - F.col("blocks")))
-    start = F.col("end") - F.col("size")
+    placed = (sized.where("size > 0").join(sources.withColumn("_packs", packs.cast("long")).select(
+                  F.col("source").alias("its_source"), "source_no", "_packs"), F.col("source").eqNullSafe(F.col("its_source")))
+              .drop("its_source").withColumn("_lot", F.xxhash64("doc_id", F.lit(seed)))
+              .withColumn("_pack", F.pmod("_lot", "_packs")).drop("_packs"))
+    ends = placed.withColumn("_end", F.sum("size").over(
+        Window.partitionBy("source_no", "_pack").orderBy("_lot", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)))
+    lengths = (placed.groupBy("source_no", "_pack").agg(F.ceil(F.sum("size") / block_words).alias("blocks"))
+               .withColumn("base", F.sum("blocks").over(Window.partitionBy("source_no").orderBy("_pack")) - F.col("blocks")))
+    start = F.col("_end") - F.col("size")
     first = F.floor(start / block_words)
-    cut = F.transform(numbers(first, F.floor((F.col("end") - 1) / block_words) - first + 1), lambda b: F.struct(
+    cut = F.transform(numbers(first, F.floor((F.col("_end") - 1) / block_words) - first + 1), lambda b: F.struct(
         b.alias("block"), F.greatest(b * block_words - start, F.lit(0)).alias("first_word"),
-        (F.least((b + 1) * block_words, F.col("end")) - F.greatest(b * block_words, start)).alias("n_words")))
-    pieces = ends.withColumn("cut", cut)
+        (F.least((b + 1) * block_words, F.col("_end")) - F.greatest(b * block_words, start)).alias("n_words")))
+    pieces = ends.withColumn("_cut", cut)
     if "text" in sized.columns:
-        parts = let(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)), lambda spaced: F.transform("cut", lambda c: F.array_join(
+        parts = let(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)), lambda spaced: F.transform("_cut", lambda c: F.array_join(
             F.slice(spaced, (c["first_word"] + 1).cast("int"), c["n_words"].cast("int")), "")))
-        pieces = pieces.withColumn("text", F.when(F.size("cut") == 1, F.array("text")).otherwise(parts))
+        pieces = pieces.withColumn("text", F.when(F.size("_cut") == 1, F.array("text")).otherwise(parts))
     else:
         pieces = pieces.withColumn("text", F.array())
     kept = [c for c in sized.columns if c != "text"]
-    pieces = (pieces.join(lengths.select("source_no", "pack", "base"), ["source_no", "pack"])
-              .select(*kept, "source_no", "base", F.explode(F.arrays_zip("cut", "text")).alias("piece"))
-              .select(*kept, "source_no", (F.col("base") + F.col("piece.cut.block")).alias("block"),
-                      "piece.cut.first_word", "piece.cut.n_words", "piece.text"))
+    pieces = (pieces.join(lengths.select("source_no", "_pack", "base"), ["source_no", "_pack"])
+              .select(*kept, "source_no", "base", F.explode(F.arrays_zip("_cut", "text")).alias("_piece"))
+              .select(*kept, "source_no", (F.col("base") + F.col("_piece._cut.block")).alias("block"),
+                      "_piece._cut.first_word", "_piece._cut.n_words", "_piece.text"))
     return (pieces if "text" in sized.columns else pieces.drop("text"),
             lengths.groupBy("source_no").agg(F.sum("blocks").alias("blocks")))
 
@@ -144,13 +144,20 @@ def mix_sources(documents: DataFrame, block_words: int = 64, shard_blocks: int =
 
 
 def words_taken(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Per document: size, its source's size and target, and how many of its words the mix takes."""
-    sized = documents.select("doc_id", "source", F.size(words(F.col(text))).cast("long").alias("size"))
+    """Per document: size, its source's size and target, how many of its words the mix takes, and in how many shards they are.
+
+    Every row counts for itself, also if others have the same doc_id or it has none.
+    """
+    # Texts are measured once; what follows reads a narrow table, whose row numbers stay the same.
+    sized = stored(documents.select("doc_id", "source", F.size(words(F.col(text))).cast("long").alias("size"))
+                   .withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
     sources = stored(source_targets(sized), "mix-sources")
     targets = sources.select(F.col("source").alias("its_source"), "source_size", "target")
-    taken = mix_sources(sized, sources=sources).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return (sized.join(targets, F.col("source").eqNullSafe(F.col("its_source"))).join(taken, "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+    taken = (mix_sources(sized, sources=sources).groupBy("row", "shard").agg(F.sum("n_words").alias("n_words"))
+             .groupBy("row").agg(F.sum("n_words").alias("taken"), F.count("*").alias("shards")))
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return (sized.join(targets, F.col("source").eqNullSafe(F.col("its_source"))).join(taken, "row", "left")
+            .select("doc_id", "size", "source_size", "target", number("taken"), number("shards")))
 
 
 def mixed_documents(documents: DataFrame, block_words: int = 1024) -> DataFrame:

@@ -19,7 +19,6 @@ others need no comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from math import ceil, floor, log, log2
 
 import numpy as np
@@ -40,7 +39,7 @@ TASK_CLASSES = 1024
 #: Coordinates of a point, and children of a node of the tree.
 AXES, FANOUT = 32, 16
 #: Words whose hashes a task remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 ODD, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -73,7 +72,6 @@ class WordHashes(dict):
         return np.unique(_mixed(total))
 
 
-@cache
 def groupings(n: int, percent: int) -> dict[int, int]:
     """How many groups to compare, by bits of a group's number, so that a set of ``n`` shingles meets all similar sets.
 
@@ -91,10 +89,22 @@ def groupings(n: int, percent: int) -> dict[int, int]:
     return found
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+class Groupings(dict):
+    """The groupings of sets by their size, computed when first asked for."""
+
+    def __init__(self, percent: int):
+        super().__init__()
+        self.percent = percent
+
+    def __missing__(self, n: int) -> dict[int, int]:
+        value = self[n] = groupings(n, self.percent)
+        return value
+
+
+def signatures(shingles: np.ndarray, known: Groupings) -> np.ndarray:
     """One hash for each compared group that isn't empty."""
     found, weights = [np.empty(0, np.uint64)], (_mixed(shingles) >> np.uint64(11)).astype(float)
-    for bits, groups in groupings(len(shingles), percent).items():
+    for bits, groups in known[len(shingles)].items():
         names = _mixed(np.arange(groups, dtype=np.uint64) + np.uint64(bits << 32))
         rounds = np.arange(ceil(groups / 2 ** bits))
         group = (shingles * (names[rounds, None] | np.uint64(1))) >> np.uint64(64 - bits)
@@ -218,13 +228,13 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     has a row in the result; rows that share a doc_id count as one document.
     """
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordHashes()
+        words, known = WordHashes(), Groupings(percent)
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 shingles = words.shingles(text, size)
                 rows.append((len(shingles), *(int(x.view(np.int64)) for x in (shingles.sum(dtype=np.uint64), _mixed(shingles).sum(dtype=np.uint64))),
-                             signatures(shingles, percent)))
+                             signatures(shingles, known)))
             yield pd.concat([batch[["doc_id"]], pd.DataFrame(rows, columns=["n_shingles", "key", "key2", "signatures"])], axis=1)
 
     sets = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(

@@ -156,6 +156,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         for at in range(0, len(asking), ASKED):
             some = asking.iloc[at:at + ASKED]
             who, whom = index.near([turn(w) for w in some["word"]])
+            if not len(who):
+                continue
             near = [turn(index.words[k]) for k in whom]
             yield pd.DataFrame({"word": some["word"].to_numpy()[who], "n": some["n"].to_numpy()[who],
                                 "near": near, "near_n": [counts[w] for w in near]})

@@ -10,6 +10,7 @@ marks before it.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 END_ID = 1
 #: A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 20
-#: Words whose ids a task remembers.
-CACHED_WORDS = 600_000
+#: Words whose ids a task remembers, and words encoded as one text.
+CACHED_WORDS, JOINED = 200_000, 2000
 #: Texts encoded together.
 TEXTS = 500
 #: Marks between two entries of a rank directory.
@@ -74,8 +75,25 @@ def token_at(levels: list, at: int) -> int:
     return value
 
 
+#: How a tokenizer prepares texts if it ignores case and never joins anything across white space.
+NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]}
+SPLIT = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+#: What marks a token that ends a word.
+WORD_END = "</w>"
+
+
+def by_words(tokenizer_json: str) -> bool:
+    """Whether a tokenizer encodes each word by itself, so that ``WordIds`` gives the ids of whole texts."""
+    found = json.loads(tokenizer_json)
+    return (found["normalizer"] == NORMALIZER and found["pre_tokenizer"] == SPLIT and not found["post_processor"]
+            and found["model"].get("end_of_word_suffix") == WORD_END and not found["model"].get("dropout"))
+
+
 def stem_and_marks(part: str) -> tuple[str, str]:
-    """A word and the punctuation after it, which the default tokenizer always encodes apart; it ignores case."""
+    """A word and the punctuation after it, which are encoded apart."""
     stem = part.rstrip(".,!?#*$%&|")
     if not stem or not stem[-1].isalnum():
         stem = part
@@ -83,30 +101,50 @@ def stem_and_marks(part: str) -> tuple[str, str]:
 
 
 class WordIds(dict):
-    """Ids that the default tokenizer gives the text between spaces; new ones are encoded together.
-
-    This tokenizer never joins text across a space or line break, so a
-    document's ids are those of its parts in order.
-    """
+    """Ids of the text between spaces, as bytes, by a tokenizer for which ``by_words`` holds; new words are encoded together."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.last[number] = token.endswith(WORD_END)
+
+    def encoded(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of distinct words; those of letters alone are encoded as one text and cut where a word ends."""
+        plain, rest = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        for at in range(0, len(plain), JOINED):
+            some = plain[at:at + JOINED]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.last[ids]) + 1)
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                yield from ((word, data[start:end]) for word, start, end in zip(some, [0, *ends.tolist()], ends.tolist()))
+            else:
+                # Some letters become several words when they are normalised.
+                rest += some
+        for at in range(0, len(rest), JOINED):
+            some = rest[at:at + JOINED]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                yield word, np.array(found.ids, "<u4").tobytes()
 
     def of(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, with the end id."""
         parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
         asked = set(chain.from_iterable(parts))
-        if len(self) + len(asked) > CACHED_WORDS:
+        if len(self) > CACHED_WORDS:
+            # Frequent words are among those asked for just now.
+            kept = {part: self[part] for part in asked & self.keys()}
             self.clear()
+            self.update(kept)
         pieces = {part: stem_and_marks(part) for part in asked - self.keys()}
-        new = list({x for pair in pieces.values() for x in pair} - self.keys())
-        self.update(zip(new, (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        self.update({part: self[stem] + self[marks] for part, (stem, marks) in pieces.items()})
+        self.update(self.encoded(list({x for pair in pieces.values() for x in pair} - self.keys())))
+        self.update({part: self[stem] + self[marks] for part, (stem, marks) in pieces.items() if marks or part != stem})
+        end = np.array([END_ID], "<u4").tobytes()
         for words in parts:
-            yield np.array([*chain.from_iterable(map(self.__getitem__, words)), END_ID], np.uint32)
+            yield np.frombuffer(b"".join(map(self.__getitem__, words)) + end, "<u4")
 
 
 class TextIds:
@@ -126,20 +164,20 @@ class TextIds:
 def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None) -> None:
     """Encode every ``text`` and write the ids below ``path``, in ascending order of ``doc_id``.
 
-    ``tokenizer`` is the file of any tokenizer, which gets whole texts; the
-    default is ``word_bpe_49k.json`` in the folder named by ``TOKENIZER_DIR``.
+    ``tokenizer`` is the file of any tokenizer; the default is ``word_bpe_49k.json`` in the folder named by ``TOKENIZER_DIR``.
     A null text is empty and has the end id alone.  Rows without a doc_id come
     first; rows that repeat one follow each other in the order of their texts.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        tokenizer_json = documents.sparkSession.sparkContext.broadcast(file.read())
+        content = file.read()
+    tokenizer_json, encoder = documents.sparkSession.sparkContext.broadcast(content), WordIds if by_words(content) else TextIds
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, part = (TextIds if tokenizer else WordIds)(tokenizer_json.value), TaskContext.get().partitionId()
-        segment, ids, docs, size = 0, [], [], 0
+        words, part = encoder(tokenizer_json.value), TaskContext.get().partitionId()
+        segment, before, ids, docs, size = 0, 0, [], [], 0
 
         def closed() -> pd.DataFrame:
-            return pd.DataFrame({"part": [part], "segment": [segment], "n_ids": [size], "doc_ids": [docs],
+            return pd.DataFrame({"part": [part], "segment": [segment], "before": [before], "n_ids": [size], "doc_ids": [docs],
                                  "lengths": [[len(x) for x in ids]], "levels": [pack(np.concatenate(ids))]})
 
         texts = (batch.iloc[at:at + TEXTS] for batch in batches for at in range(0, len(batch), TEXTS))
@@ -150,28 +188,36 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None)
                 size += len(ids[-1])
                 if size >= SEGMENT_IDS:
                     yield closed()
-                    segment, ids, docs, size = segment + 1, [], [], 0
+                    segment, before, ids, docs, size = segment + 1, before + size, [], [], 0
         if ids:
             yield closed()
 
     (documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInPandas(encoded, f"part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, levels {LEVELS}")
+     .mapInPandas(encoded, f"part int, segment int, before long, n_ids long, doc_ids array<long>, lengths array<long>, levels {LEVELS}")
      .write.parquet(path))
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
     """The segments of a token store with ``start``, the number of ids before each."""
     segments = spark.read.parquet(path)
-    starts = segments.select("part", "segment", (F.sum("n_ids").over(Window.orderBy("part", "segment")) - F.col("n_ids")).alias("start"))
-    return segments.join(starts, ["part", "segment"])
+    # One row for each task that wrote, so the table of parts stays small.
+    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("all"))
+    first = F.sum("all").over(Window.partitionBy(F.lit(0)).orderBy("part")) - F.col("all")
+    return (segments.join(F.broadcast(parts.select("part", first.alias("first"))), "part")
+            .withColumn("start", F.col("first") + F.col("before")).drop("first", "before"))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Per stored document: doc_id, start, n_tokens and the CRC-32 of its ids as little-endian 32-bit integers."""
+    """Per stored document: doc_id, start, n_tokens and the CRC-32 of its ids as little-endian 32-bit integers.
+
+    Each document's last token is also read by its place alone; the job fails if it isn't the end id.
+    """
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start, docs, lengths, levels in batch.itertuples(index=False):
                 ids, ends = unpack(levels).astype("<u4"), np.cumsum(lengths)
+                if any(token_at(levels, end - 1) != END_ID for end in ends.tolist()):
+                    raise ValueError(f"a document of the segment from token {start} on has no end")
                 yield pd.DataFrame({
                     "doc_id": pd.array(docs, "Int64") if None in docs else docs, "start": start + ends - lengths, "n_tokens": lengths,
                     "ids_crc32": [zlib.crc32(ids[end - size:end]) for end, size in zip(ends, lengths)]})

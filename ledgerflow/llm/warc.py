@@ -10,6 +10,7 @@ holds one record at a time.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import re
 from collections.abc import Iterator
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 
 MARK = b"WARC/1.1\r\n"
 #: The longest chunk and the longest block of one record, in bytes.
-CHUNK, SEGMENT = 1 << 16, 1 << 20
+CHUNK, SEGMENT = 1 << 13, 1 << 15
 #: Payloads of at least this many bytes are stored once.
 REVISIT_BYTES = 0
+#: Says that a revisit's payload equals the one it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
 
@@ -61,35 +64,38 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return MARK + lines.encode() + b"\r\n" + block
 
 
-def records(page: int, payload: bytes, name: str, response: int) -> Iterator[bytes]:
+def records(page: int, url: str | None, payload: bytes, name: str, response: int, date: str) -> Iterator[bytes]:
     """A page's records: a response in as many segments as it needs, or a revisit of an earlier response."""
     ident = f"<urn:page:{page}:{name}>"
-    fields = {"WARC-Record-ID": ident, "WARC-Payload-Digest": f"sha1:{name}"}
+    target = {"WARC-Date": date, "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url or f"urn:page:{page}")}
+    content = {"Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": f"sha1:{name}"}
     if page != response:
         head = HEAD + b"Content-Length: %d\r\n\r\n" % len(payload)
-        yield _record({"WARC-Type": "revisit", **fields, "WARC-Refers-To": f"<urn:page:{response}:{name}>"}, head)
+        yield _record({"WARC-Type": "revisit", "WARC-Record-ID": ident, **target, **content, "WARC-Profile": SAME_PAYLOAD,
+                       "WARC-Refers-To": f"<urn:page:{response}:{name}>"}, head)
         return
     block = HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + framed(payload)
     cuts = range(0, len(block), SEGMENT)
-    if len(cuts) == 1:
-        yield _record({"WARC-Type": "response", **fields}, block)
-        return
     for k, cut in enumerate(cuts, 1):
-        own = ({"WARC-Type": "response", **fields} if k == 1 else
-               {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page}:{name}:{k}>", "WARC-Segment-Origin-ID": ident})
-        last = {"WARC-Segment-Total-Length": len(block)} if k == len(cuts) else {}
-        yield _record({**own, "WARC-Segment-Number": k, **last}, block[cut:cut + SEGMENT])
+        own = ({"WARC-Type": "response", "WARC-Record-ID": ident, **target, **content} if k == 1 else
+               {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page}:{name}:{k}>", **target, "WARC-Segment-Origin-ID": ident})
+        number = {"WARC-Segment-Number": k} if len(cuts) > 1 else {}
+        last = {"WARC-Segment-Total-Length": len(block)} if number and k == len(cuts) else {}
+        yield _record({**own, **number, **last}, block[cut:cut + SEGMENT])
 
 
-def write_archive(pages: DataFrame, path: str) -> None:
-    """Write ``page_id`` and ``html`` of every row as WARC records below ``path``, which must not exist.
+def write_archive(pages: DataFrame, path: str, date: dt.datetime | None = None) -> None:
+    """Write ``page_id``, ``html`` and any ``url`` of every row as WARC records below ``path``, which must not exist.
 
+    ``date`` is when the pages were fetched; the default is the time of writing.
+    A page without a url is named by its page_id.
     A null html is an empty payload.  Of equal payloads that of the smallest
     page_id is stored and the others refer to it.  Rows without a page_id are
     left out, as no record can name them.  Rows that repeat both page_id and
     html are written once; a page_id with several htmls has a record for each.
     """
-    named = (pages.where("page_id is not null").select("page_id", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    url = F.col("url").cast("string") if "url" in pages.columns else F.lit(None).cast("string").alias("url")
+    named = (pages.where("page_id is not null").select("page_id", url, F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
              .withColumn("name", F.sha1("payload")))
     first = (named.groupBy("name", "page_id").count()
              .groupBy(F.col("name").alias("its_name")).agg(F.min("page_id").alias("response"), F.max("count").alias("copies")))
@@ -97,12 +103,14 @@ def write_archive(pages: DataFrame, path: str) -> None:
     joined = named.join(first, F.col("name") == F.col("its_name"))
     # Only payloads that a page repeats are compared by page, so that no other is shuffled for it.
     placed = joined.where("copies = 1").union(joined.where("copies > 1").dropDuplicates(["name", "page_id"])).select(
-        "page_id", "payload", F.when(repeated, F.col("response")).otherwise(F.col("page_id")).alias("response"))
+        "page_id", "url", "payload", F.when(repeated, F.col("response")).otherwise(F.col("page_id")).alias("response"))
+
+    when = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"record": [r for page, payload, response in batch.itertuples(index=False)
-                                           for r in records(page, payload, digest(payload), response)]})
+            yield pd.DataFrame({"record": [r for page, url, payload, response in batch.itertuples(index=False)
+                                           for r in records(page, url, payload, digest(payload), response, when)]})
 
     (placed.mapInPandas(made, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))

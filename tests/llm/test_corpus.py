@@ -114,12 +114,12 @@ def test_every_accepted_overlap_is_found(spark):
 
 @pytest.mark.parametrize("percent", [80, 90])
 def test_barely_similar_sets_share_a_group(percent):
-    rng = np.random.default_rng(percent)
+    rng, known = np.random.default_rng(percent), shingle_join.Groupings(percent)
     for common in (9, 40, 250, 3000):
         differ = common * (100 - percent) // percent
         shingles = rng.integers(0, 2 ** 64, common + differ, dtype=np.uint64)
         one, other = np.sort(shingles[:common + differ // 2]), np.sort(np.delete(shingles, range(common, common + differ // 2)))
-        assert len(np.intersect1d(shingle_join.signatures(one, percent), shingle_join.signatures(other, percent)))
+        assert len(np.intersect1d(shingle_join.signatures(one, known), shingle_join.signatures(other, known)))
 
 
 @pytest.mark.parametrize("parts", [1024, 2])
@@ -265,3 +265,25 @@ def test_held_out_labels(spark, data_dir, job, label):
 def test_labels_held_out(spark):
     ids = spark.range(50).select(F.col("id").alias("doc_id"), labels.held_out(F.col("id")).alias("held"))
     assert all(r.held == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in ids.collect())
+
+
+def test_records_have_the_mandatory_fields(monkeypatch):
+    monkeypatch.setattr(warc, "SEGMENT", 100)
+    always = {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length"}
+    more = {"response": {"WARC-Target-URI", "Content-Type"}, "revisit": {"WARC-Target-URI", "WARC-Profile"},
+            "continuation": {"WARC-Target-URI", "WARC-Segment-Number", "WARC-Segment-Origin-ID"}}
+    page = lambda number, url: warc.records(number, url, b"x" * 300, warc.digest(b"x" * 300), 1, "2024-01-02T03:04:05Z")
+    for record in [*page(1, "http://a.example/b c"), *page(2, None)]:
+        head = record.split(b"\r\n\r\n")[0].decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in head[1:])
+        assert head[0] == "WARC/1.1" and always | more[fields["WARC-Type"]] <= fields.keys() and " " not in fields["WARC-Target-URI"]
+
+
+def test_rows_that_share_an_id_are_mixed_each(spark):
+    rows = [(7, "a", prose(3, 200)), (7, "a", prose(3, 200)), (7, "a", prose(4, 500)), (None, "b", prose(5, 90)), (None, "b", prose(6, 110))]
+    found = mixing.words_taken(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert sorted(r.size for r in found) == [90, 110, 200, 200, 500]
+    assert all(0 < r.taken <= 3 * r.size and r.shards > 0 for r in found)
+    for source_size in (900, 200):
+        own = [r for r in found if r.source_size == source_size]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 64

@@ -65,6 +65,11 @@ def test_large_groups_are_divided(spark, monkeypatch):
     assert found_groups(spark, texts) == plain_groups(texts)
 
 
+def test_words_without_partners(spark):
+    texts = ["separate words altogether " * 6]
+    assert found_groups(spark, texts) == plain_groups(texts)
+
+
 def test_no_words(spark):
     assert found_groups(spark, [None, "", "a b c"]) == []
     assert spelling.spelling_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
