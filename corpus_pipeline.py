@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm import decontamination, mixing, quality_rules, shingle_join, token_store
-from ledgerflow.session import stored, work_path
+from ledgerflow.session import prepare, stored, work_path
 
 #: Any text with a word may stay if it is written well: no least length here, and only longer texts are judged by repetition.
 RULES = (quality_rules.Rule("n_words", least=1), quality_rules.Rule("repeat_share", most=0.5, from_words=50),
@@ -24,6 +24,7 @@ def good_writing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
+    prepare(spark)
     return shingle_join.without_near_copies(docs, size=5, percent=80)
 
 
@@ -39,7 +40,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the mix as token ids and list what was stored."""
-    path = work_path(spark, "corpus-tokens")
+    path = work_path(prepare(spark), "corpus-tokens")
     token_store.write_tokens(docs, path)
     return token_store.read_documents(spark, path)
 
