@@ -273,11 +273,11 @@ class Fields:
         return F.when(~self.is_null(key), self.value(key).try_cast("string"))
 
     def render(self, key: str) -> Column:
-        """Cell text: strings as is, whole numbers as integers, booleans lower-case, else JSON."""
+        """Cell text: strings as is, whole numbers as integers, booleans as True or False, else JSON."""
         v, k = self.value(key), self.kind(key)
         d = v.try_cast("double")
         return (F.when(self.is_null(key), F.lit(None).cast("string"))
                 .when(k == "STRING", v.cast("string"))
-                .when(k == "BOOLEAN", F.lower(v.cast("string")))
+                .when(k == "BOOLEAN", F.initcap(v.cast("string")))
                 .when(self.is_number(key) & (d == F.floor(d)), v.try_cast("decimal(38,0)").cast("string"))
                 .otherwise(F.to_json(v)))

@@ -24,6 +24,15 @@ def money_text(amount: Column) -> Column:
     return cents_exact(amount).cast("string")
 
 
+def plain_text(amount: Column) -> Column:
+    """The shortest decimal text of a double, without an exponent and with at least one decimal place."""
+    text = amount.cast("string")
+    # Trailing zeros go, but for one behind the point.
+    written = F.coalesce(*(text.try_cast(kind).cast("string") for kind in ("decimal(38,17)", "decimal(38,0)")))
+    whole = F.when(F.contains(written, F.lit(".")), written).otherwise(F.concat(written, F.lit(".0")))
+    return F.when(F.contains(text, F.lit("E")), F.regexp_replace(whole, r"(\.\d+?)0+$", "$1")).otherwise(text)
+
+
 def amount_category(amount: Column) -> Column:
     """small below 100, medium below 1000, else large."""
     return (F.when(amount < 100, F.lit("small"))

@@ -275,7 +275,8 @@ def customer_amount_percentiles(df: DataFrame) -> DataFrame:
 
 
 def word_count(df: DataFrame, column: str) -> DataFrame:
-    """Words split on runs of white space, lower-cased, counted."""
+    """Words split on runs of white space, lower-cased letter by letter, counted."""
     words = F.split(F.col(column), r"(?U)\s+")
     return (df.select(F.explode(words).alias("w")).where(F.col("w") != "")
-            .groupBy(F.lower("w").alias("word")).agg(F.count("*").alias("count")))
+            # These two letters are the ones that ``lower`` maps by their surroundings or to two characters.
+            .groupBy(F.lower(F.translate("w", "\u0130\u03a3", "i\u03c3")).alias("word")).agg(F.count("*").alias("count")))

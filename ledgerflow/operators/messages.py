@@ -245,6 +245,8 @@ SECTION_KEYS = {
     "payment_analysis": ["amount_category", "amount_cents", "is_high_value"],
     "account_analysis": ["accounts_match", "account_prefix", "is_internal"],
 }
+# Those of them that are booleans.
+FLAGS = {"is_high_value", "accounts_match", "is_internal"}
 
 
 def state_key() -> Column:
@@ -254,18 +256,23 @@ def state_key() -> Column:
 
 
 def state_cells() -> Column:
-    """Array of (family, qualifier, value) cells of an enriched payment; null values included."""
+    """Array of (family, qualifier, value) cells of an enriched payment; null values included.
+
+    Values are text as the state table stores it: an amount as 598.6 or 1000.0, a boolean as True or False.
+    """
 
     def cell(family: str, qualifier: str, value: Column) -> Column:
         return F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
                         value.cast("string").alias("value"))
 
     cells = [cell("transaction_info", q, F_.render(q)) for q in ("transaction_id", "payment_type")]
-    cells.append(cell("transaction_info", "amount", money.money_text(F.col("_amount"))))
+    cells.append(cell("transaction_info", "amount", money.plain_text(F.col("_amount"))))
     cells += [cell("transaction_info", q, F_.render(q)) for q in ("currency", "timestamp", "status")]
     cells += [cell("account_info", q, F_.render(q)) for q in ("sender_account", "receiver_account", "customer_id")]
     for section, keys in SECTION_KEYS.items():
-        cells += [cell("metadata", f"{section}:{k}", F.col(f"_sections.{section}.{k}")) for k in keys]
+        for k in keys:
+            value = F.col(f"_sections.{section}.{k}")
+            cells.append(cell("metadata", f"{section}:{k}", F.initcap(value.cast("string")) if k in FLAGS else value))
     return F.array(*cells)
 
 

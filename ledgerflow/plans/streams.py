@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerflow.operators import aggregates as A
+from ledgerflow.schemas import TABLE_SCHEMAS
 from ledgerflow.session import work_path
 from ledgerflow.sources import sinks
 from ledgerflow.sources.tables import MAX_FILES_PER_TRIGGER, read_stream, read_table
@@ -42,13 +43,28 @@ def _run_update(spark: SparkSession, stream: DataFrame, name: str, keys: list[st
     return S.latest_per_key(spark.read.schema(written).parquet(out), keys)
 
 
-def deduplicate_messages(spark, root, max_files=MAX_FILES_PER_TRIGGER):
-    """The raw message stream with redelivered copies dropped, also across restarts."""
-    base = work_path(spark, "deduplicated-messages")
-    stream = S.deduplicate(read_stream(spark, root, "payment_messages", max_files))
-    runner.run(stream.select("message_id", "data", "attributes", "publish_time"), f"{base}/checkpoint",
-               path=f"{base}/messages")
-    return spark.read.parquet(f"{base}/messages").select("message_id", "data", "attributes", "publish_time")
+def deduplicate_messages(spark, root, max_files=MAX_FILES_PER_TRIGGER, output=None):
+    """The raw message stream with redelivered copies dropped, also across restarts.
+
+    A copy repeats its original's publish time, so the table of messages
+    written so far, in folders by publish day, tells whether a message is new:
+    each batch reads only the ids of the days that it touches.  No id has to be
+    remembered for long, and a first delivery is kept however late it comes.
+    """
+    base = output or work_path(spark, "deduplicated-messages")
+    columns = ["message_id", "data", "attributes", "publish_time"]
+    written = T.StructType([*TABLE_SCHEMAS["payment_messages"].fields, T.StructField("publish_day", T.DateType()), T.StructField("batch_id", T.LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.select(*columns).dropDuplicates(["message_id"]).withColumn("publish_day", F.to_date("publish_time"))
+        if batch_id:
+            # A batch that is tried again ignores what it wrote itself.
+            earlier = spark.read.schema(written).parquet(f"{base}/messages").where(F.col("batch_id") < batch_id)
+            fresh = fresh.join(earlier.select("publish_day", "message_id"), ["publish_day", "message_id"], "left_anti").select(*columns, "publish_day")
+        sinks.append_rows(fresh, f"{base}/messages", batch_id, ["publish_day"])
+
+    runner.run(read_stream(spark, root, "payment_messages", max_files), f"{base}/checkpoint", foreach_batch=write, trigger=REPLAY)
+    return spark.read.schema(written).parquet(f"{base}/messages").select(*columns)
 
 
 def tumbling_count(spark, root, size=dt.timedelta(seconds=10), delay=None, max_files=MAX_FILES_PER_TRIGGER):
@@ -72,8 +88,12 @@ def running_count(spark, root, max_files=MAX_FILES_PER_TRIGGER):
 
 
 def live_monitor(spark, root, size=dt.timedelta(seconds=60), step=dt.timedelta(seconds=5),
-                 delay=dt.timedelta(days=45), max_files=MAX_FILES_PER_TRIGGER):
-    """The fifteen monitoring measures per 60-second window refreshed every 5 seconds."""
+                 delay=None, max_files=MAX_FILES_PER_TRIGGER):
+    """The fifteen monitoring measures per 60-second window refreshed every 5 seconds.
+
+    No row is dropped, however late it comes, unless ``delay`` sets a watermark
+    that lets a live job forget old windows.
+    """
     stream = S.monitor_windows(read_stream(spark, root, "payments", max_files), size, step, delay)
     return _run_update(spark, stream, "live-monitor", ["window_start"]).select("window_start", *A.MONITOR_COLUMNS)
 
@@ -141,12 +161,12 @@ PANE_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
 PANE_STATE = T.StructType([T.StructField("count", T.LongType()), T.StructField("emitted", T.IntegerType())])
 
 
-def count_panes(n: int, size_us: int):
-    """The per-window state function: emit full panes early, the last pane at the watermark."""
+def count_panes(n: int, size_us: int | None):
+    """The per-window state function: emit full panes early, and the last pane at the watermark if ``size_us`` is given."""
 
     def step(key, batches, state):
         (window_start,) = key
-        if state.hasTimedOut:
+        if size_us is not None and state.hasTimedOut:
             count, emitted = state.get
             state.remove()
             yield pd.DataFrame({"window_start": [window_start], "pane_index": [emitted + 1],
@@ -161,30 +181,33 @@ def count_panes(n: int, size_us: int):
             emitted += 1
             rows.append((window_start, emitted, n, False))
         state.update((count, emitted))
-        end_ms = int(pd.Timestamp(window_start).timestamp() * 1000) + size_us // 1000
-        state.setTimeoutTimestamp(end_ms)
+        if size_us is not None:
+            end_ms = int(pd.Timestamp(window_start).timestamp() * 1000) + size_us // 1000
+            state.setTimeoutTimestamp(end_ms)
         if rows:
             yield pd.DataFrame(rows, columns=["window_start", "pane_index", "pane_count", "is_final"])
 
     return step
 
 
-def early_panes_by_count(spark, root, size=dt.timedelta(seconds=60), n=10, delay=dt.timedelta(days=30),
+def early_panes_by_count(spark, root, size=dt.timedelta(seconds=60), n=10, delay=None,
                          max_files=MAX_FILES_PER_TRIGGER):
     """Per window, a pane of every n messages and a final pane with the remainder.
 
     Panes are cut by a stateful operator keyed by window: full panes leave as
-    soon as the window holds more rows, and the final pane when the
-    watermark passes the window's end.  Windows still open when a bounded
-    replay ends are closed from the input's window counts.
+    soon as the window holds more rows.  Windows still open when a bounded
+    replay ends are closed from the input's window counts, so no row is lost,
+    however late it comes.  A live job may set ``delay``: then the final pane
+    leaves when the watermark passes the window's end, and later rows are dropped.
     """
     base = work_path(spark, "early-panes-count")
     size_us = int(size.total_seconds() * 1_000_000)
-    stream = (read_stream(spark, root, "payment_messages", max_files)
-              .withWatermark("publish_time", S.seconds(delay))
+    messages = read_stream(spark, root, "payment_messages", max_files)
+    stream = ((messages if delay is None else messages.withWatermark("publish_time", S.seconds(delay)))
               .select(F.window("publish_time", S.seconds(size)).start.alias("window_start"), "publish_time"))
     panes = stream.groupBy("window_start").applyInPandasWithState(
-        count_panes(n, size_us), PANE_SCHEMA, PANE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        count_panes(n, None if delay is None else size_us), PANE_SCHEMA, PANE_STATE, "append",
+        GroupStateTimeout.NoTimeout if delay is None else GroupStateTimeout.EventTimeTimeout)
     runner.run(panes, f"{base}/checkpoint", path=f"{base}/panes")
     emitted = spark.read.schema(PANE_SCHEMA).parquet(f"{base}/panes")
     totals = (read_table(spark, root, "payment_messages")

@@ -133,6 +133,11 @@ def test_layout_keys(spark, data_dir, scale, tmp_path):
         assert keys == sorted(keys, key=lambda k: k.encode())
 
 
+def _shortest(amount):
+    text = f"{decimal.Decimal(repr(amount)):f}"
+    return text if "." in text else text + ".0"
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_enriched_payment_cells(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
@@ -143,7 +148,7 @@ def test_enriched_payment_cells(spark, data_dir, scale):
         if v is None:
             return None
         if isinstance(v, bool):
-            return "true" if v else "false"
+            return "True" if v else "False"
         if isinstance(v, str):
             return v
         if isinstance(v, (int, float)) and float(v).is_integer():
@@ -166,7 +171,7 @@ def test_enriched_payment_cells(spark, data_dir, scale):
         key = f"{cust}#{ts.replace(' ', 'T')}#{ptype}"
         cells = [("transaction_info", "transaction_id", render(obj.get("transaction_id"))),
                  ("transaction_info", "payment_type", render(ptype)),
-                 ("transaction_info", "amount", _money(amount)),
+                 ("transaction_info", "amount", _shortest(amount)),
                  ("transaction_info", "currency", render(obj.get("currency"))),
                  ("transaction_info", "timestamp", render(ts)),
                  ("transaction_info", "status", render(obj.get("status"))),
