@@ -139,8 +139,10 @@ class WordIds(dict):
             kept = {part: self[part] for part in asked & self.keys()}
             self.clear()
             self.update(kept)
-        pieces = {part: stem_and_marks(part) for part in asked - self.keys()}
-        self.update(self.encoded(list({x for pair in pieces.values() for x in pair} - self.keys())))
+        new = asked - self.keys()
+        plain = {part for part in new if part.isalpha() and part.islower()}
+        pieces = {part: stem_and_marks(part) for part in new - plain}
+        self.update(self.encoded(list(plain.union(*pieces.values()) - self.keys())))
         self.update({part: self[stem] + self[marks] for part, (stem, marks) in pieces.items() if marks or part != stem})
         end = np.array([END_ID], "<u4").tobytes()
         for words in parts:
