@@ -27,7 +27,7 @@ END_ID = 1
 #: A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 20
 #: Words whose ids a task remembers, and words encoded as one text.
-CACHED_WORDS, JOINED = 200_000, 2000
+CACHED_WORDS, JOINED = 400_000, 2000
 #: Texts encoded together.
 TEXTS = 500
 #: Marks between two entries of a rank directory.
