@@ -132,12 +132,13 @@ def close_on_watermark(spark, root, size=dt.timedelta(minutes=10), delay=dt.time
     return spark.read.parquet(f"{base}/windows")
 
 
-def early_panes_by_time(spark, root, size=dt.timedelta(seconds=30), every=dt.timedelta(seconds=5), trigger=None,
+def early_panes_by_time(spark, root, size=dt.timedelta(seconds=30), every=None,
                         max_files=MAX_FILES_PER_TRIGGER):
     """Per window, a pane at each processing-time firing holding only the rows new since the last one.
 
-    Each micro-batch is one firing (every ``every`` when running live); its
-    rows are counted per window and written as that firing's pane.
+    Each micro-batch is one firing; its rows are counted per window and written
+    as that firing's pane.  With ``every``, such as five seconds, the job runs
+    live and fires that often; without it, it reads what is there and ends.
     """
     base = work_path(spark, "early-panes-time")
     stream = read_stream(spark, root, "payment_messages", max_files)
@@ -149,8 +150,8 @@ def early_panes_by_time(spark, root, size=dt.timedelta(seconds=30), every=dt.tim
             F.col("w.start").alias("window_start"), F.lit(int(batch_id)).alias("firing"), "pane_count")
         sinks.append_rows(panes, out, batch_id)
 
-    trig = trigger or REPLAY
-    runner.run(stream, f"{base}/checkpoint", foreach_batch=fire, trigger=trig)
+    trigger = REPLAY if every is None else {"processingTime": f"{int(every.total_seconds() * 1000)} milliseconds"}
+    runner.run(stream, f"{base}/checkpoint", foreach_batch=fire, trigger=trigger)
     return spark.read.schema("window_start timestamp, firing int, pane_count long").parquet(out)
 
 
