@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import json as js
 from ledgerflow.functions import money, times
 from ledgerflow.operators.payments import in_lookback
-from ledgerflow.operators.ranking import exact_percentiles, running_totals
+from ledgerflow.operators.ordered import exact_percentiles, running_sum
 
 
 def payments_per_customer(df: DataFrame) -> DataFrame:
@@ -84,20 +84,48 @@ def monitor_inputs(df: DataFrame) -> DataFrame:
                           _channel=f.string("channel"), _region=f.string("region"))
 
 
-def monitor_measures(distinct=F.count_distinct) -> list[Column]:
-    """The fifteen monitoring aggregates over rows prepared by ``monitor_inputs``.
+#: Statuses that the monitor counts, and columns of which it wants the distinct values.
+MONITORED_STATUSES = {"completed": "COMPLETED", "pending": "PENDING", "failed": "FAILED"}
+MONITORED_VALUES = {"types": "payment_type", "customers": "customer_id", "currencies": "currency", "channels": "_channel", "regions": "_region"}
+MONITOR_PARTS = ["rows", "amount_sum", "amount_min", "amount_max", *MONITORED_STATUSES, "time_sum", "time_rows", "retry_sum", "retry_rows",
+                 *MONITORED_VALUES]
 
-    ``distinct`` counts distinct values; streaming aggregation passes
-    ``size(collect_set(...))`` instead of ``count_distinct``.
-    """
+
+def monitor_parts() -> list[Column]:
+    """Sums, extremes and sets over rows prepared by ``monitor_inputs``, from which the measures of any union of them follow."""
+    return [F.count("*").alias("rows"), F.sum("amount").alias("amount_sum"), F.min("amount").alias("amount_min"), F.max("amount").alias("amount_max"),
+            *[F.count_if(F.col("status") == s).alias(n) for n, s in MONITORED_STATUSES.items()],
+            F.sum("_ptime").alias("time_sum"), F.count("_ptime").alias("time_rows"), F.sum("_retry").alias("retry_sum"), F.count("_retry").alias("retry_rows"),
+            *[F.collect_set(c).alias(n) for n, c in MONITORED_VALUES.items()]]
+
+
+def merged_monitor_measures() -> list[Column]:
+    """The fifteen monitoring measures over groups of rows made with ``monitor_parts``."""
+    def mean(total: str, rows: str) -> Column:
+        return F.coalesce(F.try_divide(F.sum(total), F.sum(rows)), F.lit(0.0))
+
+    def values(name: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
+
+    return [F.sum("rows").alias("total_records"), mean("amount_sum", "rows").alias("avg_amount"),
+            F.coalesce(F.min("amount_min"), F.lit(0.0)).alias("min_amount"), F.coalesce(F.max("amount_max"), F.lit(0.0)).alias("max_amount"),
+            F.size(values("types")).cast("long").alias("unique_payment_types"), F.size(values("customers")).cast("long").alias("unique_customers"),
+            *[F.sum(n).alias(f"{n}_count") for n in MONITORED_STATUSES],
+            mean("time_sum", "time_rows").alias("avg_processing_time"), mean("retry_sum", "retry_rows").alias("avg_retry_count"),
+            *[F.array_join(values(own), ",").alias(name) for own, name in (("types", "payment_types"), ("currencies", "currencies"),
+                                                                         ("channels", "channels"), ("regions", "regions"))]]
+
+
+def monitor_measures() -> list[Column]:
+    """The fifteen monitoring aggregates over rows prepared by ``monitor_inputs``."""
     s = F.col("status")
     return [
         F.count("*").alias("total_records"),
         F.coalesce(F.avg("amount"), F.lit(0.0)).alias("avg_amount"),
         F.coalesce(F.min("amount"), F.lit(0.0)).alias("min_amount"),
         F.coalesce(F.max("amount"), F.lit(0.0)).alias("max_amount"),
-        distinct(F.col("payment_type")).cast("long").alias("unique_payment_types"),
-        distinct(F.col("customer_id")).cast("long").alias("unique_customers"),
+        F.count_distinct("payment_type").alias("unique_payment_types"),
+        F.count_distinct("customer_id").alias("unique_customers"),
         F.count_if(s == "COMPLETED").alias("completed_count"),
         F.count_if(s == "PENDING").alias("pending_count"),
         F.count_if(s == "FAILED").alias("failed_count"),
@@ -153,7 +181,7 @@ def traffic_rate(df: DataFrame, as_of, lookback: dt.timedelta, step: dt.timedelt
 def processing_rate(df: DataFrame) -> DataFrame:
     """Running processed count, elapsed seconds and rate per distinct time."""
     per_t = df.groupBy(F.col("timestamp").alias("t")).agg(F.count("*").alias("_n"))
-    running = running_totals(per_t, ["t"], weight="_n", out="processed_count")
+    running = running_sum(per_t, ["t"], weight=F.col("_n"), out="processed_count")
     elapsed = (F.unix_micros("t") - F.lit(per_t.agg(F.min(F.unix_micros("t"))).scalar())) / 1_000_000
     return running.select("t", "processed_count", elapsed.cast("double").alias("elapsed_seconds")).select(
         "t", "processed_count", "elapsed_seconds",
@@ -248,8 +276,7 @@ def first_runs(log: DataFrame, n: int = 3) -> DataFrame:
 def rank_by_duration(log: DataFrame) -> DataFrame:
     """Runs ranked by ascending duration (then id), with the fastest, slowest and gap."""
     timed = log.where(F.col("execution_time_ms").isNotNull())
-    ranked = running_totals(timed.select("run_id", "execution_time_ms", "status"),
-                            ["execution_time_ms", "run_id"], out="rank")
+    ranked = running_sum(timed.select("run_id", "execution_time_ms", "status"), ["execution_time_ms", "run_id"], out="rank")
     bounds = timed.agg(F.struct(F.min("execution_time_ms").alias("lo"),
                                 F.max("execution_time_ms").alias("hi")).alias("b")).scalar()
     return ranked.withColumn("_b", bounds).select(

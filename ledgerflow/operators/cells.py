@@ -235,20 +235,10 @@ def cells_per_row(cells: DataFrame) -> DataFrame:
                                    F.sort_array(F.collect_set(name)).alias("columns"))
 
 
-HEAD_BROADCAST_LIMIT = 100_000
-
-
 def head_rows(cells: DataFrame, table: str, n: int) -> DataFrame:
-    """Every cell of the first ``n`` stored rows of ``table`` in key order.
-
-    The first keys come from a distributed top-n.  Up to
-    ``HEAD_BROADCAST_LIMIT`` keys are broadcast back; more are joined by
-    shuffle.
-    """
+    """Every cell of the first ``n`` stored rows of ``table`` in key order (a distributed top-n, joined back)."""
     rows = cells.where(F.col("table_name") == table)
     first = rows.select("row_key").distinct().orderBy("row_key").limit(n)
-    if n <= HEAD_BROADCAST_LIMIT:
-        first = F.broadcast(first)
     return rows.join(first, "row_key", "left_semi").select(*cells.columns)
 
 

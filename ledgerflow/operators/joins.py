@@ -1,9 +1,9 @@
 """Joins between payments and customer profiles.
 
 Profiles are a dimension table: far smaller than payments, but growing
-with the business, so they are broadcast only after a bounded row count
-proves them small; otherwise Spark's adaptive planner picks the join and
-splits skewed keys (one customer may own a large share of payments).
+with the business.  Spark's adaptive planner knows their size when it joins
+them: it broadcasts them while they are small, and otherwise splits skewed
+keys (one customer may own a large share of payments).
 Where a result only needs per-customer figures, payments are aggregated
 first and the join runs on the aggregate.
 """
@@ -15,20 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import money, times
 
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the table provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger table is
-    returned unhinted and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
             missing: str = "Unknown") -> DataFrame:
     """Full outer grouping on ``key``: the left value (``missing`` when absent) and the sorted list of right values.
@@ -75,8 +61,6 @@ def enrich_with_profiles(payments: DataFrame, profiles: DataFrame, as_of) -> Dat
     """Tier, region and type from the profile; a payment without a profile passes with nulls."""
     dim = profiles.select("customer_id", "tier", "region", "customer_type",
                           F.lit(times.utc(as_of)).alias("enriched_at"))
-    if not payments.isStreaming:
-        dim = broadcast_if_small(dim)
     return payments.join(dim, "customer_id", "left").select(
         "transaction_id", "customer_id", "amount", "timestamp", "tier", "region", "customer_type", "enriched_at")
 

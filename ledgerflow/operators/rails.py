@@ -30,6 +30,18 @@ REGISTRY = {
     },
 }
 
+# Where registry messages name the payment and its two sides: each a bank, if
+# the rail names banks, and an account.
+REGISTRY_SIDES = {
+    "ACH": {"id": "ach_transaction_id",
+            "sender": ["sender_routing_number", "sender_account_number"],
+            "receiver": ["receiver_routing_number", "receiver_account_number"]},
+    "WIRE": {"id": "wire_id",
+             "sender": ["originator_bank_code", "originator_account"],
+             "receiver": ["beneficiary_bank_code", "beneficiary_account"]},
+    "RTP": {"id": "rtp_id", "sender": ["debtor_account"], "receiver": ["creditor_account"]},
+}
+
 # How the normaliser reads each rail: id field, the two (bank, account)
 # pairs, and the rail-specific metadata fields.
 NORMALISERS = {
@@ -145,6 +157,30 @@ def normalised_checked(df: DataFrame, as_of) -> DataFrame:
         reason.alias("_reason"))
 
 
+def standardised_checked(df: DataFrame, as_of) -> DataFrame:
+    """Every rail message as a standard payment by the registry's field names, with ``_reason`` if it breaks the registry."""
+    p = js.materialize(parsed_rails(df), _v=violations(F.col("_rail")))
+    reason = F.coalesce(F.col(ERROR), F.when(F.size("_v") > 0, F.array_join("_v", ",")))
+
+    def pick(fn) -> Column:
+        return F.coalesce(*[F.when(F.col("_rail") == name, fn(name, sides)) for name, sides in REGISTRY_SIDES.items()])
+
+    def others(name: str, sides: dict) -> Column:
+        used = {sides["id"], "currency", *sides["sender"], *sides["receiver"]}
+        fields = [f for f in REGISTRY[name]["required"] + REGISTRY[name]["optional"] if f not in used]
+        return F.to_json(F.struct(*[F_.string(f).alias(f) for f in fields]))
+
+    def side(which: str) -> Column:
+        return pick(lambda name, sides: F.concat_ws(":", *[F_.string(f) for f in sides[which]]))
+
+    return p.select(
+        "message_id", _raw_if(reason.isNotNull()), pick(lambda name, sides: F_.string(sides["id"])).alias("transaction_id"),
+        F.col("_rail").alias("payment_type"), F_.number("amount").alias("amount"),
+        F.when(F.col("_rail") == "ACH", F.lit("USD")).otherwise(F_.string("currency")).alias("currency"),
+        side("sender").alias("sender_account"), side("receiver").alias("receiver_account"),
+        times.ts_lit(as_of).alias("timestamp"), F.lit("PROCESSED").alias("status"), pick(others).alias("metadata"), reason.alias("_reason"))
+
+
 NORMALISED_COLUMNS = ["message_id", "transaction_id", "payment_type", "customer_id", "amount", "currency",
                       "sender_account", "receiver_account", "timestamp", "status", "error_message", "metadata"]
 

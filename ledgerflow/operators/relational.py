@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.ranking import positions
+from ledgerflow.operators.ordered import positions
 
 UNICODE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -85,7 +85,7 @@ def apply_per_group(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFra
     """Run user code on each whole group.
 
     The whole group is handed to ``fn`` in one task, so use it only where a
-    group is bounded; built-in aggregates (see ``ranking.exact_percentiles``)
+    group is bounded; built-in aggregates (see ``ordered.exact_percentiles``)
     scale to groups of any size.
     """
     return df.groupBy(*keys).applyInPandas(fn, schema)

@@ -1,20 +1,49 @@
 """Answering a table of customer lookup requests against the warehouse.
 
-Many lookups become one join.  Each valid request covers a time range; it
-is expanded to the UTC days it touches and joined to payments on
-(customer, day), so a customer with a huge history is only paired with the
-requests that cover the same days, and only boundary days need the exact
-time check.
+Many lookups become one join.  A request's time range is cut into nested
+blocks of days: single days at its ends, ever longer blocks towards its
+middle, so that thousands of years take a few dozen rows.  The blocks find the
+days on which the customer paid at all; only payments of those days are read
+against the request, and only boundary days need the exact time check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import times
 
 QUERY_TYPES = ["by_customer", "by_date"]
+#: A block holds this many blocks of the next lower level; those of level 0 are days.
+FAN = 8
+#: Blocks of the highest level are 718 years long.
+LEVELS = 7
+
+
+def covering_blocks(first: Column, end: Column) -> Column:
+    """Blocks (level, number) that together hold exactly the days from ``first`` to before ``end``, counted from the epoch."""
+    def run(level: int, start: Column, stop: Column) -> Column:
+        numbers = F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(numbers, lambda n: F.struct(F.lit(level).alias("level"), n.alias("number")))
+
+    parts = []
+    for level in range(LEVELS):
+        # Whole blocks of the next level, if any, leave at most FAN - 1 blocks of this one on each side.
+        upper_first, upper_end = F.ceil(first / FAN).cast("long"), F.floor(end / FAN).cast("long")
+        upper_end = F.greatest(upper_first, upper_end)
+        higher = (upper_first < upper_end) if level < LEVELS - 1 else F.lit(False)
+        parts += [run(level, first, F.when(higher, upper_first * FAN).otherwise(end)), run(level, F.when(higher, upper_end * FAN).otherwise(end), end)]
+        first, end = upper_first, upper_end
+    return F.concat(*parts)
+
+
+def paid_days(asked: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each request of ``asked`` (customer_id, _first, _end: days since the epoch) with every day (``_day``) on which its customer paid."""
+    days = payments.select("customer_id", "_day").distinct()
+    levels = F.array(*[F.struct(F.lit(k).alias("level"), F.floor(F.col("_day") / FAN ** k).alias("number")) for k in range(LEVELS)])
+    blocks = asked.select("*", F.inline(covering_blocks(F.col("_first"), F.col("_end"))))
+    return blocks.join(days.select("*", F.inline(levels)), ["customer_id", "level", "number"]).drop("level", "number", "_first", "_end")
 
 
 def answer(requests: DataFrame, payments: DataFrame) -> DataFrame:
@@ -24,16 +53,17 @@ def answer(requests: DataFrame, payments: DataFrame) -> DataFrame:
     req = requests.select("request_id", "customer_id", F.array_distinct("transaction_types").alias("_types"),
                           start.alias("_start"), end.alias("_end"), valid.alias("valid"))
     good = req.where("valid")
-    days = good.where(F.col("_end") > F.col("_start")).select(
-        "request_id", "customer_id", "_types", "_start", "_end",
-        F.explode(F.sequence(F.to_date("_start"), F.to_date(F.col("_end") - F.expr("INTERVAL 1 MICROSECOND")),
-                             F.expr("INTERVAL 1 DAY"))).alias("_day"))
     pay = payments.select("customer_id", "transaction_id", "payment_type", "amount", "timestamp",
-                          F.to_date("timestamp").alias("_day"))
+                          F.unix_date(F.to_date("timestamp")).cast("long").alias("_day"))
+    last = F.unix_date(F.to_date(F.col("_end") - F.expr("INTERVAL 1 MICROSECOND"))).cast("long")
+    asked = good.where(F.col("_end") > F.col("_start")).select(
+        "request_id", "customer_id", "_types", "_start", F.col("_end").alias("_stop"),
+        F.unix_date(F.to_date("_start")).cast("long").alias("_first"), (last + 1).alias("_end"))
+    days = paid_days(asked, pay)
     types_ok = (F.col("_types").isNull() | (F.size("_types") == 0)
                 | F.coalesce(F.array_contains("_types", F.col("payment_type")), F.lit(False)))
     matches = (days.join(pay, ["customer_id", "_day"])
-               .where((F.col("timestamp") >= F.col("_start")) & (F.col("timestamp") < F.col("_end")) & types_ok)
+               .where((F.col("timestamp") >= F.col("_start")) & (F.col("timestamp") < F.col("_stop")) & types_ok)
                .select("request_id", "transaction_id", "payment_type", "amount", "timestamp"))
     counts = matches.groupBy("request_id").agg(F.count("*").alias("match_count"))
     matched = matches.join(counts, "request_id").select(

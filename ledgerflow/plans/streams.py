@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerflow.operators import aggregates as A
+from ledgerflow.operators.activity import sessions
 from ledgerflow.schemas import TABLE_SCHEMAS
 from ledgerflow.session import work_path
 from ledgerflow.sources import sinks
@@ -89,13 +89,13 @@ def running_count(spark, root, max_files=MAX_FILES_PER_TRIGGER):
 
 def live_monitor(spark, root, size=dt.timedelta(seconds=60), step=dt.timedelta(seconds=5),
                  delay=None, max_files=MAX_FILES_PER_TRIGGER):
-    """The fifteen monitoring measures per 60-second window refreshed every 5 seconds.
+    """The fifteen monitoring measures per 60-second window refreshed every 5 seconds, merged from panes of 5 seconds.
 
     No row is dropped, however late it comes, unless ``delay`` sets a watermark
     that lets a live job forget old windows.
     """
-    stream = S.monitor_windows(read_stream(spark, root, "payments", max_files), size, step, delay)
-    return _run_update(spark, stream, "live-monitor", ["window_start"]).select("window_start", *A.MONITOR_COLUMNS)
+    stream = S.monitor_panes(read_stream(spark, root, "payments", max_files), size, step, delay)
+    return S.monitor_windows(_run_update(spark, stream, "live-monitor", ["pane_start"]), size, step)
 
 
 def sliding_mean(spark, root, size=dt.timedelta(seconds=60), slide=dt.timedelta(seconds=30)):
@@ -104,18 +104,8 @@ def sliding_mean(spark, root, size=dt.timedelta(seconds=60), slide=dt.timedelta(
 
 
 def session_count(spark, root, gap=dt.timedelta(seconds=30)):
-    """Payments per activity session of each customer.
-
-    When every customer has at most a million rows, ``session_window``
-    does it in one shuffle; otherwise sessions are built from distributed
-    positions (``ranking.sessions``), so one very active customer never
-    lands in a single task.
-    """
-    from ledgerflow.operators.ranking import IN_TASK_GROUP_LIMIT, largest_group, sessions
-    payments = read_table(spark, root, "payments")
-    if largest_group(payments, ["customer_id"]) <= IN_TASK_GROUP_LIMIT:
-        return S.session_counts(payments, gap)
-    return sessions(payments, "customer_id", "timestamp", int(gap.total_seconds() * 1_000_000))
+    """Payments per activity session of each customer, put together from slices of time."""
+    return sessions(read_table(spark, root, "payments"), gap)
 
 
 def close_on_watermark(spark, root, size=dt.timedelta(minutes=10), delay=dt.timedelta(minutes=5)):

@@ -7,6 +7,7 @@ input; the streaming forms add watermarks that bound their state.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -63,22 +64,35 @@ def session_counts(df: DataFrame, gap: dt.timedelta, key: str = "customer_id",
         (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "row_count")
 
 
-def monitor_windows(payments: DataFrame, size: dt.timedelta, step: dt.timedelta,
-                    delay: dt.timedelta | None = None) -> DataFrame:
-    """The fifteen monitoring measures per sliding window of payment time.
+def _micros(delta: dt.timedelta) -> int:
+    return delta // dt.timedelta(microseconds=1)
+
+
+def _pane(size: dt.timedelta, step: dt.timedelta) -> int:
+    """Microseconds of the longest pane of which every window and every step holds a whole number."""
+    return math.gcd(_micros(size), _micros(step))
+
+
+def monitor_panes(payments: DataFrame, size: dt.timedelta, step: dt.timedelta, delay: dt.timedelta | None = None) -> DataFrame:
+    """What the fifteen monitoring measures need of each pane of payment time, in a form that can be merged.
 
-    Distinct counts use ``size(collect_set(...))``, which streaming
-    aggregation supports; the metadata is parsed once per row before
-    grouping.
+    A payment enters one pane, however many windows overlap there.
     """
     df = payments
     if df.isStreaming and delay is not None:
         df = df.withWatermark("timestamp", seconds(delay))
-    df = A.monitor_inputs(df)
-    w = F.window("timestamp", seconds(size), seconds(step))
-    measures = A.monitor_measures(distinct=lambda c: F.size(F.collect_set(c)))
-    return df.groupBy(w.alias("w")).agg(*measures).select(F.col("w.start").alias("window_start"),
-                                                          *[m for m in A.MONITOR_COLUMNS])
+    w = F.window("timestamp", f"{_pane(size, step)} microseconds")
+    return A.monitor_inputs(df).groupBy(w.alias("w")).agg(*A.monitor_parts()).select(F.col("w.start").alias("pane_start"), *A.MONITOR_PARTS)
+
+
+def monitor_windows(panes: DataFrame, size: dt.timedelta, step: dt.timedelta) -> DataFrame:
+    """The fifteen monitoring measures per sliding window, merged from its panes."""
+    stride, at = F.lit(_micros(step)), F.unix_micros("pane_start")
+    # The windows that hold a pane start at multiples of the step, at most one window length before the pane's end.
+    first = F.ceil((at + _pane(size, step) - _micros(size)) / stride).cast("long") * stride
+    windows = panes.select("*", F.explode(F.sequence(first, F.floor(at / stride).cast("long") * stride, stride)).alias("_start"))
+    return (windows.groupBy(F.timestamp_micros("_start").alias("window_start")).agg(*A.merged_monitor_measures())
+            .select("window_start", *A.MONITOR_COLUMNS))
 
 
 def latest_per_key(results: DataFrame, keys: Sequence[str]) -> DataFrame:

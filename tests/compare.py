@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["payments", "payment_messages", "rail_messages", "bulk_payments", "payment_cells",
-          "customer_profiles", "lookup_requests", "query_runs", "ingest_errors"]
+          "customer_profiles", "lookup_requests", "query_runs", "ingest_errors", "rail_copies"]
 
 
 def data_root(scale: str) -> str:

@@ -14,7 +14,7 @@ from ledgerflow.operators import aggregates as A
 from ledgerflow.operators import cells as C
 from ledgerflow.operators import generate as G
 from ledgerflow.operators import layouts as L
-from ledgerflow.operators import ranking as RK
+from ledgerflow.operators import ordered
 from ledgerflow.operators import relational as R
 from ledgerflow.plans import cell_queries, payment_queries, tables
 from ledgerflow.sources import catalog
@@ -32,12 +32,10 @@ def _skewed(spark, n=4000):
     return spark.createDataFrame(rows, "customer_id string, amount double"), rows
 
 
-@pytest.mark.parametrize("limit", [0, RK.IN_TASK_GROUP_LIMIT])
-def test_exact_percentiles_match_numpy(spark, limit):
+def test_exact_percentiles_match_numpy(spark):
     df, rows = _skewed(spark)
     got = {r.customer_id: (r.p50, r.p95, r.p99)
-           for r in RK.exact_percentiles(df, ["customer_id"], "amount", {"p50": .5, "p95": .95, "p99": .99},
-                                         in_task_limit=limit).collect()}
+           for r in ordered.exact_percentiles(df, ["customer_id"], "amount", {"p50": .5, "p95": .95, "p99": .99}).collect()}
     groups = {}
     for c, a in rows:
         if a is not None:
@@ -47,20 +45,18 @@ def test_exact_percentiles_match_numpy(spark, limit):
         assert np.allclose(got[c], want), c
 
 
-@pytest.mark.parametrize("limit", [0, RK.IN_TASK_GROUP_LIMIT])
-def test_percentile_small_case(spark, limit):
+def test_percentile_small_case(spark):
     df = spark.createDataFrame([("a", 10.0), ("a", 20.0), ("a", 30.0), ("a", 40.0)], "k string, v double")
-    r = RK.exact_percentiles(df, ["k"], "v", {"m": .5, "p95": .95, "p99": .99}, in_task_limit=limit).collect()[0]
+    r = ordered.exact_percentiles(df, ["k"], "v", {"m": .5, "p95": .95, "p99": .99}).collect()[0]
     assert (r.m, round(r.p95, 6), round(r.p99, 6)) == (25.0, 38.5, 39.7)
 
 
-@pytest.mark.parametrize("limit", [0, RK.IN_TASK_GROUP_LIMIT])
-def test_positions_are_a_permutation(spark, limit):
+def test_positions_are_a_permutation(spark):
     df, rows = _skewed(spark)
-    got = RK.positions(df, ["customer_id", "amount"], in_task_limit=limit).collect()
+    got = ordered.positions(df, ["customer_id", "amount"]).collect()
     assert sorted(r.position for r in got) == list(range(len(rows)))
-    ordered = sorted(got, key=lambda r: r.position)
-    keyed = [(r.customer_id, (r.amount is not None, r.amount or 0)) for r in ordered]
+    in_order = sorted(got, key=lambda r: r.position)
+    keyed = [(r.customer_id, (r.amount is not None, r.amount or 0)) for r in in_order]
     assert keyed == sorted(keyed)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import plain_rules as pr
 from ledgerflow.operators import aggregates as A
 from ledgerflow.operators import messages as M
+from ledgerflow.operators.activity import sessions
 from ledgerflow.plans import ingest, streams
 from ledgerflow.streaming import streams as S
 
@@ -93,13 +94,9 @@ def test_session_count_brute_force(spark):
     rows = [(c, base + dt.timedelta(seconds=s)) for c, ss in times.items() for s in ss]
     rows.append(("A", base + dt.timedelta(seconds=20)))
     df = spark.createDataFrame(rows, "customer_id string, timestamp timestamp")
-    from ledgerflow.operators.ranking import sessions
     got = sorted((r.customer_id, r.session_start, r.session_end, r.row_count)
                  for r in S.session_counts(df, dt.timedelta(seconds=30)).collect())
-    for limit in (0, 1_000_000):
-        built = sorted((r.customer_id, r.session_start, r.session_end, r.row_count)
-                       for r in sessions(df, "customer_id", "timestamp", 30_000_000, in_task_limit=limit).collect())
-        assert built == got
+    assert sorted(map(tuple, sessions(df, dt.timedelta(seconds=30)).collect())) == got
     want = []
     for c in sorted(times):
         ts = sorted(t for cc, t in rows if cc == c)
