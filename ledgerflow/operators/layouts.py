@@ -103,9 +103,14 @@ def by_transaction(cells: DataFrame, customer: str, types: Sequence[str], start,
                                times.parse_key_time(key_part(k, 3)).alias("event_time")))
 
 
+def _ever_of(rows: DataFrame, customer: str) -> DataFrame:
+    """All cells of the stored rows that named ``customer`` in any version, so that only those are put together."""
+    return rows.join(rows.where(_is(PARTY) & (F.col("value") == customer)).select("row_key").distinct(), "row_key", "left_semi")
+
+
 def by_id(cells: DataFrame, customer: str, types: Sequence[str], start, end) -> DataFrame:
     """Layout id: customer, type and time are all cell values."""
-    rows = cells.where(F.col("table_name") == "payments_by_id")
+    rows = _ever_of(cells.where(F.col("table_name") == "payments_by_id"), customer)
     vals = pivot_newest(rows, {"customer_id": PARTY, "created": CREATED, "payment_type": TYPE,
                                "status": STATUS, "amount": AMOUNT, "currency": CURRENCY})
     vals = vals.withColumn("event_time", times.parse_key_time(F.col("created")))
@@ -119,7 +124,7 @@ def by_id_date(cells: DataFrame, customer: str, types: Sequence[str], start, end
     k = F.col("row_key")
     rows = cells.where((F.col("table_name") == "payments_by_id_date") & k.contains("#")
                        & _time_ok(times.parse_key_time(key_part(k, 2)), start, end))
-    vals = pivot_newest(rows, {"customer_id": PARTY, "payment_type": TYPE,
+    vals = pivot_newest(_ever_of(rows, customer), {"customer_id": PARTY, "payment_type": TYPE,
                                "status": STATUS, "amount": AMOUNT, "currency": CURRENCY})
     vals = vals.where((F.col("customer_id") == customer) & _types_ok(F.col("payment_type"), types))
     return _finish(vals.select("*", key_part(k, 1).alias("payment_id"),

@@ -124,12 +124,10 @@ def bulk_to_cells(df: DataFrame) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
-def bulk_layout_cells(df: DataFrame) -> DataFrame:
-    """Cells of every layout: (layout, row_key, family, qualifier, value) for each payment."""
+def bulk_layout_rows(df: DataFrame) -> DataFrame:
+    """Each payment once per layout: (layout, row_key, payment_id, cells), its cells in one array."""
     parts = _bulk_parts()
     keys = F.array(*[F.struct(F.lit(name).alias("layout"), join_parts(*[parts[p] for p in spec]).alias("row_key"))
                      for name, spec in BULK_LAYOUTS.items()])
-    keyed = df.select(F.col("payment_header.payment_id").alias("payment_id"), _bulk_cells().alias("_cells"),
-                      F.inline(keys)).where(F.col("row_key").isNotNull())
-    return (keyed.select("layout", "row_key", "payment_id", F.inline("_cells"))
-            .where(F.col("value").isNotNull()))
+    cells = F.filter(_bulk_cells(), lambda cell: cell["value"].isNotNull())
+    return df.select(F.col("payment_header.payment_id").alias("payment_id"), cells.alias("cells"), F.inline(keys)).where(F.col("row_key").isNotNull())

@@ -42,7 +42,7 @@ def write_layouts(spark: SparkSession, bulk: DataFrame, output: str) -> DataFram
     The layouts land in ``output/layout=<name>`` folders, each clustered and
     sorted by row key, with its column families listed beside the cells.
     """
-    sinks.write_layouts(RS.bulk_layout_cells(bulk), output)
+    sinks.write_layouts(RS.bulk_layout_rows(bulk), output)
     catalog.ensure_families(spark, output, {layout: LAYOUT_FAMILIES for layout in RS.BULK_LAYOUTS})
     return spark.read.parquet(output).select("layout", "row_key", "payment_id").distinct()
 
@@ -110,12 +110,14 @@ def ensure_payment_tables(spark, root, output=None):
     lacking its derived ``event_date`` partition column is accepted); the
     error table lives under ``output`` and is created empty when missing.
     A table whose columns differ fails the job with the table and column
-    named.  Nothing is ever dropped.
+    named.  Nothing is ever dropped.  Column families that the keyed layouts
+    below ``output`` lack are added to their listing.
     """
     output = output or work_path(spark, "payment-tables")
     catalog.ensure_table(spark, "payments", table_path(root, "payments"), WAREHOUSE, ["event_date"],
                          ignore_missing=["event_date"])
     catalog.ensure_table(spark, "payment_errors", f"{output}/payment_errors", PAYMENT_ERROR)
+    catalog.ensure_families(spark, f"{output}/layouts", {layout: LAYOUT_FAMILIES for layout in RS.BULK_LAYOUTS})
     rows = catalog.describe("payments", WAREHOUSE, ["event_date"]) + catalog.describe("payment_errors", PAYMENT_ERROR)
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
                            T.StructField("data_type", T.StringType()), T.StructField("nullable", T.BooleanType()),

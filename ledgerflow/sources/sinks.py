@@ -76,16 +76,17 @@ def read_errors(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*ERROR_COLUMNS)
 
 
-def write_layouts(cells: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write every layout of a cell table in one pass, one folder per layout.
+def write_layouts(rows: DataFrame, path: str) -> None:
+    """Write the stored rows (layout, row_key, cells, ...) of every layout in one pass, one folder per layout.
 
     A single range shuffle on (layout, row_key) clusters each layout's keys
     into ordered files; ``partitionBy("layout")`` puts them in
-    ``layout=<name>`` folders.  Five layouts cost one shuffle, not five.
+    ``layout=<name>`` folders.  Rows travel whole: their cells are only taken
+    apart, and put in order, where they are written.
     """
-    ranged = (cells.repartitionByRange(partitions, "layout", "row_key") if partitions
-              else cells.repartitionByRange("layout", "row_key"))
-    (ranged.sortWithinPartitions("layout", "row_key", "family", "qualifier")
+    ranged = rows.repartitionByRange("layout", "row_key")
+    (ranged.select(*[c for c in rows.columns if c != "cells"], F.inline("cells"))
+     .sortWithinPartitions("layout", "row_key", "family", "qualifier")
      .write.mode("errorifexists").partitionBy("layout").parquet(path))
 
 

@@ -134,3 +134,18 @@ def test_blocks_cover_exactly_the_days(spark):
         assert sorted(days) == list(range(row.a, row.b)), row
     ages = spark.createDataFrame([(-719162, 2932896)], "a long, b long").select(F.size(blocks).alias("n")).collect()[0].n
     assert ages < 100
+
+
+def test_layouts_hold_the_cells_of_their_payments_in_key_order(spark, data_dir, tmp_path):
+    from ledgerflow.operators import reshape
+    from ledgerflow.plans import tables
+    bulk = spark.read.parquet(f"{data_dir}/odd/bulk_payments.parquet")
+    tables.write_layouts(spark, bulk, f"{tmp_path}/layouts")
+    stored, columns = spark.read.parquet(f"{tmp_path}/layouts"), ["payment_id", "family", "qualifier", "value"]
+    wanted = reshape.bulk_to_cells(bulk).select(*columns)
+    for layout in ("payments_by_id", "payments_by_id_date"):
+        own = stored.where(F.col("layout") == layout)
+        assert own.select(*columns).exceptAll(wanted).count() == wanted.exceptAll(own.select(*columns)).count() == 0
+        for path in own.inputFiles():
+            keys = [tuple(r) for r in spark.read.parquet(path).select("row_key", "family", "qualifier").coalesce(1).collect()]
+            assert keys == sorted(keys)
