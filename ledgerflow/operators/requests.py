@@ -13,37 +13,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import times
+from ledgerflow.session import stored
 
 QUERY_TYPES = ["by_customer", "by_date"]
-#: A block holds this many blocks of the next lower level; those of level 0 are days.
+#: Days in a block, from single days to 718 years: each block holds eight of the next shorter ones.
 FAN = 8
-#: Blocks of the highest level are 718 years long.
-LEVELS = 7
+WIDTHS = [FAN ** k for k in range(7)]
 
 
 def covering_blocks(first: Column, end: Column) -> Column:
-    """Blocks (level, number) that together hold exactly the days from ``first`` to before ``end``, counted from the epoch."""
-    def run(level: int, start: Column, stop: Column) -> Column:
-        numbers = F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array().cast("array<bigint>"))
-        return F.transform(numbers, lambda n: F.struct(F.lit(level).alias("level"), n.alias("number")))
+    """Blocks (width, number) that together hold exactly the days from ``first`` to before ``end``, counted from the epoch."""
+    def run(start: Column, stop: Column) -> Column:
+        return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array().cast("array<bigint>"))
 
-    parts = []
-    for level in range(LEVELS):
-        # Whole blocks of the next level, if any, leave at most FAN - 1 blocks of this one on each side.
-        upper_first, upper_end = F.ceil(first / FAN).cast("long"), F.floor(end / FAN).cast("long")
-        upper_end = F.greatest(upper_first, upper_end)
-        higher = (upper_first < upper_end) if level < LEVELS - 1 else F.lit(False)
-        parts += [run(level, first, F.when(higher, upper_first * FAN).otherwise(end)), run(level, F.when(higher, upper_end * FAN).otherwise(end), end)]
-        first, end = upper_first, upper_end
-    return F.concat(*parts)
+    def of_width(width: Column) -> Column:
+        start, stop = F.ceil(first / width), F.floor(end / width)
+        # Longer blocks, if any fit in, leave fewer than FAN blocks of this width on each side.
+        inner_start, inner_stop = F.ceil(first / width / FAN) * FAN, F.floor(end / width / FAN) * FAN
+        longer = (inner_start < inner_stop) & (width < WIDTHS[-1])
+        numbers = F.concat(run(start, F.when(longer, inner_start).otherwise(stop)), run(F.when(longer, inner_stop).otherwise(stop), stop))
+        return F.transform(numbers, lambda n: F.struct(width.alias("width"), n.alias("number")))
+
+    return F.flatten(F.transform(F.lit(WIDTHS).cast("array<bigint>"), of_width))
 
 
 def paid_days(asked: DataFrame, payments: DataFrame) -> DataFrame:
     """Each request of ``asked`` (customer_id, _first, _end: days since the epoch) with every day (``_day``) on which its customer paid."""
-    days = payments.select("customer_id", "_day").distinct()
-    levels = F.array(*[F.struct(F.lit(k).alias("level"), F.floor(F.col("_day") / FAN ** k).alias("number")) for k in range(LEVELS)])
+    days = payments.select("customer_id", "_day").join(asked.select("customer_id").distinct(), "customer_id", "left_semi").distinct()
+    own = F.array(*[F.struct(F.lit(w).cast("long").alias("width"), F.floor(F.col("_day") / w).alias("number")) for w in WIDTHS])
     blocks = asked.select("*", F.inline(covering_blocks(F.col("_first"), F.col("_end"))))
-    return blocks.join(days.select("*", F.inline(levels)), ["customer_id", "level", "number"]).drop("level", "number", "_first", "_end")
+    return blocks.join(days.select("*", F.inline(own)), ["customer_id", "width", "number"]).drop("width", "number", "_first", "_end")
 
 
 def answer(requests: DataFrame, payments: DataFrame) -> DataFrame:
@@ -59,7 +58,8 @@ def answer(requests: DataFrame, payments: DataFrame) -> DataFrame:
     asked = good.where(F.col("_end") > F.col("_start")).select(
         "request_id", "customer_id", "_types", "_start", F.col("_end").alias("_stop"),
         F.unix_date(F.to_date("_start")).cast("long").alias("_first"), (last + 1).alias("_end"))
-    days = paid_days(asked, pay)
+    # Three parts of the result read the days, so they are found once.
+    days = stored(paid_days(asked, pay), "asked-days")
     types_ok = (F.col("_types").isNull() | (F.size("_types") == 0)
                 | F.coalesce(F.array_contains("_types", F.col("payment_type")), F.lit(False)))
     matches = (days.join(pay, ["customer_id", "_day"])

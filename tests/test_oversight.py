@@ -130,7 +130,7 @@ def test_blocks_cover_exactly_the_days(spark):
     spans = [(0, 1), (5, 5), (-70, 900), (7, 65), (8, 64), (19000, 19031)]
     blocks = requests.covering_blocks(F.col("a"), F.col("b"))
     for row in spark.createDataFrame(spans, "a long, b long").select("a", "b", blocks.alias("blocks")).collect():
-        days = [d for b in row.blocks for d in range(b.number * 8 ** b.level, (b.number + 1) * 8 ** b.level)]
+        days = [d for b in row.blocks for d in range(b.number * b.width, (b.number + 1) * b.width)]
         assert sorted(days) == list(range(row.a, row.b)), row
     ages = spark.createDataFrame([(-719162, 2932896)], "a long, b long").select(F.size(blocks).alias("n")).collect()[0].n
     assert ages < 100
