@@ -136,6 +136,26 @@ def test_blocks_cover_exactly_the_days(spark):
     assert ages < 100
 
 
+def test_matches_of_requests_stay_where_they_are_found(spark):
+    """Each request counts whole and boundary days exactly, and the listed matches are not shuffled again."""
+    at = lambda day, hour: dt.datetime(2024, 5, day, hour)
+    paid = spark.createDataFrame([(c, f"{c}{d}{h}", kind, 1.0, at(d, h)) for c in "ab" for d in range(1, 6) for h in (0, 9, 23) for kind in ("ACH", "RTP")],
+                                 "customer_id string, transaction_id string, payment_type string, amount double, timestamp timestamp")
+    asked = spark.createDataFrame([(1, "a", ["ACH", "ACH"], "2024-05-01T09:00:00", "2024-05-04T23:00:00", "by_date"), (2, "a", [], "2024-05-02T00:00:00", "2024-05-03T00:00:00", "by_customer"),
+                                   (3, "b", None, "2024-05-05T10:00:00", "2024-05-05T23:00:00", "by_date"), (4, "b", ["RTP"], "2024-05-05", "2024-05-06T00:00:00", "by_date")],
+                                  "request_id long, customer_id string, transaction_types array<string>, start_date string, end_date string, query_type string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        answers = requests.answer(asked, paid)
+        found = answers.groupBy("request_id", "valid", "match_count").agg(F.count("transaction_id")).collect()
+        plan = answers._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert sorted(map(tuple, found)) == [(1, True, 10, 10), (2, True, 6, 6), (3, True, 0, 0), (4, False, None, 0)]
+    assert ">= _start" in plan[:plan.index("Exchange")]
+
+
 def test_layouts_hold_the_cells_of_their_payments_in_key_order(spark, data_dir, tmp_path):
     from ledgerflow.operators import reshape
     from ledgerflow.plans import tables
