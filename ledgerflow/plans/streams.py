@@ -26,6 +26,8 @@ from ledgerflow.streaming import runner
 from ledgerflow.streaming import streams as S
 
 REPLAY = {"availableNow": True}
+#: Partitions of a state that holds only the windows still open.
+STATE_PARTITIONS = 4
 
 
 def _updates_to(path: str):
@@ -113,12 +115,13 @@ def close_on_watermark(spark, root, size=dt.timedelta(minutes=10), delay=dt.time
 
     Append mode emits a window only when it is final; rows arriving after
     the watermark passed their window are dropped.  Windows still open when
-    the input ends are not emitted.
+    the input ends are not emitted.  The watermark moves on after every file,
+    and the state is one count per open window, so a few partitions hold it.
     """
     base = work_path(spark, "closed-windows")
     stream = S.tumbling_counts(read_stream(spark, root, "payments", max_files_per_trigger=1), size, "timestamp",
                                "row_count", delay)
-    runner.run(stream, f"{base}/checkpoint", path=f"{base}/windows")
+    runner.run(stream, f"{base}/checkpoint", path=f"{base}/windows", state_partitions=STATE_PARTITIONS)
     return spark.read.parquet(f"{base}/windows")
 
 

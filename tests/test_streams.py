@@ -259,3 +259,22 @@ def test_fanout_state_cells(spark, root, tmp_path):
         want[(r.row_key, r.family, r.qualifier)].add(r.value)
     assert set(got) == set(want)
     assert all(got[k] in want[k] for k in got)
+
+
+def test_closed_windows_keep_their_state_in_few_partitions(spark, tmp_path, monkeypatch):
+    """Every file is a batch that runs each state partition; late rows are still dropped from file to file."""
+    import datetime as dt
+    import time
+    from ledgerflow.plans import streams
+    from ledgerflow.schemas import TABLE_SCHEMAS
+    monkeypatch.setattr(streams, "work_path", lambda spark, name: f"{tmp_path}/{name}")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    at = lambda hour, minute: dt.datetime(2024, 6, 3, hour, minute)
+    for k, whens in enumerate([[at(10, 0), at(10, 5)], [at(11, 0)], [at(11, 1)], [at(10, 1), at(11, 2)]]):
+        rows = [(f"{k}-{i}", "ACH", "C1", 1.0, "USD", "A", "B", when, "COMPLETED", "", "{}") for i, when in enumerate(whens)]
+        spark.createDataFrame(rows, TABLE_SCHEMAS["payments"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/payments.parquet")
+        time.sleep(1)
+    closed = streams.close_on_watermark(spark, str(tmp_path)).collect()
+    assert [(r.window_start, r.row_count) for r in closed] == [(at(10, 0), 2)]
+    assert len([p for p in (tmp_path / "closed-windows/checkpoint/state/0").iterdir() if p.name.isdigit()]) <= 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
