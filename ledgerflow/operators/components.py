@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import with_key_row
 from ledgerflow.session import stored
 
 
 def _nearest(pairs: DataFrame) -> DataFrame:
     """Each node's smallest neighbour or itself, joined back to its pairs.
 
-    The minimum is combined on the map side and joined back, so that a node
+    The minimum is combined on the map side and joined back so that a node
     with very many neighbours is split over tasks.
     """
-    least = pairs.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    return pairs.join(least, "u")
+    least = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("u", "m"))
+    return with_key_row(pairs, least, "u", "n", "v")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

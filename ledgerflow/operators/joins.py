@@ -101,3 +101,21 @@ def tier_region_volume(payments: DataFrame, profiles: DataFrame) -> DataFrame:
         F.sum("_rows").cast("long").alias("row_count"),
         F.count_distinct("customer_id").alias("customers"),
         F.sum("_amt").cast(money.MONEY).alias("total_amount"))
+
+
+#: A key with more rows than this is spread over tasks.
+MANY_ROWS = 100_000
+
+
+def with_key_row(rows: DataFrame, per_key: DataFrame, key: str, count: str, deal: str) -> DataFrame:
+    """``rows`` with the columns of ``per_key``, which has each key of ``rows`` once and its number of rows in ``count``.
+
+    No task gets all rows of a frequent key: such keys are few, so their
+    columns are broadcast, and their rows are dealt out by ``deal``, a column
+    of the key's type.
+    """
+    values = F.struct(*[c for c in per_key.columns if c != key])
+    frequent = per_key.where(F.col(count) > MANY_ROWS).select(key, values.alias("_frequent"))
+    dealt = rows.join(F.broadcast(frequent), key, "left").withColumn("_at", F.when(F.col("_frequent").isNull(), F.col(key)).otherwise(F.col(deal)))
+    found = dealt.join(per_key.select(F.col(key).alias("_at"), values.alias("_own")), "_at", "left")
+    return found.select(*rows.columns, F.coalesce("_frequent", "_own").alias("_found")).select(*rows.columns, "_found.*")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.components import connected_components
+from ledgerflow.operators.joins import with_key_row
 from ledgerflow.session import prepare
 from ledgerflow.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def linked_accounts(spark: SparkSession, root: str, suspect: str = "FRAUD_SUSPEC
     sizes = groups.groupBy("component").agg(F.count("*").alias("group_accounts"))
     suspects = (payments.where(F.col("status") == suspect).join(groups, F.col("sender_account") == F.col("node"))
                 .groupBy("component").agg(F.countDistinct("transaction_id").alias("suspects")))
-    return (groups.join(sizes, "component").join(suspects, "component", "left")
+    return (with_key_row(groups, sizes.join(suspects, "component", "left"), "component", "group_accounts", "node")
             .select(F.col("node").alias("account"), F.col("component").alias("group_id"), "group_accounts",
                     F.coalesce("suspects", F.lit(0)).cast("long").alias("suspect_payments")))
 

@@ -76,6 +76,28 @@ def test_linked_accounts(spark, tmp_path):
         ("EXT9", "ACC2", 3, 1), ("acc2", "ACC5", 2, 0)]
 
 
+def test_neighbours_of_one_node_are_spread(spark, monkeypatch):
+    """A node with most of the links leaves no task with most of the rows."""
+    from pyspark.sql import functions as F
+    from ledgerflow.operators import components
+    monkeypatch.setattr(J, "MANY_ROWS", 100, raising=False)
+    hub = spark.range(2000).select(F.lit("b").alias("u"), F.format_string("a%05d", "id").alias("v"))
+    pairs = hub.union(spark.createDataFrame([("c", "d"), ("c", "e"), ("a", "b")], "u string, v string"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    usual = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = components._nearest(pairs).select("u", "v", "m", F.spark_partition_id()).collect()
+    finally:
+        for k, v in usual.items():
+            spark.conf.set(k, v)
+    assert len(found) == len({r[:2] for r in found}) == 2003
+    assert {(u, m) for u, _, m, _ in found} == {("b", "a00000"), ("c", "c"), ("a", "a")}
+    tasks = [task for *_, task in found]
+    assert max(map(tasks.count, set(tasks))) < 1000
+
+
 def test_late_first_deliveries_stay(spark, tmp_path):
     """Files read newest first, one per batch, lose no message."""
     import datetime as dt
