@@ -42,7 +42,7 @@ def write_layouts(spark: SparkSession, bulk: DataFrame, output: str) -> DataFram
     The layouts land in ``output/layout=<name>`` folders, each clustered and
     sorted by row key, with its column families listed beside the cells.
     """
-    sinks.write_layouts(RS.bulk_layout_rows(bulk), output)
+    sinks.write_layouts(RS.bulk_layout_rows(bulk), output, bulk.count() * len(RS.BULK_LAYOUTS))
     catalog.ensure_families(spark, output, {layout: LAYOUT_FAMILIES for layout in RS.BULK_LAYOUTS})
     return spark.read.parquet(output).select("layout", "row_key", "payment_id").distinct()
 

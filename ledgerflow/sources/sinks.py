@@ -76,15 +76,21 @@ def read_errors(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*ERROR_COLUMNS)
 
 
-def write_layouts(rows: DataFrame, path: str) -> None:
-    """Write the stored rows (layout, row_key, cells, ...) of every layout in one pass, one folder per layout.
+#: Stored rows that one task takes apart and sorts: about a million cells, in a few hundred megabytes.
+STORED_ROWS_PER_TASK = 100_000
+
+
+def write_layouts(rows: DataFrame, path: str, count: int) -> None:
+    """Write the ``count`` stored rows (layout, row_key, cells, ...) of every layout in one pass, one folder per layout.
 
     A single range shuffle on (layout, row_key) clusters each layout's keys
     into ordered files; ``partitionBy("layout")`` puts them in
     ``layout=<name>`` folders.  Rows travel whole: their cells are only taken
-    apart, and put in order, where they are written.
+    apart, and put in order, where they are written.  They are many times
+    larger then, so the number of tasks follows the number of rows.
     """
-    ranged = rows.repartitionByRange("layout", "row_key")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // STORED_ROWS_PER_TASK))
+    ranged = rows.repartitionByRange(tasks, "layout", "row_key")
     (ranged.select(*[c for c in rows.columns if c != "cells"], F.inline("cells"))
      .sortWithinPartitions("layout", "row_key", "family", "qualifier")
      .write.mode("errorifexists").partitionBy("layout").parquet(path))

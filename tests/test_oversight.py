@@ -169,3 +169,14 @@ def test_layouts_hold_the_cells_of_their_payments_in_key_order(spark, data_dir,
         for path in own.inputFiles():
             keys = [tuple(r) for r in spark.read.parquet(path).select("row_key", "family", "qualifier").coalesce(1).collect()]
             assert keys == sorted(keys)
+
+
+def test_tasks_that_write_layouts_take_few_rows(spark, tmp_path, monkeypatch):
+    from ledgerflow.operators import generate
+    from ledgerflow.plans import tables
+    from ledgerflow.sources import sinks
+    monkeypatch.setattr(sinks, "STORED_ROWS_PER_TASK", 100, raising=False)
+    bulk = generate.nested_payments(spark, 1000, 50, "2024-03-01", "2024-03-31", 3)
+    assert tables.write_layouts(spark, bulk, f"{tmp_path}/layouts").count() == 5000
+    written = spark.read.parquet(f"{tmp_path}/layouts").groupBy(F.input_file_name()).agg(F.countDistinct("row_key").alias("n"))
+    assert written.agg(F.max("n")).first()[0] < 300
