@@ -14,10 +14,12 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 END_ID = 1
 #: A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 20
-#: Words whose ids a task remembers, and words encoded as one text.
+#: Words whose ids a task remembers, and words encoded in one call.
 CACHED_WORDS, JOINED = 400_000, 2000
 #: Texts encoded together.
 TEXTS = 500
@@ -83,6 +85,8 @@ SPLIT = {"type": "Sequence", "pretokenizers": [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
 #: What marks a token that ends a word.
 WORD_END = "</w>"
+#: Punctuation that ends a word, which is encoded apart from it; not after letters that become a letter and an accent, like İ.
+MARKS = r"([0-9A-Za-zÀ-ÖØ-öø-įı-ʯΑ-ΡΣ-ώЀ-ҁҊ-ԯ])([.,!?#*$%&|]+)( |$)"
 
 
 def by_words(tokenizer_json: str) -> bool:
@@ -92,61 +96,68 @@ def by_words(tokenizer_json: str) -> bool:
             and found["model"].get("end_of_word_suffix") == WORD_END and not found["model"].get("dropout"))
 
 
-def stem_and_marks(part: str) -> tuple[str, str]:
-    """A word and the punctuation after it, which are encoded apart."""
-    stem = part.rstrip(".,!?#*$%&|")
-    if not stem or not stem[-1].isalnum():
-        stem = part
-    return stem.lower() if stem.isascii() else stem, part[len(stem):]
+class Letters(dict):
+    """What the model of a tokenizer reads for a letter."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.prepare = lambda letter: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+
+    def __missing__(self, letter: str) -> str:
+        (self[letter], _), = self.prepare(letter)
+        return self[letter]
 
 
-class WordIds(dict):
-    """Ids of the text between spaces, as bytes, by a tokenizer for which ``by_words`` holds; new words are encoded together."""
+def by_letters(word: str) -> bool:
+    """Whether a word is one piece that is prepared letter by letter: Latin, Greek or Cyrillic letters that nothing composes or expands."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0530" and "\u0130" not in word and is_normalized("NFC", word))
+
+
+class WordIds:
+    """Ids of whole texts, by a tokenizer for which ``by_words`` holds; a distinct word is encoded once and remembered."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        for token, number in self.tokenizer.get_vocab().items():
-            self.last[number] = token.endswith(WORD_END)
+        self.model, self.letters = self.tokenizer.model, Letters(self.tokenizer)
+        self.known: dict[str, bytes] = {}
 
     def encoded(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """The ids of distinct words; those of letters alone are encoded as one text and cut where a word ends."""
-        plain, rest = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
-        for at in range(0, len(plain), JOINED):
-            some = plain[at:at + JOINED]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            ends = 4 * (np.flatnonzero(self.last[ids]) + 1)
-            if len(ends) == len(some):
-                data = ids.tobytes()
-                yield from ((word, data[start:end]) for word, start, end in zip(some, [0, *ends.tolist()], ends.tolist()))
-            else:
-                # Some letters become several words when they are normalised.
-                rest += some
+        """The ids of distinct words, as bytes; those of letters alone go straight to the tokenizer's model."""
+        plain, ids, ends = [word for word in words if by_letters(word)], [], [0]
+        for word in plain:
+            ids += [token.id for token in self.model.tokenize("".join(map(self.letters.__getitem__, word)))]
+            ends.append(4 * len(ids))
+        data = np.array(ids, "<u4").tobytes()
+        yield from ((word, data[start:end]) for word, start, end in zip(plain, ends, ends[1:]))
+        rest = [word for word in words if not by_letters(word)]
         for at in range(0, len(rest), JOINED):
             some = rest[at:at + JOINED]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 yield word, np.array(found.ids, "<u4").tobytes()
 
-    def of(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def of(self, texts: pd.Series) -> Iterator[np.ndarray]:
         """The ids of each text, with the end id."""
-        parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        asked = set(chain.from_iterable(parts))
-        if len(self) > CACHED_WORDS:
+        spaced = pc.replace_substring(pc.fill_null(pa.array(texts, pa.large_string(), from_pandas=True), ""), "\n", " ")
+        parts = pc.split_pattern(pc.replace_substring_regex(spaced, MARKS, r"\1 \2\3"), " ")
+        cased = parts.flatten().dictionary_encode()
+        forms = cased.dictionary
+        lower = pc.if_else(pc.string_is_ascii(forms), pc.ascii_lower(forms), forms).dictionary_encode()
+        asked, places = lower.dictionary.to_pylist(), lower.indices.to_numpy()[cased.indices.to_numpy()]
+        if len(self.known) > CACHED_WORDS:
             # Frequent words are among those asked for just now.
-            kept = {part: self[part] for part in asked & self.keys()}
-            self.clear()
-            self.update(kept)
-        new = asked - self.keys()
-        plain = {part for part in new if part.isalpha() and part.islower()}
-        pieces = {part: stem_and_marks(part) for part in new - plain}
-        self.update(self.encoded(list(plain.union(*pieces.values()) - self.keys())))
-        self.update({part: self[stem] + self[marks] for part, (stem, marks) in pieces.items() if marks or part != stem})
-        end = np.array([END_ID], "<u4").tobytes()
-        for words in parts:
-            yield np.frombuffer(b"".join(map(self.__getitem__, words)) + end, "<u4")
+            self.known = {word: self.known[word] for word in asked if word in self.known}
+        self.known.update(self.encoded([word for word in asked if word not in self.known]))
+        found = [self.known[word] for word in asked]
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        # A word's ids stand at its start among those of all distinct words and go where the ids before it end.
+        starts, lengths = (np.cumsum(sizes) - sizes)[places], sizes[places]
+        ends = np.cumsum(lengths)
+        ids = ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
+        cuts = ends[np.cumsum(pc.list_value_length(parts).to_numpy()) - 1].tolist()
+        for start, end in zip([0, *cuts], cuts):
+            yield np.append(ids[start:end], np.uint32(END_ID))
 
 
 class TextIds:
@@ -157,7 +168,7 @@ class TextIds:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def of(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def of(self, texts: pd.Series) -> Iterator[np.ndarray]:
         """The ids of each text, with the end id."""
         for found in self.tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False):
             yield np.array([*found.ids, END_ID], np.uint32)

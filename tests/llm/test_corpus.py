@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,6 +240,20 @@ def test_token_store(spark, documents, rows):
         start += len(ids)
 
 
+def test_ids_by_words_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    # Made up for the test: letters that are composed, expanded or taken apart, and the tokenizer's own marks.
+    texts = ["İ. İİ! aİb, The the THE.", "H\u0331a. h\u0331a e\u0301t\u00e9. \u00c9t\u00e9!", "\u1112\u1161\u11ab \u0958. a\u0374b", None, "", " \n ",
+             "ΣΑΣ. Жук, ß. it's IT'S, 12.5% a\tb", "word<|endoftext|>. <|endoftext|> a|", "... , .a a."] * 2
+    whole = Tokenizer.from_str(content)
+    assert token_store.by_words(content)
+    found = [ids.tolist() for ids in token_store.WordIds(content).of(pd.Series(texts))]
+    assert found == [[*whole.encode(text or "", add_special_tokens=False).ids, token_store.END_ID] for text in texts]
+
+
 def test_token_store_with_a_tokenizer_that_heeds_case(spark, tmp_path):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
