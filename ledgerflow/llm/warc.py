@@ -84,6 +84,22 @@ def records(page: int, url: str | None, payload: bytes, name: str, response: int
         yield _record({**own, **number, **last}, block[cut:cut + SEGMENT])
 
 
+def with_responses(pages: DataFrame) -> DataFrame:
+    """One row per page_id and content: page_id, url, payload and ``response``, the page whose record has the payload.
+
+    Which page that is follows from digests and page_ids alone.  Payloads are
+    shuffled once, by digest and page_id, so the copies of one payload are spread over tasks.
+    """
+    url = F.col("url").cast("string") if "url" in pages.columns else F.lit(None).cast("string").alias("url")
+    named = (pages.where("page_id is not null").select("page_id", url, F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+             .withColumn("name", F.sha1("payload")))
+    keys = named.select("name", "page_id").distinct()
+    first = keys.groupBy("name").agg(F.min("page_id").alias("response"))
+    repeated = F.octet_length("payload") >= REVISIT_BYTES
+    return (named.join(keys.join(first, "name"), ["name", "page_id"]).dropDuplicates(["name", "page_id"])
+            .select("page_id", "url", "payload", F.when(repeated, F.col("response")).otherwise(F.col("page_id")).alias("response")))
+
+
 def write_archive(pages: DataFrame, path: str, date: dt.datetime | None = None) -> None:
     """Write ``page_id``, ``html`` and any ``url`` of every row as WARC records below ``path``, which must not exist.
 
@@ -94,17 +110,7 @@ def write_archive(pages: DataFrame, path: str, date: dt.datetime | None = None)
     left out, as no record can name them.  Rows that repeat both page_id and
     html are written once; a page_id with several htmls has a record for each.
     """
-    url = F.col("url").cast("string") if "url" in pages.columns else F.lit(None).cast("string").alias("url")
-    named = (pages.where("page_id is not null").select("page_id", url, F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-             .withColumn("name", F.sha1("payload")))
-    first = (named.groupBy("name", "page_id").count()
-             .groupBy(F.col("name").alias("its_name")).agg(F.min("page_id").alias("response"), F.max("count").alias("copies")))
-    repeated = F.octet_length("payload") >= REVISIT_BYTES
-    joined = named.join(first, F.col("name") == F.col("its_name"))
-    # Only payloads that a page repeats are compared by page, so that no other is shuffled for it.
-    placed = joined.where("copies = 1").union(joined.where("copies > 1").dropDuplicates(["name", "page_id"])).select(
-        "page_id", "url", "payload", F.when(repeated, F.col("response")).otherwise(F.col("page_id")).alias("response"))
-
+    placed = with_responses(pages)
     when = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

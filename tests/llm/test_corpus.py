@@ -220,6 +220,17 @@ def test_archive_of_repeated_pages(spark, monkeypatch):
     assert len(set(records)) == len(records) == 4
 
 
+def test_payloads_are_shuffled_once(spark, capsys):
+    pages = spark.range(50).selectExpr("id page_id", "'http://a.example' url", "repeat('page', int(id % 7)) html")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        warc.with_responses(pages).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("payload#" in columns for columns in moved) == 1 < len(moved)
+
+
 def test_codes_give_each_token():
     ids = np.array([0, 255, 256, 65535, 65536, 2 ** 32 - 1] * 400, np.uint32)
     levels = token_store.pack(ids)
