@@ -163,7 +163,11 @@ def links(sets: list[np.ndarray], asks: np.ndarray, found: np.ndarray, percent:
 
 
 def _linked(members: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges between similar classes of each task: members has node, task, asks and found."""
+    """(a, b): each ``found`` of a task's members, and the ``found`` of the first member that similar classes link it with.
+
+    ``members`` has node, task, asks and found.  Where each class is its own
+    ``found``, b is the smallest class of those linked within the task.
+    """
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
         for batch in batches:
@@ -172,7 +176,7 @@ def _linked(members: DataFrame, documents: DataFrame, size: int, percent: int) -
     def compared(rows: list[tuple]) -> pd.DataFrame:
         label = links([np.frombuffer(r.shingles, np.uint64) for r in rows], np.array([r.asks for r in rows]),
                       np.array([r.found for r in rows]), percent)
-        return pd.DataFrame({"a": [r.node for r in rows], "b": [rows[k].node for k in label]})
+        return pd.DataFrame({"a": [r.found for r in rows], "b": [rows[k].found for k in label]}).drop_duplicates()
 
     def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
@@ -192,15 +196,18 @@ def _linked(members: DataFrame, documents: DataFrame, size: int, percent: int) -
 
 
 def _across_parts(first: DataFrame, split: DataFrame, signed: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges between the parts of divided neighbourhoods.
+    """Edges between sets of classes that were linked within the parts of divided neighbourhoods.
+
+    ``first`` names each class's set by its smallest class.  The smallest class
+    of a neighbourhood is in all of its parts, so no two sets of one part are
+    linked through another part.
 
     Only classes that have an equal group and aren't linked yet are compared.
     The largest linked set among a group's classes and the others are each
     divided into blocks, and a task gets two blocks, at most one of them from
     the linked set.  A group that is linked as a whole has nothing left to ask.
     """
-    linked = (connected_components(first.join(split.select(F.col("node").alias("a")), "a", "left_semi"))
-              .withColumnRenamed("component", "found"))
+    linked = first.toDF("node", "found").join(split.select("node"), "node", "left_semi")
     members = stored(signed.join(linked, "node").select("signature", "node", "found").distinct(), "shingle-open")
     # Near copies have many equal groups; of groups with the same classes one is enough.
     groups = (members.groupBy("signature", "found").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
@@ -243,7 +250,7 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     signed = (sets.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
               .select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("node")))
     near = (signed.withColumn("least", F.min("node").over(Window.partitionBy("signature")))
-            .where("node <> least").select("node", "least").distinct())
+            .where("node <> least").select("node", "least"))
     around = stored(connected_components(near), "shingle-neighbourhoods")
 
     tasks = around.groupBy("component").agg(F.ceil(F.count("*") / TASK_CLASSES).alias("parts"))
@@ -256,17 +263,19 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
                            documents, size, percent), "shingle-links")
 
     split = placed.where("parts > 1")
-    links = first if split.isEmpty() else first.union(_across_parts(first, split, signed, documents, size, percent))
-    found = connected_components(links)
-    return (sets.join(classes, ["key", "key2"], "left").join(found, "node", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node")).alias("component_id")))
+    # Parts that aren't divided are final; the smallest class of a set has no row here and stands for itself.
+    found = (sets.join(classes, ["key", "key2"], "left").join(first.where("a <> b").toDF("node", "found"), "node", "left")
+             .select("doc_id", "n_shingles", F.coalesce("found", "node").alias("found")))
+    if not tasks.where("parts > 1").isEmpty():
+        across = connected_components(_across_parts(first, split, signed, documents, size, percent).where("a <> b"))
+        found = found.join(across.toDF("found", "component"), "found", "left").withColumn("found", F.coalesce("component", "found"))
+    return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("found")).alias("component_id"))
 
 
 def without_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of similar ones, that with the smallest doc_id, with all its columns."""
-    groups = similar_groups(documents, size, percent)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = documents.join(dropped, "doc_id", "left_anti")
-    repeated = documents.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    marked = stored(similar_groups(documents, size, percent).groupBy("doc_id")
+                    .agg(F.max(F.expr("doc_id <> component_id")).alias("dropped"), F.count("*").alias("n"))
+                    .where("doc_id is not null and (dropped or n > 1)"), "shingle-copies")
+    repeated = documents.join(marked.where("not dropped"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return documents.join(marked, "doc_id", "left_anti").unionByName(repeated)

@@ -133,6 +133,20 @@ def test_similar_groups(documents, monkeypatch, parts):
     assert {r.doc_id for r in kept.collect()} == {1, 4, 5, 6, 8, 9, 10} and kept.columns == documents.columns
 
 
+def test_finished_links_are_not_searched_again(documents, monkeypatch):
+    searched = []
+    monkeypatch.setattr(shingle_join, "connected_components",
+                        lambda edges, real=shingle_join.connected_components: searched.append(edges) or real(edges))
+    assert shingle_join.similar_groups(documents, 3, 90).where("component_id = 1").count() == 3
+    assert len(searched) == 1
+
+
+def test_repeated_ids_are_kept_once(spark):
+    rows = [(1, prose(31, 40)), (1, prose(32, 40)), (2, prose(32, 40)), (3, prose(33, 40)), (None, prose(34, 40)), (None, "one two")]
+    kept = shingle_join.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "None", "None"]
+
+
 def test_pages_of_one_template_are_compared_in_bounded_tasks(spark, monkeypatch):
     rng, template, texts, largest = np.random.default_rng(5), prose(21, 300).split(), [], []
     for k in range(400):

@@ -111,3 +111,19 @@ def test_late_first_deliveries_stay(spark, tmp_path):
          .coalesce(1).write.mode("append").parquet(str(folder)))
         time.sleep(1)
     assert deduplicate_messages(spark, str(tmp_path), max_files=1).count() == 12
+
+
+def test_components_stop_at_stars(spark, monkeypatch):
+    """Nodes that have their smallest one as only neighbour take no round of contraction."""
+    from ledgerflow.operators import components
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name, real=components.stored: written.append(name) or real(df, name))
+
+    def found(*edges):
+        written.clear()
+        return dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
+
+    assert found((1, 2), (3, 1), (5, 9), (7, 7), (2, 2), (4, None)) == {1: 1, 2: 1, 3: 1, 5: 5, 9: 5, 7: 7}
+    assert written == ["component-edges"]
+    assert found((3, 1), (3, 2), (9, 3)) == dict.fromkeys((1, 2, 3, 9), 1)
+    assert found(*[(k, k + 1) for k in range(1, 20)]) == dict.fromkeys(range(1, 21), 1) and len(written) > 2
